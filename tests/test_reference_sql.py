@@ -1,0 +1,32 @@
+"""Reports compared with their reference SQL on the packaged tables."""
+
+import pytest
+
+from dockcast.plans import series_reports, snapshot_reports
+from dockcast.plans.sql import load
+from tests.frames import assert_same, duck
+
+CASES = [
+    (series_reports.rebuild_gold, "gold_series"),
+    (series_reports.incremental_gold_refresh, "gold_series"),
+    (series_reports.readings_silver_batch, "readings_silver"),
+    (series_reports.temporal_split_counts, "split_counts"),
+    (series_reports.mean_baseline_mae, "mean_baseline_errors"),
+    (series_reports.gold_slot_coverage, "slot_coverage"),
+    (series_reports.trim_warmup, "warmup_trimmed_readings"),
+    (series_reports.calendar_features, "calendar_features"),
+    (series_reports.baseline_drift, "daily_drift"),
+    (snapshot_reports.filename_timestamps, "filename_times"),
+    (snapshot_reports.flatten, "snapshot_station_rows"),
+    (snapshot_reports.flatten_docked_only, "docked_station_rows"),
+    (snapshot_reports.quarantine_bad_snapshots, "quarantined_documents"),
+    (snapshot_reports.backfill_silver_batch, "snapshot_silver"),
+    (snapshot_reports.backfill_gold_from_snapshots, "snapshot_gold"),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[f"{q.__name__}-{s}" for q, s in CASES])
+def test_matches_reference_sql(spark, data_root, folder, query, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(query(spark, data_dir), duck(load(sql), data_dir))
