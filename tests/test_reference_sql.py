@@ -2,7 +2,7 @@
 
 import pytest
 
-from dockcast.plans import series_reports, snapshot_reports
+from dockcast.plans import monitoring_reports, registry_jobs, series_reports, snapshot_reports
 from dockcast.plans.sql import load
 from tests.frames import assert_same, duck
 
@@ -22,6 +22,19 @@ CASES = [
     (snapshot_reports.quarantine_bad_snapshots, "quarantined_documents"),
     (snapshot_reports.backfill_silver_batch, "snapshot_silver"),
     (snapshot_reports.backfill_gold_from_snapshots, "snapshot_gold"),
+    (registry_jobs.latest_run, "latest_runs"),
+    (registry_jobs.latest_model_version, "latest_versions"),
+    (registry_jobs.baselines_to_train, "stations_without_baseline"),
+    (registry_jobs.challenger_gate, "challenger_decisions"),
+    (registry_jobs.champion_gate, "champion_decisions"),
+    (registry_jobs.alias_state_after_gates, "aliases_after_champion_gate"),
+    (registry_jobs.promote_challengers, "challenger_registrations"),
+    (registry_jobs.forecast_grid, "champion_grid"),
+    (monitoring_reports.upsert_forecasts, "latest_predictions"),
+    (monitoring_reports.monitoring_job, "monitoring_rows"),
+    (monitoring_reports.monitor_quality, "quality_by_window"),
+    (monitoring_reports.monitor_quality_by_station, "quality_by_station_day"),
+    (monitoring_reports.monitoring_changes, "monitoring_changes"),
 ]
 
 
