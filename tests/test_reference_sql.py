@@ -2,7 +2,7 @@
 
 import pytest
 
-from dockcast.plans import monitoring_reports, registry_jobs, series_reports, snapshot_reports
+from dockcast.plans import monitoring_reports, registry_jobs, series_reports, snapshot_reports, station_reports
 from dockcast.plans.sql import load
 from tests.frames import assert_same, duck
 
@@ -35,6 +35,13 @@ CASES = [
     (monitoring_reports.monitor_quality, "quality_by_window"),
     (monitoring_reports.monitor_quality_by_station, "quality_by_station_day"),
     (monitoring_reports.monitoring_changes, "monitoring_changes"),
+    (station_reports.station_dimension, "station_attributes"),
+    (station_reports.station_attribute_changes, "station_attribute_versions"),
+    (station_reports.station_pair_distances, "station_pairs"),
+    (station_reports.nearest_station_ranks, "nearest_ranks"),
+    (station_reports.closest_stations, "closest_lists"),
+    (station_reports.neighbour_readings, "neighbour_rows"),
+    (station_reports.neighbour_features, "neighbour_columns"),
 ]
 
 
