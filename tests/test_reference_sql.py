@@ -2,7 +2,7 @@
 
 import pytest
 
-from dockcast.plans import monitoring_reports, registry_jobs, series_reports, snapshot_reports, station_reports
+from dockcast.plans import monitoring_reports, registry_jobs, series_reports, snapshot_reports, station_reports, stream_reports
 from dockcast.plans.sql import load
 from tests.frames import assert_same, duck
 
@@ -42,6 +42,9 @@ CASES = [
     (station_reports.closest_stations, "closest_lists"),
     (station_reports.neighbour_readings, "neighbour_rows"),
     (station_reports.neighbour_features, "neighbour_columns"),
+    (stream_reports.readings_stream_dedup, "stream_silver_replay"),
+    (stream_reports.watermark_dropped_rows, "stream_late_rows"),
+    (stream_reports.ingest_row_counts, "stream_run_counts"),
 ]
 
 
