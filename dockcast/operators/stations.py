@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from dockcast.functions.geo import district_from_name
 from dockcast.operators.series import station_rows
+from dockcast.session import ship_package
 
 
 def latest_positions(readings: DataFrame) -> DataFrame:
@@ -48,6 +49,7 @@ def attribute_versions(readings: DataFrame) -> DataFrame:
     map-side step), so the name normalisation runs once per distinct raw
     name and position rather than once per reading.
     """
+    ship_package(readings.sparkSession)
     rows = station_rows(readings).where(
         F.col("station_name").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull())
     raw = rows.groupBy("station_id", "station_name", "lat", "lng").agg(

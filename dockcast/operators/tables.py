@@ -73,13 +73,13 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
         return spark.read.parquet(path)
     if len(touched) > MAX_TOUCHED_PARTITIONS:
         raise ValueError("update batch touches too many partitions; split it by date")
-    target = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
+    target = spark.read.schema(staged.schema).parquet(path).where(F.col(partition_col).isin(touched))
     kept = target.join(staged.select(*keys), keys, "left_anti")
     ensure_checkpoint_dir(spark)
     merged = kept.unionByName(staged.select(*columns)).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
-    return spark.read.parquet(path)
+    return spark.read.schema(staged.schema).parquet(path)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> DataFrame:
