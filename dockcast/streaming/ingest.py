@@ -51,7 +51,8 @@ def slot_dedup(stream: DataFrame, lateness: str = settings.LATENESS) -> DataFram
 def refine_snapshots(bronze_stream: DataFrame, lateness: str = settings.LATENESS) -> DataFrame:
     """Bronze documents to silver rows: flatten, floor to slots, watermark, deduplicate."""
     rows = snapshots.flatten_snapshots(bronze_stream)
-    rows = rows.withColumn("ts", floor_to_slot(F.col("ts")))
+    rows = rows.withColumn("ts", floor_to_slot(F.col("ts"))).observe(
+        "station_rows", F.count(F.lit(1)).alias("rows"))
     return slot_dedup(rows, lateness).select(*SILVER_COLUMNS)
 
 
@@ -102,9 +103,15 @@ def ingest_bronze(spark: SparkSession, landing_glob: str, bronze_path: str, chec
 
 
 def refine_bronze(spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str,
-                  lateness: str = settings.LATENESS) -> RunReport:
-    """New bronze rows to silver. Counts: documents read, rows late, rows written, names set aside."""
+                  lateness: str = settings.LATENESS, state_partitions: int | None = None) -> RunReport:
+    """New bronze rows to silver. Counts: documents read, rows late, rows written, names set aside.
+
+    ``state_partitions`` sets the number of deduplication state partitions
+    on the first run; later runs keep the number stored in the checkpoint.
+    """
     _require(bronze=bronze_path, silver=silver_path, checkpoint=checkpoint)
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     bronze = spark.readStream.schema(bronze_schema()).parquet(bronze_path)
     unparsed = filename_timestamp(F.col("filename")).isNull()
     bronze = bronze.observe("documents", F.count(F.lit(1)).alias("rows"),
@@ -113,9 +120,12 @@ def refine_bronze(spark: SparkSession, bronze_path: str, silver_path: str, check
     query = (silver.writeStream.format("parquet").outputMode("append").queryName("silver")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(silver_path))
     report = _run(query, "silver")
+    report.extra["station_rows"] = 0
     for p in query.recentProgress:
         if p.observedMetrics and "documents" in p.observedMetrics:
             report.set_aside += int(p.observedMetrics["documents"]["set_aside"] or 0)
+        if p.observedMetrics and "station_rows" in p.observedMetrics:
+            report.extra["station_rows"] += int(p.observedMetrics["station_rows"]["rows"] or 0)
     return report
 
 
@@ -157,21 +167,21 @@ class IngestionPaths:
 
 
 def ingestion_run(spark: SparkSession, paths: IngestionPaths, ingestion_time: datetime | None = None,
-                  local_names: bool = True) -> dict[str, RunReport]:
+                  local_names: bool = True, state_partitions: int | None = None) -> dict[str, RunReport]:
     """One daily run: bronze, then silver and set-aside names, then gold rebuilt from all silver."""
     paths.check()
     reports = {"bronze": ingest_bronze(spark, paths.landing, paths.bronze, f"{paths.checkpoints}/bronze",
                                        ingestion_time, local_names)}
     if not _has_files(spark, paths.bronze):
         return reports
-    reports["silver"] = refine_bronze(spark, paths.bronze, paths.silver, f"{paths.checkpoints}/silver")
+    reports["silver"] = refine_bronze(spark, paths.bronze, paths.silver, f"{paths.checkpoints}/silver",
+                                      state_partitions=state_partitions)
     reports["set_aside"] = set_aside_names(spark, paths.bronze, paths.quarantine,
                                            f"{paths.checkpoints}/set_aside")
     if _has_files(spark, paths.silver):
-        silver = spark.read.parquet(paths.silver).where(F.col("bikes").isNotNull())
-        gold = silver.select("station_id", "ts", "bikes").groupBy("station_id", "ts").agg(
-            F.min("bikes").alias("bikes"))
-        gold.write.mode("overwrite").parquet(paths.gold)
+        # silver holds one row per key, so gold is its projection, rebuilt whole on every run
+        spark.read.parquet(paths.silver).select("station_id", "ts", "bikes").write.mode("overwrite").parquet(
+            paths.gold)
     return reports
 
 
