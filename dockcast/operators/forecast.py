@@ -25,6 +25,17 @@ TRAINED_SCHEMA = ("station_id bigint, n_train bigint, n_test bigint, train_mae d
 SCORED_SCHEMA = "station_id bigint, ts timestamp, bikes double"
 
 
+def by_station(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by station over every core before a per-station Python step.
+
+    The per-station fits are CPU-heavy while their input is small, so adaptive
+    execution would otherwise coalesce the shuffle into a few tasks; an explicit
+    partition count is kept as given.
+    """
+    parts = max(2, df.sparkSession.sparkContext.defaultParallelism * 2)
+    return df.repartition(parts, "station_id")
+
+
 def _mae(y: np.ndarray, p: np.ndarray) -> float | None:
     return float(np.abs(y - p).mean()) if len(y) else None
 
@@ -52,7 +63,7 @@ def train_boosted(featured: DataFrame, params: BoostParams | None = None) -> Dat
                              "model": [model.to_bytes()]})
 
     cols = ["station_id", "bikes", "is_train", *FEATURES]
-    return featured.select(*cols).groupBy("station_id").applyInPandas(per_station, TRAINED_SCHEMA)
+    return by_station(featured.select(*cols)).groupBy("station_id").applyInPandas(per_station, TRAINED_SCHEMA)
 
 
 def score_boosted(featured_grid: DataFrame, models: DataFrame) -> DataFrame:
@@ -66,8 +77,8 @@ def score_boosted(featured_grid: DataFrame, models: DataFrame) -> DataFrame:
         pred = booster.predict(grid[FEATURES].to_numpy(np.float64))
         return pd.DataFrame({"station_id": grid["station_id"].to_numpy(), "ts": grid["ts"], "bikes": pred})
 
-    g = featured_grid.select("station_id", "ts", *FEATURES).groupBy("station_id")
-    m = models.select("station_id", "model").groupBy("station_id")
+    g = by_station(featured_grid.select("station_id", "ts", *FEATURES)).groupBy("station_id")
+    m = by_station(models.select("station_id", "model")).groupBy("station_id")
     return g.cogroup(m).applyInPandas(per_station, SCORED_SCHEMA)
 
 
@@ -93,8 +104,8 @@ def prediction_check(featured: DataFrame, models: DataFrame) -> DataFrame:
                              "can_predict": [bool(ok == n and not model.empty)]})
 
     schema = "station_id bigint, n_rows bigint, n_scored bigint, can_predict boolean"
-    r = featured.select("station_id", *FEATURES).groupBy("station_id")
-    m = models.select("station_id", "model").groupBy("station_id")
+    r = by_station(featured.select("station_id", *FEATURES)).groupBy("station_id")
+    m = by_station(models.select("station_id", "model")).groupBy("station_id")
     return r.cogroup(m).applyInPandas(per_station, schema)
 
 
@@ -119,7 +130,7 @@ def seasonal_forecast(gold: DataFrame, targets: list[datetime], params: Seasonal
 
     hist = gold.select("station_id", (F.unix_micros("ts") / F.lit(1e6)).alias("t"), "bikes")
     schema = "station_id bigint, ds timestamp, yhat double, yhat_lower double, yhat_upper double"
-    return hist.groupBy("station_id").applyInPandas(per_station, schema)
+    return by_station(hist).groupBy("station_id").applyInPandas(per_station, schema)
 
 
 RESCORED_SCHEMA = ("station_id bigint, alias string, version string, kind string, train_end timestamp, "
@@ -162,4 +173,5 @@ def rescore(featured: DataFrame, contenders: DataFrame, common_cutoff: datetime,
     r = featured.select("station_id", (F.unix_micros("ts") / F.lit(1e6)).alias("t"), "bikes", *FEATURES)
     c = contenders.select("station_id", "alias", "version", "kind",
                           (F.unix_micros("cutoff") / F.lit(1e6)).alias("cutoff_t"), "stored_test_mae")
-    return r.groupBy("station_id").cogroup(c.groupBy("station_id")).applyInPandas(per_station, RESCORED_SCHEMA)
+    return (by_station(r).groupBy("station_id").cogroup(by_station(c).groupBy("station_id"))
+            .applyInPandas(per_station, RESCORED_SCHEMA))

@@ -111,3 +111,8 @@ def snapshot_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> Da
            for c in values]
     return (joined.withColumn("change_type", change).where(F.col("change_type").isNotNull())
             .select(*keys, "change_type", *out))
+
+
+def preview_rows(df: DataFrame, keys: list[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows in key order, a stable sample for logs and signatures."""
+    return df.orderBy(*keys).limit(n)

@@ -94,7 +94,7 @@ def train_single_station_model(spark: SparkSession, data_dir: str, station_id: i
 
 
 def train_pooled_boosted_model(spark: SparkSession, data_dir: str, now: datetime = settings.REPORT_NOW,
-                               max_iter: int = 30, max_depth: int = 6) -> DataFrame:
+                               max_iter: int = 20, max_depth: int = 5) -> DataFrame:
     """A single MLlib boosted model over all stations, station as a categorical feature.
 
     The station's training mean is a numeric feature as well, so trees start
