@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dockcast import settings
 from dockcast.functions.time import floor_to_slot
@@ -92,16 +93,16 @@ def split_counts(gold: DataFrame, cutoff: datetime) -> DataFrame:
 def mean_baseline_errors(gold: DataFrame, cutoff: datetime) -> DataFrame:
     """The training-mean forecast per station and its mean absolute error on each split.
 
-    Two aggregates over gold: the training mean per station (one row per
-    station, joined back by a shuffle on station_id that the second
-    aggregate reuses), then the errors.
+    The training mean is a window over the station's rows, so gold is read
+    once and shuffled once by station; the final aggregate reuses that
+    partitioning. A station's gold has at most one row per slot, which
+    bounds the window partition.
     """
     is_train = F.col("ts") <= F.lit(cutoff)
-    means = gold.groupBy("station_id").agg(
-        F.avg(F.when(is_train, F.col("bikes"))).alias("train_mean"))
+    station = Window.partitionBy("station_id")
+    with_mean = gold.withColumn("train_mean", F.avg(F.when(is_train, F.col("bikes"))).over(station))
     err = F.abs(F.col("bikes") - F.col("train_mean"))
-    return (gold.join(means, "station_id")
-            .groupBy("station_id")
+    return (with_mean.groupBy("station_id")
             .agg(F.count_if(is_train).alias("n_train"),
                  F.count_if(~is_train).alias("n_test"),
                  F.max("train_mean").alias("train_mean"),
