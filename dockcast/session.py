@@ -54,9 +54,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per Spark application.
 
     Pandas UDFs refer to functions of this package by module name, so
-    executors need the package; it is zipped into the shared folder and
-    added with ``addPyFile``.
+    executors need the package; it is zipped in memory, written to the
+    shared folder and added with ``addPyFile``.
     """
+    import io
     import os
     import zipfile
 
@@ -64,17 +65,21 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    folder = new_work_dir(spark, "pyfiles")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local:
-        local = tempfile.mkdtemp(prefix="dockcast-pyfiles-")
-    os.makedirs(local, exist_ok=True)
-    target = os.path.join(local, "dockcast.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(root):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.join("dockcast", os.path.relpath(full, root)))
+    target = f"{new_work_dir(spark, 'pyfiles')}/dockcast.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

@@ -110,15 +110,20 @@ def refine_bronze(spark: SparkSession, bronze_path: str, silver_path: str, check
     on the first run; later runs keep the number stored in the checkpoint.
     """
     _require(bronze=bronze_path, silver=silver_path, checkpoint=checkpoint)
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     bronze = spark.readStream.schema(bronze_schema()).parquet(bronze_path)
     unparsed = filename_timestamp(F.col("filename")).isNull()
     bronze = bronze.observe("documents", F.count(F.lit(1)).alias("rows"),
                             F.count_if(unparsed).alias("set_aside"))
     silver = refine_snapshots(bronze, lateness).observe("silver", F.count(F.lit(1)).alias("rows"))
-    query = (silver.writeStream.format("parquet").outputMode("append").queryName("silver")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(silver_path))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        # the query copies the session's settings when it starts
+        query = (silver.writeStream.format("parquet").outputMode("append").queryName("silver")
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(silver_path))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     report = _run(query, "silver")
     report.extra["station_rows"] = 0
     for p in query.recentProgress:
