@@ -109,3 +109,22 @@ def daily_drift(gold: DataFrame, cutoff: datetime, bin_width: int = 5, bins: int
     psi = F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
     return (days.join(F.broadcast(base), "_one")
             .select("day", "n", (F.col("mean") - F.col("base_mean")).alias("mean_diff"), psi.alias("psi")))
+
+
+def horizon_error(log: DataFrame, gold: DataFrame, slot_seconds: int = 600) -> DataFrame:
+    """Error of every logged scoring run by model version and hours ahead of the run's first slot.
+
+    Exact copies in the log count once. Each logged prediction meets the
+    actual of its slot by an equi-join on (station_id, ts); predictions of
+    slots without an actual are left out.
+    """
+    runs = log.dropDuplicates(["station_id", "ts", "prediction_date"])
+    start = F.unix_micros("prediction_date") - F.pmod(F.unix_micros("prediction_date"), F.lit(slot_seconds * 10**6))
+    ahead = F.floor((F.unix_micros("ts") - start) / F.lit(3600 * 10**6)).cast("int")
+    joined = runs.select("station_id", "ts", F.col("bikes").alias("prediction"), "model_version",
+                         ahead.alias("horizon_hour")).join(gold, KEYS)
+    scored = _is_scored()
+    err = F.when(scored, F.col("prediction") - F.col("bikes"))
+    return joined.groupBy("model_version", "horizon_hour").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(scored).alias("scored"),
+        F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("mean_error"))

@@ -100,3 +100,8 @@ def monitoring_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     after = monitoring_table(spark, data_dir)
     return snapshot_changes(before, after, ["station_id", "ts"]).select(
         "station_id", "ts", "change_type", "bikes", "prediction", "model_version", "prediction_date")
+
+
+def forecast_horizon_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How forecast error grows with the hours ahead, per model version, over every logged run."""
+    return monitor.horizon_error(forecast_log(spark, data_dir), gold(spark, data_dir))

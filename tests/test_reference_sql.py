@@ -35,6 +35,7 @@ CASES = [
     (monitoring_reports.monitor_quality, "quality_by_window"),
     (monitoring_reports.monitor_quality_by_station, "quality_by_station_day"),
     (monitoring_reports.monitoring_changes, "monitoring_changes"),
+    (monitoring_reports.forecast_horizon_error, "horizon_error"),
     (station_reports.station_dimension, "station_attributes"),
     (station_reports.station_attribute_changes, "station_attribute_versions"),
     (station_reports.station_pair_distances, "station_pairs"),
