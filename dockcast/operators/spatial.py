@@ -120,9 +120,16 @@ def nearest_ranked(positions: DataFrame, k: int = settings.NEIGHBOURS, cell: flo
 
 
 def closest_lists(ranked: DataFrame, k: int = settings.NEIGHBOURS) -> DataFrame:
-    """The first ``k`` neighbours per station by distance, then id, as an array."""
-    ordered = F.array_sort(F.collect_list(F.struct("distance_meters", "other_station_id")))
-    return (ranked.groupBy("station_id").agg(F.slice(ordered, 1, k).alias("_l"))
+    """The first ``k`` neighbours per station by distance, then id, as an array.
+
+    Rows beyond the first ``k`` are cut by a row-number limit (planned as a
+    per-partition group limit before the shuffle), so at most ``k`` rows per
+    station are collected however many neighbours tie.
+    """
+    order = Window.partitionBy("station_id").orderBy("distance_meters", "other_station_id")
+    top = ranked.withColumn("_pos", F.row_number().over(order)).where(F.col("_pos") <= k)
+    ordered = F.array_sort(F.collect_list(F.struct("_pos", "other_station_id")))
+    return (top.groupBy("station_id").agg(ordered.alias("_l"))
             .select("station_id", F.col("_l.other_station_id").alias("closest_stations")))
 
 

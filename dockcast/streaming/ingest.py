@@ -11,6 +11,7 @@ as the watermark passes and stays bounded.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -24,6 +25,8 @@ from dockcast.functions.time import filename_timestamp, floor_to_slot
 from dockcast.operators import series, snapshots
 from dockcast.sources.snapshots import snapshot_schema, stream_json_documents
 
+log = logging.getLogger(__name__)
+
 SILVER_COLUMNS = ["ts", "station_id", "bikes", "maintenance", "station_name", "lat", "lng"]
 
 
@@ -88,6 +91,32 @@ def append_available(df: DataFrame, path: str, checkpoint: str, name: str,
     return _run(query, observed)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start_stateful(spark: SparkSession, writer, path: str, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stateful query with its state in RocksDB (off-heap, spills to disk, scales to many keys).
+
+    Both settings only matter on a query's first run, after which the
+    checkpoint keeps them; the caller's session settings are restored
+    because the query copies them when it starts.
+    """
+    keys = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
+    if state_partitions:
+        keys["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        return writer.start(path)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def _require(**locations: str) -> None:
     missing = [k for k, v in locations.items() if not v]
     if missing:
@@ -115,15 +144,9 @@ def refine_bronze(spark: SparkSession, bronze_path: str, silver_path: str, check
     bronze = bronze.observe("documents", F.count(F.lit(1)).alias("rows"),
                             F.count_if(unparsed).alias("set_aside"))
     silver = refine_snapshots(bronze, lateness).observe("silver", F.count(F.lit(1)).alias("rows"))
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        # the query copies the session's settings when it starts
-        query = (silver.writeStream.format("parquet").outputMode("append").queryName("silver")
-                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(silver_path))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    query = _start_stateful(spark, silver.writeStream.format("parquet").outputMode("append").queryName("silver")
+                            .option("checkpointLocation", checkpoint).trigger(availableNow=True),
+                            silver_path, state_partitions)
     report = _run(query, "silver")
     report.extra["station_rows"] = 0
     for p in query.recentProgress:
@@ -153,7 +176,10 @@ def stream_readings_silver(spark: SparkSession, source_path: str, schema: Struct
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     silver = refine_readings(reader.parquet(source_path), lateness).observe(
         "silver", F.count(F.lit(1)).alias("rows"))
-    return append_available(silver, silver_path, checkpoint, "readings_silver", "silver")
+    query = _start_stateful(spark, silver.writeStream.format("parquet").outputMode("append")
+                            .queryName("readings_silver").option("checkpointLocation", checkpoint)
+                            .trigger(availableNow=True), silver_path)
+    return _run(query, "silver")
 
 
 @dataclass
@@ -187,6 +213,9 @@ def ingestion_run(spark: SparkSession, paths: IngestionPaths, ingestion_time: da
         # silver holds one row per key, so gold is its projection, rebuilt whole on every run
         spark.read.parquet(paths.silver).select("station_id", "ts", "bikes").write.mode("overwrite").parquet(
             paths.gold)
+    s = reports["silver"]
+    log.info("ingestion run: %d documents read, %d rows late, %d silver rows written, %d names set aside",
+             s.input_rows, s.late_rows, s.written_rows, s.set_aside)
     return reports
 
 
