@@ -199,9 +199,13 @@ def can_predict_check(spark: SparkSession, data_dir: str, now: datetime = settin
         F.coalesce("can_predict", F.lit(False)).alias("can_predict"))
 
 
-def validate(spark: SparkSession, reg: Registry, can_predict: DataFrame, now: datetime,
+def validate(spark: SparkSession, reg: Registry, can_predict: DataFrame | None, now: datetime,
              force: bool = False) -> DataFrame:
-    """The Champion gate with a fresh scoring check: tag the Challengers, move Champion where promoted."""
+    """The Champion gate: tag the Challengers, move Champion where promoted.
+
+    ``can_predict`` is a fresh scoring check per station; without one the
+    flag recorded on the Challenger's version is used.
+    """
     runs, versions, aliases = reg.read(spark)
     ensure_checkpoint_dir(spark)
     gate = registry.champion_gate(runs, versions, aliases, force=force, can_predict=can_predict).checkpoint(eager=True)

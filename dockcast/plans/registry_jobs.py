@@ -87,8 +87,21 @@ def challenger_gate(spark: SparkSession, data_dir: str, target: str = "prod") ->
     return registry.challenger_gate(*_tables(spark, data_dir), target=target)
 
 
-def champion_gate(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
-    return registry.champion_gate(*_tables(spark, data_dir), force=force)
+def champion_gate(spark: SparkSession, data_dir: str, force: bool = False, now: datetime = settings.REPORT_NOW,
+                  registry_dir: str | None = None) -> DataFrame:
+    """The Champion gate with recorded scoring checks, applied to a copy of the registry.
+
+    The Challenger's version is tagged with both checks and the Champion alias
+    moves where the gate promotes; the decisions are returned.
+    """
+    use_utc(spark)
+    reg = Registry.copy_of(spark, data_dir, registry_dir)
+    runs, versions, aliases = reg.read(spark)
+    ensure_checkpoint_dir(spark)
+    gate = registry.champion_gate(runs, versions, aliases, force=force).checkpoint(eager=True)
+    reg.replace(spark, reg.versions, registry.challenger_tags(gate, versions))
+    reg.upsert_aliases(spark, registry.champion_moves(gate, now))
+    return gate
 
 
 def alias_state_after_gates(spark: SparkSession, data_dir: str, now: datetime = settings.REPORT_NOW,

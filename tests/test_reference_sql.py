@@ -54,3 +54,32 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, query, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same(query(spark, data_dir), duck(load(sql), data_dir))
+
+
+def test_lag_percentiles_within_rank_tolerance(spark, data_root):
+    import math
+
+    import duckdb
+
+    data_dir = f"{data_root}/sf0.001"
+    got = {r["day"]: r for r in series_reports.ingest_lag_profile(spark, data_dir).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    lags = con.execute(
+        f"SELECT CAST(make_timestamp(epoch_us(ingestion_time)) AS DATE) AS day, "
+        f"(epoch_us(ingestion_time) - epoch_us(observed_at)) / 1e6 AS lag "
+        f"FROM read_parquet('{data_dir}/readings.parquet')").fetchall()
+    by_day = {}
+    for day, lag in lags:
+        by_day.setdefault(day, []).append(lag)
+    assert set(by_day) == set(got)
+    for day, values in by_day.items():
+        values.sort()
+        n = len(values)
+        row = got[day]
+        assert row["n"] == n and row["max_lag"] == values[-1]
+        assert row["late_30m"] == sum(v > 1800 for v in values)
+        for q, name in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            exact = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - row[name]) < 1e-6]
+            assert ranks and min(abs(r - exact) for r in ranks) <= max(1, 0.01 * n)
