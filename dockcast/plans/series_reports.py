@@ -104,13 +104,14 @@ def refresh_gold_dates(spark: SparkSession, all_readings: DataFrame, new_reading
                        path: str) -> DataFrame:
     """Rewrite the day partitions of the gold table at ``path`` that ``new_readings`` touch.
 
-    The touched dates are a small table (one row per day) joined to all
-    readings; their gold is recomputed from every reading of those dates.
+    The touched dates (one row per day) semi-join all readings, and adaptive
+    execution broadcasts them when their measured size allows; their gold is
+    recomputed from every reading of those dates.
     """
     touched = (series.with_slot(series.station_rows(new_readings).where(F.col("bikes").isNotNull()))
                .select(F.to_date("ts").alias("day")).distinct())
     rows = series.with_slot(series.station_rows(all_readings).where(F.col("bikes").isNotNull()))
-    rows = rows.withColumn("day", F.to_date("ts")).join(F.broadcast(touched), "day", "left_semi")
+    rows = rows.withColumn("day", F.to_date("ts")).join(touched, "day", "left_semi")
     fresh = series.earliest_per_slot(rows, ["observed_at", "bikes"], ["bikes"]).withColumn("day", F.to_date("ts"))
     replace_partitions(spark, fresh.select("station_id", "ts", "bikes", "day"), path, "day")
     return spark.read.parquet(path).select("station_id", "ts", "bikes")

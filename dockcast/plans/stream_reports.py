@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.time import floor_to_slot
 from dockcast.operators import series
-from dockcast.operators.tables import overwrite_table
+from dockcast.operators.snapshots import flatten_snapshots
 from dockcast.session import new_work_dir, use_utc
 from dockcast.sources.tables import read_table
 from dockcast.streaming import replay
@@ -55,17 +55,15 @@ def ingest_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_hour", "input_rows", "station_rows", "late_rows", "written_rows")
 
 
-def snapshot_run_replay(spark: SparkSession, bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Bronze documents run by run (one run per ingestion_time): station rows labelled late or not."""
-    from dockcast.operators.snapshots import flatten_snapshots
-    rows = flatten_snapshots(bronze, keep=["ingestion_time"]).withColumn("ts", floor_to_slot(F.col("ts")))
-    return bronze, replay.label_late(rows, "ingestion_time")
-
+def snapshot_stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver table the snapshot stream holds after every daily load, computed in one batch.
 
-def snapshot_silver_replay(spark: SparkSession, bronze: DataFrame) -> DataFrame:
-    _, labelled = snapshot_run_replay(spark, bronze)
+    Each distinct ingestion_time is one load; flattened station rows are
+    labelled late against the load's watermark and each key is kept from the
+    first load with a row for it that is not late.
+    """
+    use_utc(spark)
+    bronze = read_table(spark, data_dir, "snapshots")
+    rows = flatten_snapshots(bronze, keep=["ingestion_time"]).withColumn("ts", floor_to_slot(F.col("ts")))
+    labelled = replay.label_late(rows, "ingestion_time")
     return replay.first_writes(labelled, SILVER_COLUMNS, "ingestion_time").select(*SILVER_COLUMNS)
-
-
-def overwrite(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    return overwrite_table(df, new_work_dir(spark, name))
