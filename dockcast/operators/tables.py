@@ -28,7 +28,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the table as read back."""
+    """Replace the table at ``path`` with ``df`` and return the table as read back.
+
+    A partitioned table is first clustered by its partition columns, so each
+    partition is written as one file rather than one per task.
+    """
+    if partition_by:
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -66,7 +72,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
     staged = updates.distinct().withColumn(partition_col, partition_expr)
     columns = staged.columns
     if not table_exists(spark, path):
-        staged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        staged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return spark.read.parquet(path)
     touched = [r[0] for r in staged.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
     if not touched:
@@ -76,7 +82,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
     target = spark.read.schema(staged.schema).parquet(path).where(F.col(partition_col).isin(touched))
     kept = target.join(staged.select(*keys), keys, "left_anti")
     ensure_checkpoint_dir(spark)
-    merged = kept.unionByName(staged.select(*columns)).checkpoint(eager=True)
+    merged = kept.unionByName(staged.select(*columns)).repartition(partition_col).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return spark.read.schema(staged.schema).parquet(path)
@@ -85,7 +91,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> DataFrame:
     """Overwrite only the partitions present in ``df``; others stay as stored."""
     ensure_checkpoint_dir(spark)
-    staged = df.checkpoint(eager=True)
+    staged = df.repartition(partition_col).checkpoint(eager=True)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return spark.read.parquet(path)
