@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some reports return.
+"""SQL statements (DuckDB dialect) of what some reports return.
 
 Each file is a self-contained query over views named after the tables. The
 tests run them against the same Parquet files and compare with the Spark

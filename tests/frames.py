@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference results."""
+"""Comparison of Spark results with DuckDB results."""
 
 from __future__ import annotations
 

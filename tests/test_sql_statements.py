@@ -1,4 +1,4 @@
-"""Reports compared with their reference SQL on the packaged tables."""
+"""Reports compared with SQL statements of their results on the packaged tables."""
 
 import pytest
 
@@ -51,7 +51,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[f"{q.__name__}-{s}" for q, s in CASES])
-def test_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_matches_sql_statement(spark, data_root, folder, query, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same(query(spark, data_dir), duck(load(sql), data_dir))
 
