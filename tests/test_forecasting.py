@@ -70,3 +70,20 @@ def test_boosted_per_station_training_and_scoring(spark):
     assert scored.count() == featured.where(~F.col("is_train")).count()
     checked = {r["station_id"]: r["can_predict"] for r in forecast.prediction_check(featured, trained).collect()}
     assert checked == {1: True, 2: True}
+
+
+def test_interval_coverage_on_held_out_days_of_the_packaged_data(spark, data_root):
+    from datetime import timedelta as td
+
+    from dockcast.plans.series_reports import gold
+
+    g = gold(spark, f"{data_root}/sf0.01")
+    for day in (12, 20):
+        cut = datetime(2024, 3, day, tzinfo=timezone.utc)
+        targets = [cut + td(minutes=10 * i) for i in range(288)]
+        fc = forecast.seasonal_forecast(g.where(F.col("ts") < F.lit(cut)), targets)
+        joined = fc.join(g.withColumnRenamed("ts", "ds"), ["station_id", "ds"])
+        inside = (F.col("bikes") >= F.col("yhat_lower")) & (F.col("bikes") <= F.col("yhat_upper"))
+        row = joined.agg(F.avg(inside.cast("double")).alias("coverage"), F.count(F.lit(1)).alias("n")).first()
+        assert row["n"] > 500
+        assert 0.72 <= row["coverage"] <= 0.9
