@@ -114,7 +114,10 @@ def train_pooled_boosted_model(spark: SparkSession, data_dir: str, now: datetime
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                        maxBins=max(32, n_stations + 2), seed=7)
     ensure_checkpoint_dir(spark)
-    train = data.where("is_train").checkpoint(eager=True)
+    # Every boosting iteration passes over the training rows; spread them over all cores
+    # (adaptive execution may have coalesced a small input into very few partitions).
+    parts = max(spark.sparkContext.defaultParallelism, 2)
+    train = data.where("is_train").repartition(parts).checkpoint(eager=True)
     model = Pipeline(stages=[indexer, assembler, gbt]).fit(train)
     scored = model.transform(data).withColumn("err", F.abs(F.col("prediction") - F.col("label")))
     return scored.groupBy("station_id").agg(
