@@ -79,8 +79,14 @@ def split_flag(ts: Column, cutoff: datetime) -> Column:
     return F.when(ts <= F.lit(cutoff), F.lit("train")).otherwise(F.lit("test"))
 
 
-def split_counts(gold: DataFrame, cutoff: datetime) -> DataFrame:
+def held_out_until(gold: DataFrame, test_end: datetime | None) -> DataFrame:
+    """Gold without rows after ``test_end``, so every model is evaluated on the same closed period."""
+    return gold if test_end is None else gold.where(F.col("ts") <= F.lit(test_end))
+
+
+def split_counts(gold: DataFrame, cutoff: datetime, test_end: datetime | None = None) -> DataFrame:
     """Rows on each side of the cutoff per station, in one pass over gold."""
+    gold = held_out_until(gold, test_end)
     is_train = F.col("ts") <= F.lit(cutoff)
     return gold.groupBy("station_id").agg(
         F.count_if(is_train).alias("n_train"),
@@ -90,7 +96,7 @@ def split_counts(gold: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def mean_baseline_errors(gold: DataFrame, cutoff: datetime) -> DataFrame:
+def mean_baseline_errors(gold: DataFrame, cutoff: datetime, test_end: datetime | None = None) -> DataFrame:
     """The training-mean forecast per station and its mean absolute error on each split.
 
     The training mean is a window over the station's rows, so gold is read
@@ -98,6 +104,7 @@ def mean_baseline_errors(gold: DataFrame, cutoff: datetime) -> DataFrame:
     partitioning. A station's gold has at most one row per slot, which
     bounds the window partition.
     """
+    gold = held_out_until(gold, test_end)
     is_train = F.col("ts") <= F.lit(cutoff)
     station = Window.partitionBy("station_id")
     with_mean = gold.withColumn("train_mean", F.avg(F.when(is_train, F.col("bikes"))).over(station))

@@ -36,9 +36,13 @@ FORECAST_TARGET = datetime(2024, 4, 1, 12, 0, tzinfo=settings.REPORT_NOW.tzinfo)
 DEFAULT_STATION = 7100
 
 
-def featured_gold(spark: SparkSession, data_dir: str, cutoff: datetime, gold_df: DataFrame | None = None) -> DataFrame:
-    """Gold rows with calendar features and ``is_train`` (slot at or before the cutoff)."""
-    g = gold_df if gold_df is not None else gold(spark, data_dir)
+def featured_gold(spark: SparkSession, data_dir: str, cutoff: datetime, gold_df: DataFrame | None = None,
+                  test_end: datetime | None = None) -> DataFrame:
+    """Gold rows with calendar features and ``is_train`` (slot at or before the cutoff).
+
+    Rows after ``test_end``, when given, are left out of the held-out period.
+    """
+    g = series.held_out_until(gold_df if gold_df is not None else gold(spark, data_dir), test_end)
     cal = checked_calendar(read_table(spark, data_dir, "holiday_calendar"))
     return with_calendar_features(g, cal).withColumn("is_train", F.col("ts") <= F.lit(cutoff))
 
@@ -67,12 +71,13 @@ def train_and_record(spark: SparkSession, featured: DataFrame, reg: Registry, mo
 
 
 def train_boosted_models(spark: SparkSession, data_dir: str, now: datetime = settings.REPORT_NOW,
-                         work_dir: str | None = None) -> DataFrame:
+                         work_dir: str | None = None, test_end: datetime | None = None) -> DataFrame:
     """One boosted calendar-feature forecaster per station, with its errors; runs and models recorded."""
     work = work_dir or new_work_dir(spark, "training")
     cutoff = parse_train_cutoff("", now=now)
     reg = Registry.copy_of(spark, data_dir, f"{work}/registry")
-    trained = train_and_record(spark, featured_gold(spark, data_dir, cutoff), reg, f"{work}/models", now, cutoff)
+    featured = featured_gold(spark, data_dir, cutoff, test_end=test_end)
+    trained = train_and_record(spark, featured, reg, f"{work}/models", now, cutoff)
     return trained.select("station_id", "n_train", "n_test", "train_mae", "test_mae")
 
 

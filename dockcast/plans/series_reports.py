@@ -50,16 +50,21 @@ def readings_silver_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.readings_silver(read_table(spark, data_dir, "readings"))
 
 
-def temporal_split_counts(spark: SparkSession, data_dir: str,
-                          cutoff_text: str = "", now: datetime = settings.REPORT_NOW) -> DataFrame:
+def temporal_split_counts(spark: SparkSession, data_dir: str, cutoff_text: str = "",
+                          now: datetime = settings.REPORT_NOW, test_end: datetime | None = None) -> DataFrame:
+    """Rows per station on each side of the training cutoff (an ISO time, or ``now`` minus 14 days)."""
     cutoff = parse_train_cutoff(cutoff_text, now=now)
-    return series.split_counts(gold(spark, data_dir), cutoff)
+    return series.split_counts(gold(spark, data_dir), cutoff, test_end)
 
 
-def mean_baseline_mae(spark: SparkSession, data_dir: str,
-                      cutoff_text: str = "", now: datetime = settings.REPORT_NOW) -> DataFrame:
+def mean_baseline_mae(spark: SparkSession, data_dir: str, cutoff_text: str = "",
+                      now: datetime = settings.REPORT_NOW, test_end: datetime | None = None) -> DataFrame:
+    """The training-mean forecast per station and its errors on the training and held-out periods.
+
+    ``test_end`` closes the held-out period, so repeated evaluations compare like with like.
+    """
     cutoff = parse_train_cutoff(cutoff_text, now=now)
-    return series.mean_baseline_errors(gold(spark, data_dir), cutoff).select(
+    return series.mean_baseline_errors(gold(spark, data_dir), cutoff, test_end).select(
         "station_id", "n_train", "n_test", "train_mean", "train_mae", "test_mae")
 
 

@@ -36,3 +36,12 @@ def test_split_puts_the_cutoff_row_in_train(spark):
     assert errors[2]["train_mean"] is None and errors[2]["test_mae"] is None
     assert errors[3]["test_mae"] is None and errors[3]["train_mae"] == 0.0
     assert errors[1]["test_mae"] == 1.0
+
+
+def test_an_end_closes_the_held_out_period(spark):
+    cutoff, end = datetime(2024, 3, 17), datetime(2024, 3, 20)
+    gold = spark.createDataFrame([(1, datetime(2024, 3, 16), 2), (1, datetime(2024, 3, 18), 4),
+                                  (1, datetime(2024, 3, 25), 100)], "station_id bigint, ts timestamp, bikes bigint")
+    row = series.mean_baseline_errors(gold, cutoff, end).first()
+    assert (row["n_train"], row["n_test"], row["test_mae"]) == (1, 1, 2.0)
+    assert series.split_counts(gold, cutoff).first()["n_test"] == 2
