@@ -113,11 +113,12 @@ def refresh_gold_dates(spark: SparkSession, all_readings: DataFrame, new_reading
     execution broadcasts them when their measured size allows; their gold is
     recomputed from every reading of those dates.
     """
+    observed = series.station_rows(all_readings).where(F.col("bikes").isNotNull())
     touched = (series.with_slot(series.station_rows(new_readings).where(F.col("bikes").isNotNull()))
                .select(F.to_date("ts").alias("day")).distinct())
-    rows = series.with_slot(series.station_rows(all_readings).where(F.col("bikes").isNotNull()))
-    rows = rows.withColumn("day", F.to_date("ts")).join(touched, "day", "left_semi")
-    fresh = series.earliest_per_slot(rows, ["observed_at", "bikes"], ["bikes"]).withColumn("day", F.to_date("ts"))
+    rows = (series.with_slot(observed).withColumn("day", F.to_date("ts")).join(touched, "day", "left_semi")
+            .select("station_id", "observed_at", "bikes"))
+    fresh = series.gold_series(rows).withColumn("day", F.to_date("ts"))
     replace_partitions(spark, fresh.select("station_id", "ts", "bikes", "day"), path, "day")
     return spark.read.parquet(path).select("station_id", "ts", "bikes")
 

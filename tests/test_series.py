@@ -45,3 +45,13 @@ def test_an_end_closes_the_held_out_period(spark):
     row = series.mean_baseline_errors(gold, cutoff, end).first()
     assert (row["n_train"], row["n_test"], row["test_mae"]) == (1, 1, 2.0)
     assert series.split_counts(gold, cutoff).first()["n_test"] == 2
+
+
+def test_values_too_large_to_pack_take_the_struct_path(spark):
+    t = datetime(2024, 3, 13, 2, 51)
+    huge = 2 ** 40
+    rows = [(1, t, huge, True), (1, t, huge + 1, True), (2, t, -huge, True), (2, t, 3, True),
+            (3, t, 5, True), (3, t, 4, True)]
+    gold = series.gold_from_readings(spark.createDataFrame(rows, SCHEMA))
+    slot = datetime(2024, 3, 13, 2, 50)
+    assert sorted(tuple(r) for r in gold.collect()) == [(1, slot, huge), (2, slot, -huge), (3, slot, 4)]
