@@ -2,7 +2,7 @@
 
     python -m dockcast ingest  --landing L --tables T [--ingestion-time ISO]
     python -m dockcast train   --data-dir D [--now ISO] [--target prod] [--force-promotion]
-    python -m dockcast score   --data-dir D --predictions P [--now ISO]
+    python -m dockcast score   --data-dir D --predictions P [--now ISO] [--models M --registry R]
     python -m dockcast monitor --data-dir D --monitoring M
 
 Locations are folders every executor can reach; the session's
@@ -37,10 +37,13 @@ def main(argv: list[str] | None = None) -> None:
     train.add_argument("--now")
     train.add_argument("--target", default="prod")
     train.add_argument("--force-promotion", action="store_true")
+    train.add_argument("--work-dir", help="folder for the registry copy and the models table")
     score = sub.add_parser("score", help="score the next 24 hours for every Champion and upsert them")
     score.add_argument("--data-dir", required=True)
     score.add_argument("--predictions", required=True)
     score.add_argument("--now")
+    score.add_argument("--models", help="models table written by a training run")
+    score.add_argument("--registry", help="folder with the registry tables that run updated")
     monitor = sub.add_parser("monitor", help="join actuals to predictions and compute quality")
     monitor.add_argument("--data-dir", required=True)
     monitor.add_argument("--monitoring", required=True)
@@ -57,10 +60,11 @@ def main(argv: list[str] | None = None) -> None:
         ingestion_run(spark, paths, _time(args.ingestion_time), local_names=args.landing.startswith(("/", "file:")))
     elif args.job == "train":
         from dockcast.plans.model_jobs import training_job
-        training_job(spark, args.data_dir, now, args.target, args.force_promotion).show(truncate=False)
+        training_job(spark, args.data_dir, now, args.target, args.force_promotion,
+                     args.work_dir).show(truncate=False)
     elif args.job == "score":
         from dockcast.plans.model_jobs import score_champions
-        score_champions(spark, args.data_dir, now, args.predictions)
+        score_champions(spark, args.data_dir, now, args.predictions, args.models, args.registry)
     else:
         from dockcast.plans.monitoring_reports import monitoring_job
         monitoring_job(spark, args.data_dir, args.monitoring)

@@ -169,13 +169,43 @@ def _alias_models(spark: SparkSession, data_dir: str, alias: str, now: datetime,
     return holders, forecast.train_boosted(featured)
 
 
+def stored_alias_models(spark: SparkSession, data_dir: str, models_path: str, alias: str,
+                        registry_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Holders of ``alias`` and their stored models: alias -> version -> run -> model bytes.
+
+    The registry tables come from ``registry_dir`` when given (as a job's
+    registry copy), else from ``data_dir``.
+    """
+    if registry_dir:
+        aliases = spark.read.parquet(f"{registry_dir}/model_aliases")
+        versions = spark.read.parquet(f"{registry_dir}/model_versions")
+    else:
+        aliases = read_table(spark, data_dir, "model_aliases")
+        versions = read_table(spark, data_dir, "model_versions")
+    holders = registry.alias_rows(aliases, alias).select("station_id", "version")
+    runs = versions.dropDuplicates(["station_id", "version"]).select("station_id", "version", "run_id")
+    stored = spark.read.parquet(models_path).select("run_id", "model").dropDuplicates(["run_id"])
+    models = holders.join(runs, ["station_id", "version"]).join(stored, "run_id").select("station_id", "model")
+    return holders, models
+
+
 def score_champions(spark: SparkSession, data_dir: str, now: datetime = settings.GRID_NOW,
-                    table_dir: str | None = None) -> DataFrame:
-    """Score the next 24 hours for every Champion and upsert them into the predictions table."""
+                    table_dir: str | None = None, models_path: str | None = None,
+                    registry_dir: str | None = None) -> DataFrame:
+    """Score the next 24 hours for every Champion and upsert them into the predictions table.
+
+    With ``models_path`` (the models table a training run wrote) each
+    Champion's stored model scores its grid; without it, each Champion is
+    stood in for by the station's boosted model trained up to the default
+    cutoff.
+    """
     use_utc(spark)
     ensure_checkpoint_dir(spark)
     path = table_dir or new_work_dir(spark, "predictions")
-    holders, models = _alias_models(spark, data_dir, settings.CHAMPION, now, gold(spark, data_dir))
+    if models_path:
+        holders, models = stored_alias_models(spark, data_dir, models_path, settings.CHAMPION, registry_dir)
+    else:
+        holders, models = _alias_models(spark, data_dir, settings.CHAMPION, now, gold(spark, data_dir))
     models = models.checkpoint(eager=True)
     grid = grid_for(holders.select("station_id"), now)
     cal = checked_calendar(read_table(spark, data_dir, "holiday_calendar"))

@@ -87,3 +87,22 @@ def test_interval_coverage_on_held_out_days_of_the_packaged_data(spark, data_roo
         row = joined.agg(F.avg(inside.cast("double")).alias("coverage"), F.count(F.lit(1)).alias("n")).first()
         assert row["n"] > 500
         assert 0.72 <= row["coverage"] <= 0.9
+
+
+def test_training_then_scoring_with_stored_models(spark, data_root, scratch):
+    from dockcast.plans import model_jobs
+
+    data_dir = f"{data_root}/sf0.001"
+    now = datetime(2024, 3, 31, tzinfo=timezone.utc)
+    aliases = model_jobs.training_job(spark, data_dir, now, work_dir=f"{scratch}/job")
+    champions = {r["station_id"]: r["version"] for r in aliases.where(F.col("alias") == "Champion").collect()}
+    scored = model_jobs.score_champions(spark, data_dir, now, table_dir=f"{scratch}/predictions",
+                                        models_path=f"{scratch}/job/models", registry_dir=f"{scratch}/job/registry")
+    rows = scored.collect()
+    by_station = {}
+    for r in rows:
+        by_station.setdefault(r["station_id"], []).append(r)
+    assert by_station, "the job promotes at least one Champion with a stored model"
+    for sid, rs in by_station.items():
+        assert len(rs) == 144 and {r["model_version"] for r in rs} == {champions[sid]}
+        assert all(np.isfinite(r["bikes"]) for r in rs)
