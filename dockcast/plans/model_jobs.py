@@ -223,10 +223,18 @@ def score_champions(spark: SparkSession, data_dir: str, now: datetime = settings
     return written.select(*PREDICTION_COLUMNS)
 
 
-def can_predict_check(spark: SparkSession, data_dir: str, now: datetime = settings.REPORT_NOW) -> DataFrame:
-    """Per station with a Challenger: does its model score every gold row to a finite number?"""
+def can_predict_check(spark: SparkSession, data_dir: str, now: datetime = settings.REPORT_NOW,
+                      models_path: str | None = None, registry_dir: str | None = None) -> DataFrame:
+    """Per station with a Challenger: does its model score every gold row to a finite number?
+
+    Stored models are used when ``models_path`` is given; a Challenger
+    without a stored model cannot predict.
+    """
     g = gold(spark, data_dir)
-    holders, models = _alias_models(spark, data_dir, settings.CHALLENGER, now, g)
+    if models_path:
+        holders, models = stored_alias_models(spark, data_dir, models_path, settings.CHALLENGER, registry_dir)
+    else:
+        holders, models = _alias_models(spark, data_dir, settings.CHALLENGER, now, g)
     cutoff = parse_train_cutoff("", now=now)
     rows = featured_gold(spark, data_dir, cutoff, g.join(holders.select("station_id"), "station_id", "left_semi"))
     checked = forecast.prediction_check(rows, models)
