@@ -1,11 +1,11 @@
 """Distances between stations and each station's nearest neighbours.
 
 Nearest neighbours come from an equi-join on grid cells instead of all
-pairs: each station looks at the cells within ``ring`` cells of its own,
-and its answer is accepted only when the k-th distance is below the radius
-those cells are sure to cover. Stations that fail widen the ring in the
-next round; the last round, at the latest, covers every cell. The result
-equals the brute-force answer.
+pairs: each station looks at the 3 x 3 cells around its own, and its answer
+is accepted only when the k-th distance is below the radius those cells are
+sure to cover. Stations that fail try again on a coarser grid; once a cell
+is wider than the network, every station is covered. The result equals the
+brute-force answer.
 """
 
 from __future__ import annotations
@@ -73,23 +73,32 @@ def _covered_metres(lat: Column, lng: Column, cy: Column, cx: Column, ring: int,
 def nearest_ranked(positions: DataFrame, k: int = settings.NEIGHBOURS, cell: float | None = None) -> DataFrame:
     """Other stations dense-ranked by distance per station, ranks 1..k (ties share a rank).
 
+    Each round buckets stations into square cells and joins every unresolved
+    station with the stations of its 3 x 3 block of cells (an equi-join on
+    cell coordinates). A station is resolved when its k-th distinct distance
+    lies below the distance its block is sure to cover, or when the block
+    holds every station. Unresolved stations go to the next round on a grid
+    three times coarser, so every round probes nine cells and the number of
+    rounds grows with the logarithm of the network's extent.
+
     Returns station_id, other_station_id, distance_meters, rank.
     """
     spark = positions.sparkSession
     ensure_checkpoint_dir(spark)
     cell = cell or _cell_size(positions)
-    cells = (positions.select("station_id", "lat", "lng",
-                              F.floor(F.col("lat") / cell).alias("cy"), F.floor(F.col("lng") / cell).alias("cx"))
-             .checkpoint(eager=True))
-    total = cells.count()
-    bounds = cells.agg(F.min("cy"), F.max("cy"), F.min("cx"), F.max("cx")).first()
-    span = max(bounds[1] - bounds[0], bounds[3] - bounds[2]) if total else 0
-    others = cells.select(F.col("station_id").alias("other_station_id"), F.col("lat").alias("lat2"),
-                          F.col("lng").alias("lng2"), "cy", "cx")
-    pending, ring, done = cells, 1, []
+    base = positions.select("station_id", "lat", "lng").checkpoint(eager=True)
+    total = base.count()
+    extent = base.agg((F.max("lat") - F.min("lat")).alias("dlat"), (F.max("lng") - F.min("lng")).alias("dlng")).first()
+    span_deg = max(extent["dlat"] or 0.0, extent["dlng"] or 0.0) if total else 0.0
+    pending, done = base, []
     while total and pending.limit(1).count():
-        offsets = F.sequence(F.lit(-ring), F.lit(ring))
-        probe = (pending.withColumn("dy", F.explode(offsets)).withColumn("dx", F.explode(offsets))
+        whole = cell > span_deg
+        grid = [F.floor(F.col("lat") / cell).alias("cy"), F.floor(F.col("lng") / cell).alias("cx")]
+        others = base.select(F.col("station_id").alias("other_station_id"), F.col("lat").alias("lat2"),
+                             F.col("lng").alias("lng2"), *grid)
+        offsets = F.sequence(F.lit(-1), F.lit(1))
+        probe = (pending.select("station_id", "lat", "lng", *grid)
+                 .withColumn("dy", F.explode(offsets)).withColumn("dx", F.explode(offsets))
                  .select("station_id", "lat", "lng", F.col("cy").alias("cy0"), F.col("cx").alias("cx0"),
                          (F.col("cy") + F.col("dy")).alias("cy"), (F.col("cx") + F.col("dx")).alias("cx")))
         cand = (probe.join(others, ["cy", "cx"])
@@ -99,20 +108,22 @@ def nearest_ranked(positions: DataFrame, k: int = settings.NEIGHBOURS, cell: flo
                         .alias("distance_meters")))
         by_station = Window.partitionBy("station_id").orderBy("distance_meters")
         ranked = cand.withColumn("rank", F.dense_rank().over(by_station)).checkpoint(eager=True)
-        covered = _covered_metres(F.col("lat"), F.col("lng"), F.col("cy0"), F.col("cx0"), ring, cell)
+        covered = _covered_metres(F.col("lat"), F.col("lng"), F.col("cy0"), F.col("cx0"), 1, cell)
         stats = ranked.groupBy("station_id").agg(
             F.count(F.lit(1)).alias("n"), F.max("rank").alias("ranks"),
             F.max(F.when(F.col("rank") <= k, F.col("distance_meters"))).alias("dk"),
             F.min(covered).alias("covered"))
-        whole = ring >= span
         ok = stats.where(F.lit(whole) | (F.col("n") == total - 1)
                          | ((F.col("ranks") >= k) & (F.col("dk") + DISTANCE_SLACK_M < F.col("covered"))))
-        solved = ok.select("station_id").checkpoint(eager=True)
+        solved = ok.select("station_id")
+        if whole:
+            solved = pending.select("station_id")
+        solved = solved.checkpoint(eager=True)
         done.append(ranked.where(F.col("rank") <= k).join(solved, "station_id", "left_semi")
                     .select("station_id", "other_station_id", "distance_meters", "rank"))
         pending = pending.join(solved, "station_id", "left_anti").checkpoint(eager=True)
-        ring = 2 * ring + 1
-    out = done[0] if done else positions.sparkSession.createDataFrame(
+        cell *= 3
+    out = done[0] if done else spark.createDataFrame(
         [], "station_id bigint, other_station_id bigint, distance_meters bigint, rank int")
     for part in done[1:]:
         out = out.unionByName(part)
