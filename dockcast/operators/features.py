@@ -22,15 +22,19 @@ def holiday_dates(calendar: DataFrame, country: str = settings.HOLIDAY_COUNTRY)
 
 
 def with_calendar_features(df: DataFrame, calendar: DataFrame,
-                           country: str = settings.HOLIDAY_COUNTRY, ts_col: str = "ts") -> DataFrame:
-    """Adds hour, minute, day_of_week (Monday = 0), month and is_holiday from a UTC slot time.
-
-    The holiday dates are distinct, so the left join never duplicates a row,
-    and small, so they are broadcast.
+                           country: str = settings.HOLIDAY_COUNTRY, ts_col: str = "ts",
+                           zone: str | None = None) -> DataFrame:
+    """Adds hour, minute, day_of_week (Monday = 0), month and is_holiday from a slot time.
+
+    Features are read in UTC, or in the IANA ``zone`` when given (daily
+    patterns follow local time). The holiday dates are distinct, so the left
+    join never duplicates a row, and small (checked by ``checked_calendar``),
+    so they are broadcast.
     """
     hol = F.broadcast(holiday_dates(calendar, country).withColumn("_hol", F.lit(1)))
-    out = df.withColumns(calendar_columns(F.col(ts_col)))
-    out = out.join(hol, F.to_date(F.col(ts_col)) == F.col("_hdate"), "left")
+    local = F.from_utc_timestamp(F.col(ts_col), zone) if zone else F.col(ts_col)
+    out = df.withColumns(calendar_columns(local))
+    out = out.join(hol, F.to_date(local) == F.col("_hdate"), "left")
     return out.withColumn("is_holiday", F.coalesce(F.col("_hol"), F.lit(0))).drop("_hdate", "_hol")
 
 

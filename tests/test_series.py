@@ -55,3 +55,15 @@ def test_values_too_large_to_pack_take_the_struct_path(spark):
     gold = series.gold_from_readings(spark.createDataFrame(rows, SCHEMA))
     slot = datetime(2024, 3, 13, 2, 50)
     assert sorted(tuple(r) for r in gold.collect()) == [(1, slot, huge), (2, slot, -huge), (3, slot, 4)]
+
+
+def test_calendar_features_in_a_local_zone(spark):
+    from dockcast.operators.features import with_calendar_features
+
+    gold = spark.createDataFrame([(1, datetime(2024, 3, 14, 23, 30), 5)], "station_id bigint, ts timestamp, bikes bigint")
+    cal = spark.createDataFrame([("HU", datetime(2024, 3, 15).date(), "made-up holiday")],
+                                "country string, holiday_date date, holiday_name string")
+    utc = with_calendar_features(gold, cal).first()
+    local = with_calendar_features(gold, cal, zone="Europe/Budapest").first()
+    assert (utc["hour"], utc["day_of_week"], utc["is_holiday"]) == (23, 3, 0)
+    assert (local["hour"], local["day_of_week"], local["is_holiday"]) == (0, 4, 1)
