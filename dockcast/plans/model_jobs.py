@@ -21,7 +21,7 @@ from dockcast.functions.time import parse_train_cutoff
 from dockcast.operators import forecast, registry, series
 from dockcast.operators.boosting import BoostParams
 from dockcast.operators.features import FEATURES, checked_calendar, with_calendar_features
-from dockcast.operators.tables import create_if_absent, overwrite_table
+from dockcast.operators.tables import create_if_absent
 from dockcast.plans.monitoring_reports import PREDICTION_COLUMNS, upsert_predictions
 from dockcast.plans.registry_jobs import Registry, grid_for, promote, train_baselines
 from dockcast.plans.series_reports import gold
