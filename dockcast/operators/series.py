@@ -176,3 +176,10 @@ def arrival_lag_profile(readings: DataFrame, accuracy: int = 10_000) -> DataFram
                  F.count_if(F.col("lag") > settings.LATENESS_SECONDS).alias("late_30m"))
             .select("day", "n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p95"),
                     F.col("p")[2].alias("p99"), "max_lag", "late_30m"))
+
+
+def weekly_profile(gold: DataFrame) -> DataFrame:
+    """Occupancy by station, weekday (Monday = 0) and hour of the UTC slot: slots, mean, min and max bikes."""
+    return (gold.groupBy("station_id", F.weekday("ts").alias("day_of_week"), F.hour("ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("slots"), F.avg("bikes").alias("mean_bikes"),
+                 F.min("bikes").alias("min_bikes"), F.max("bikes").alias("max_bikes")))

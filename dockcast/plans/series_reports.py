@@ -126,3 +126,8 @@ def refresh_gold_dates(spark: SparkSession, all_readings: DataFrame, new_reading
 def baseline_drift(spark: SparkSession, data_dir: str, now: datetime = settings.REPORT_NOW) -> DataFrame:
     return daily_drift(gold(spark, data_dir), report_cutoff(now))
 
+
+
+def station_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's typical week: bikes by weekday and hour, the pattern the forecasters learn."""
+    return series.weekly_profile(gold(spark, data_dir))

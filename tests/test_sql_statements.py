@@ -16,6 +16,7 @@ CASES = [
     (series_reports.trim_warmup, "warmup_trimmed_readings"),
     (series_reports.calendar_features, "calendar_features"),
     (series_reports.baseline_drift, "daily_drift"),
+    (series_reports.station_weekly_profile, "weekly_profile"),
     (snapshot_reports.filename_timestamps, "filename_times"),
     (snapshot_reports.flatten, "snapshot_station_rows"),
     (snapshot_reports.flatten_docked_only, "docked_station_rows"),
