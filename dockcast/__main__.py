@@ -26,6 +26,7 @@ def _time(text: str | None) -> datetime | None:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the job and its locations, then run it on the active Spark session."""
     parser = argparse.ArgumentParser(prog="dockcast")
     sub = parser.add_subparsers(dest="job", required=True)
     ingest = sub.add_parser("ingest", help="landed snapshot files -> bronze, silver, gold")

@@ -29,6 +29,7 @@ class BoostParams:
 
 @dataclass
 class Booster:
+    """A fitted ensemble: base value, split candidates and per-tree node arrays."""
     base: float
     edges: list[np.ndarray]  # split candidates per feature (upper edges of bins)
     feature: np.ndarray  # (trees, nodes) int16, -1 for a leaf

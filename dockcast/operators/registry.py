@@ -60,10 +60,12 @@ def next_versions(versions: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def stations_with_data(gold_or_rows: DataFrame) -> DataFrame:
+    """Distinct known station ids of a frame."""
     return gold_or_rows.select("station_id").where(F.col("station_id").isNotNull()).distinct()
 
 
 def alias_rows(aliases: DataFrame, alias: str) -> DataFrame:
+    """One row per station holding ``alias`` (copies of a row count once)."""
     return aliases.where(F.col("alias") == F.lit(alias)).dropDuplicates(["station_id", "alias"])
 
 

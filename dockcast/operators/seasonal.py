@@ -12,6 +12,7 @@ WEEK = 7 * DAY
 
 @dataclass
 class SeasonalParams:
+    """Fourier terms per period, ridge strength, interval coverage and calibration window."""
     daily_terms: int = 4
     weekly_terms: int = 3
     ridge: float = 1e-3

@@ -28,6 +28,7 @@ def station_rows(readings: DataFrame) -> DataFrame:
 
 
 def with_slot(df: DataFrame, time_col: str = "observed_at", seconds: int = settings.SLOT_SECONDS) -> DataFrame:
+    """Adds ``ts``, the observation time floored to its slot."""
     return df.withColumn("ts", floor_to_slot(F.col(time_col), seconds))
 
 
@@ -96,6 +97,7 @@ def silver_batch(observations: DataFrame, time_col: str = "observed_at",
 
 
 def readings_silver(readings: DataFrame) -> DataFrame:
+    """Silver from the flat readings feed: station rows with bikes, earliest per slot."""
     rows = station_rows(readings).where(F.col("bikes").isNotNull())
     return silver_batch(rows.select("station_id", "observed_at", "bikes", "maintenance",
                                     "station_name", "lat", "lng"))

@@ -21,6 +21,7 @@ MAX_TOUCHED_PARTITIONS = 100_000
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -262,6 +262,7 @@ def validate(spark: SparkSession, reg: Registry, can_predict: DataFrame | None,
 
 def validate_challengers(spark: SparkSession, data_dir: str, now: datetime = settings.REPORT_NOW,
                          force: bool = False, registry_dir: str | None = None) -> DataFrame:
+    """The validation job: scoring check, tags and Champion moves on a registry copy."""
     reg = Registry.copy_of(spark, data_dir, registry_dir)
     checked = can_predict_check(spark, data_dir, now).select("station_id", "can_predict")
     return validate(spark, reg, checked, now, force)

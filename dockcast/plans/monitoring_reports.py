@@ -27,6 +27,7 @@ PREDICTION_COLUMNS = ["station_id", "ts", "bikes", "model_version", "prediction_
 
 
 def forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of stored predictions, one row per station, slot and scoring run."""
     use_utc(spark)
     return read_table(spark, data_dir, "forecasts").select(*PREDICTION_COLUMNS)
 
@@ -59,6 +60,7 @@ def upsert_forecasts(spark: SparkSession, data_dir: str, table_dir: str | None =
 
 
 def predictions(spark: SparkSession, data_dir: str, scored_before: datetime | None = None) -> DataFrame:
+    """The predictions table the log leaves behind, optionally as of a scoring time."""
     log_df = forecast_log(spark, data_dir)
     if scored_before is not None:
         log_df = log_df.where(F.col("prediction_date") < F.lit(scored_before))
@@ -66,6 +68,7 @@ def predictions(spark: SparkSession, data_dir: str, scored_before: datetime | No
 
 
 def monitoring_table(spark: SparkSession, data_dir: str, scored_before: datetime | None = None) -> DataFrame:
+    """Every gold row with its slot's latest prediction; unscored rows keep nulls."""
     return monitor.monitoring_rows(gold(spark, data_dir), predictions(spark, data_dir, scored_before))
 
 
@@ -85,6 +88,7 @@ def monitoring_job(spark: SparkSession, data_dir: str, table_dir: str | None = N
 
 
 def monitor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality per model version over daily and weekly windows of scoring time."""
     rows = monitor.monitoring_rows(gold(spark, data_dir), predictions(spark, data_dir))
     return monitor.quality_by_window(rows.where(F.col("model_version").isNotNull())).select(
         "granularity", "window_start", "model_version", "n", "scored", "mae", "mse", "rmse", "mean_error",
@@ -92,10 +96,12 @@ def monitor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_quality_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error per station and day of the slot, with unscored slots counted."""
     return monitor.quality_by_station_day(monitoring_table(spark, data_dir))
 
 
 def monitoring_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows inserted, updated and deleted between the previous and the current monitoring table."""
     before = monitoring_table(spark, data_dir, PREVIOUS_RUN_BEFORE)
     after = monitoring_table(spark, data_dir)
     return snapshot_changes(before, after, ["station_id", "ts"]).select(

@@ -66,16 +66,19 @@ def _tables(spark: SparkSession, data_dir: str):
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's latest non-baseline run, the candidate for promotion."""
     runs, _, _ = _tables(spark, data_dir)
     return registry.latest_run(runs)
 
 
 def latest_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's highest version by number and the next number to register."""
     _, versions, _ = _tables(spark, data_dir)
     return registry.latest_version(versions)
 
 
 def baselines_to_train(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
+    """Stations with data that still lack a Baseline (all of them with ``force``)."""
     use_utc(spark)
     rows = series.station_rows(read_table(spark, data_dir, "readings").select(*READING_COLUMNS))
     stations = registry.stations_with_data(rows.where(F.col("bikes").isNotNull()))
@@ -84,6 +87,7 @@ def baselines_to_train(spark: SparkSession, data_dir: str, force: bool = False)
 
 
 def challenger_gate(spark: SparkSession, data_dir: str, target: str = "prod") -> DataFrame:
+    """The Challenger gate: may each station's latest run become Challenger?"""
     return registry.challenger_gate(*_tables(spark, data_dir), target=target)
 
 
@@ -132,6 +136,7 @@ def promote(spark: SparkSession, reg: Registry, target: str = "prod",
 
 def promote_challengers(spark: SparkSession, data_dir: str, now: datetime = settings.REPORT_NOW,
                         registry_dir: str | None = None) -> DataFrame:
+    """The promotion job on a copy of the registry: new versions and Challenger aliases."""
     use_utc(spark)
     return promote(spark, Registry.copy_of(spark, data_dir, registry_dir), "prod", now)
 
@@ -164,6 +169,7 @@ def train_baselines(spark: SparkSession, gold_df: DataFrame, reg: Registry, cuto
 
 def train_baseline_models(spark: SparkSession, data_dir: str, now: datetime = settings.REPORT_NOW,
                           force: bool = False, registry_dir: str | None = None) -> DataFrame:
+    """The baseline job on a copy of the registry: a mean model per station lacking one."""
     reg = Registry.copy_of(spark, data_dir, registry_dir)
     cutoff = parse_train_cutoff("", now=now)
     return train_baselines(spark, gold(spark, data_dir), reg, cutoff, now, force)
@@ -178,6 +184,7 @@ def forecast_grid(spark: SparkSession, data_dir: str, now: datetime = settings.G
 
 
 def grid_for(stations: DataFrame, now: datetime, slots: int = settings.HORIZON_SLOTS) -> DataFrame:
+    """The forecast grid of ``stations``: ``slots`` ten-minute slots from ``now`` floored."""
     start = grid_start(now)
     step = settings.SLOT_SECONDS
     seq = F.sequence(F.lit(start).cast("timestamp"),

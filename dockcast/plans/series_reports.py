@@ -35,6 +35,7 @@ def report_cutoff(now: datetime = settings.REPORT_NOW) -> datetime:
 
 
 def gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold series of the readings feed (UTC session)."""
     use_utc(spark)
     return series.gold_from_readings(read_table(spark, data_dir, "readings").select(*READING_COLUMNS))
 
@@ -46,6 +47,7 @@ def rebuild_gold(spark: SparkSession, data_dir: str, table_dir: str | None = Non
 
 
 def readings_silver_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver in batch: the earliest reading per station and slot, with its time."""
     use_utc(spark)
     return series.readings_silver(read_table(spark, data_dir, "readings"))
 
@@ -69,20 +71,24 @@ def mean_baseline_mae(spark: SparkSession, data_dir: str, cutoff_text: str = "",
 
 
 def gold_slot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each station's day is: filled slots out of 144."""
     return series.slot_coverage(gold(spark, data_dir))
 
 
 def trim_warmup(spark: SparkSession, data_dir: str, start: datetime = WARMUP_END) -> DataFrame:
+    """Readings after the warm-up, docked and not bikes, at minute precision."""
     use_utc(spark)
     return series.trim_warmup(read_table(spark, data_dir, "readings"), start)
 
 
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay percentiles per day of arrival, to size the allowed lateness."""
     use_utc(spark)
     return series.arrival_lag_profile(read_table(spark, data_dir, "readings"))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows with the forecasters' calendar features and the holiday flag."""
     cal = checked_calendar(read_table(spark, data_dir, "holiday_calendar"))
     return with_calendar_features(gold(spark, data_dir), cal).select(
         "station_id", "ts", "bikes", "hour", "minute", "day_of_week", "month", "is_holiday")
@@ -124,6 +130,7 @@ def refresh_gold_dates(spark: SparkSession, all_readings: DataFrame, new_reading
 
 
 def baseline_drift(spark: SparkSession, data_dir: str, now: datetime = settings.REPORT_NOW) -> DataFrame:
+    """Each held-out day's drift from the training period: mean difference and PSI."""
     return daily_drift(gold(spark, data_dir), report_cutoff(now))
 
 

@@ -21,6 +21,7 @@ DOCKED_WARMUP_END = datetime(2024, 2, 8, tzinfo=timezone.utc)
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed documents (UTC session)."""
     use_utc(spark)
     return read_table(spark, data_dir, "snapshots")
 
@@ -33,10 +34,12 @@ def filename_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station rows of every document, before slotting and deduplication."""
     return snapshots.flatten_snapshots(bronze(spark, data_dir))
 
 
 def flatten_docked_only(spark: SparkSession, data_dir: str, warmup_end: datetime = DOCKED_WARMUP_END) -> DataFrame:
+    """The older flattening: docked non-bike places, dash-form names, after warm-up."""
     return snapshots.flatten_docked_only(bronze(spark, data_dir), warmup_end)
 
 

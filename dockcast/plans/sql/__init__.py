@@ -14,8 +14,10 @@ HERE = Path(__file__).parent
 
 
 def load(name: str) -> str:
+    """The text of one SQL statement by name."""
     return (HERE / f"{name}.sql").read_text()
 
 
 def names() -> list[str]:
+    """Names of all packaged SQL statements."""
     return sorted(p.stem for p in HERE.glob("*.sql"))

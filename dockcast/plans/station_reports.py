@@ -19,23 +19,28 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's latest position."""
     return stations.latest_positions(_readings(spark, data_dir).select(*POSITION_COLUMNS))
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per station: latest name and position, district, first and last seen."""
     return stations.station_dimension(_readings(spark, data_dir))
 
 
 def station_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name-and-position version of every station, exposing renames and moves."""
     return stations.attribute_versions(_readings(spark, data_dir)).select(
         "station_id", "station_name", "lat", "lng", "first_seen", "last_seen", "n", "versions")
 
 
 def station_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Great-circle metres between every ordered pair of stations."""
     return spatial.pair_distances(positions(spark, data_dir))
 
 
 def nearest_station_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's neighbours dense-ranked by distance, ranks one to five."""
     return spatial.nearest_ranked(positions(spark, data_dir))
 
 
@@ -46,6 +51,7 @@ def closest_stations(spark: SparkSession, data_dir: str, table_dir: str | None =
 
 
 def neighbour_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gold row with its five nearest neighbours' same-slot bikes."""
     lists = closest_stations(spark, data_dir)
     return spatial.neighbour_readings(gold(spark, data_dir), lists)
 

@@ -16,6 +16,7 @@ TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet location of a named table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

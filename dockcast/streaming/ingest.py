@@ -43,6 +43,7 @@ class RunReport:
 
 
 def bronze_schema() -> StructType:
+    """Schema of the bronze table: the document plus file name and ingestion time."""
     return snapshot_schema().add("filename", "string").add("ingestion_time", "timestamp")
 
 
