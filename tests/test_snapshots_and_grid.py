@@ -69,3 +69,29 @@ def test_stamped_predictions(spark):
     assert [r["bikes"] for r in rows[:4]] == [10.0, 20.0, 30.0, 0.0]
     assert {r["model_version"] for r in rows} == {"1"}
     assert {r["prediction_date"] for r in rows} == {datetime(2024, 3, 13, 14, 0)}
+
+
+def test_quarantine_reasons_in_order(spark):
+    # Made-up documents, one per failed check, plus one that passes.
+    place = ("struct<number:bigint,bikes:bigint,maintenance:boolean,name:string,lat:double,lng:double,"
+             "spot:boolean,bike:boolean>")
+    schema = (f"countries array<struct<cities:array<struct<places:array<{place}>>>>>, filename string, "
+              "ingestion_time timestamp")
+    t = datetime(2024, 3, 14)
+    good = "2024-03-13T02-50-00Z.json"
+    docked = [{"places": [{"number": 1, "bikes": 2, "spot": True, "bike": False}]}]
+    rows = [
+        ([{"cities": docked}], "latest.json", t),
+        (None, good, t),
+        ([], good, t),
+        ([{"cities": []}], good, t),
+        ([{"cities": None}], good, t),
+        ([{"cities": [{"places": []}]}], good, t),
+        ([{"cities": [{"places": [{"number": 1, "bikes": 2, "spot": False}, None]}]}], good, t),
+        ([{"cities": docked}], good, t),
+    ]
+    bronze = spark.createDataFrame(rows, schema)
+    reasons = [r["reason"] for r in snapshots.quarantine(bronze).collect()]
+    assert sorted(reasons) == sorted(["bad_filename", "null_document", "no_country", "no_city", "no_city",
+                                      "no_places", "no_stations"])
+    assert snapshots.flatten_snapshots(bronze).count() == 1
