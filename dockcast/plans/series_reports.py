@@ -40,10 +40,16 @@ def gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.gold_from_readings(read_table(spark, data_dir, "readings").select(*READING_COLUMNS))
 
 
+def write_gold(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite the gold table at ``path``, partitioned by UTC day so that refreshes rewrite single days."""
+    table = overwrite_table(df.withColumn("day", F.to_date("ts")), path, partition_by=["day"])
+    return table.select("station_id", "ts", "bikes")
+
+
 def rebuild_gold(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Overwrite the gold table from every reading and return it."""
     path = table_dir or new_work_dir(spark, "gold")
-    return overwrite_table(gold(spark, data_dir), path)
+    return write_gold(gold(spark, data_dir), path)
 
 
 def readings_silver_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +112,7 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str,
     readings = read_table(spark, data_dir, "readings").select(*READING_COLUMNS, "ingestion_time")
     path = table_dir or new_work_dir(spark, "gold_by_date")
     old = readings.where(F.col("ingestion_time") < F.lit(arrived_from))
-    stored = series.gold_from_readings(old).withColumn("day", F.to_date("ts"))
-    overwrite_table(stored, path, partition_by=["day"])
+    write_gold(series.gold_from_readings(old), path)
     return refresh_gold_dates(spark, readings, readings.where(F.col("ingestion_time") >= F.lit(arrived_from)), path)
 
 
