@@ -30,6 +30,7 @@ CASES = [
     (registry_jobs.champion_gate, "champion_decisions"),
     (registry_jobs.alias_state_after_gates, "aliases_after_champion_gate"),
     (registry_jobs.promote_challengers, "challenger_registrations"),
+    (registry_jobs.train_baseline_models, "baseline_registrations"),
     (registry_jobs.forecast_grid, "champion_grid"),
     (monitoring_reports.upsert_forecasts, "latest_predictions"),
     (monitoring_reports.monitoring_job, "monitoring_rows"),
