@@ -21,7 +21,7 @@ from dockcast.operators.seasonal import SeasonalParams, fit_predict
 from dockcast.session import ship_package
 
 TRAINED_SCHEMA = ("station_id bigint, n_train bigint, n_test bigint, train_mae double, test_mae double, "
-                  "model binary")
+                  "can_predict boolean, model binary")
 SCORED_SCHEMA = "station_id bigint, ts timestamp, bikes double"
 
 
@@ -44,7 +44,8 @@ def train_boosted(featured: DataFrame, params: BoostParams | None = None) -> Dat
     """One boosted model per station with training rows; errors on both splits.
 
     ``featured`` has station_id, bikes, the feature columns and ``is_train``.
-    Returns station_id, n_train, n_test, train_mae, test_mae and the model bytes.
+    Returns station_id, n_train, n_test, train_mae, test_mae, can_predict
+    (every row of the station scored to a finite number) and the model bytes.
     """
     ship_package(featured.sparkSession)
     params = params or BoostParams()
@@ -53,14 +54,16 @@ def train_boosted(featured: DataFrame, params: BoostParams | None = None) -> Dat
         train = pdf[pdf["is_train"]]
         test = pdf[~pdf["is_train"]]
         if train.empty:
-            return pd.DataFrame(columns=["station_id", "n_train", "n_test", "train_mae", "test_mae", "model"])
+            return pd.DataFrame(columns=["station_id", "n_train", "n_test", "train_mae", "test_mae",
+                                         "can_predict", "model"])
         model = fit(train[FEATURES].to_numpy(np.float64), train["bikes"].to_numpy(np.float64), params)
-        train_mae = _mae(train["bikes"].to_numpy(np.float64), model.predict(train[FEATURES].to_numpy(np.float64)))
-        test_mae = (_mae(test["bikes"].to_numpy(np.float64), model.predict(test[FEATURES].to_numpy(np.float64)))
-                    if len(test) else None)
+        p_train = model.predict(train[FEATURES].to_numpy(np.float64))
+        p_test = model.predict(test[FEATURES].to_numpy(np.float64)) if len(test) else np.zeros(0)
+        finite = bool(np.isfinite(p_train).all() and np.isfinite(p_test).all())
         return pd.DataFrame({"station_id": [int(pdf["station_id"].iloc[0])], "n_train": [len(train)],
-                             "n_test": [len(test)], "train_mae": [train_mae], "test_mae": [test_mae],
-                             "model": [model.to_bytes()]})
+                             "n_test": [len(test)], "train_mae": [_mae(train["bikes"].to_numpy(np.float64), p_train)],
+                             "test_mae": [_mae(test["bikes"].to_numpy(np.float64), p_test) if len(test) else None],
+                             "can_predict": [finite], "model": [model.to_bytes()]})
 
     cols = ["station_id", "bikes", "is_train", *FEATURES]
     return by_station(featured.select(*cols)).groupBy("station_id").applyInPandas(per_station, TRAINED_SCHEMA)

@@ -107,14 +107,15 @@ def champion_gate(runs: DataFrame, versions: DataFrame, aliases: DataFrame, forc
     """Does the Challenger replace the Champion? Strictly lower error and able to predict, or forced.
 
     Without a Champion the error check passes. ``can_predict`` (station_id,
-    can_predict) overrides the recorded flag, e.g. with a fresh scoring check.
+    can_predict) gives fresh scoring checks that take precedence over the flag
+    recorded on the Challenger's version; missing flags read as false.
     """
     ch = alias_metrics(aliases, versions, runs, settings.CHALLENGER, "challenger")
     cp = alias_metrics(aliases, versions, runs, settings.CHAMPION, "champion").drop("champion_can_predict")
     out = ch.join(cp, "station_id", "left")
     if can_predict is not None:
         out = out.join(can_predict.select("station_id", F.col("can_predict").alias("_fresh")), "station_id", "left")
-        flag = F.coalesce(F.col("_fresh"), F.lit(False))
+        flag = F.coalesce(F.col("_fresh"), F.col("challenger_can_predict"), F.lit(False))
     else:
         flag = F.coalesce(F.col("challenger_can_predict"), F.lit(False))
     passed = F.when(F.col("champion_version").isNull(), F.lit(True)).otherwise(

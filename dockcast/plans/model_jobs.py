@@ -283,8 +283,11 @@ def training_job(spark: SparkSession, data_dir: str, now: datetime = settings.RE
     train_baselines(spark, g, reg, cutoff, now)
     featured = featured_gold(spark, data_dir, cutoff, g)
     trained = train_and_record(spark, featured, reg, f"{work}/models", now, cutoff)
-    promote(spark, reg, target, now)
-    checked = forecast.prediction_check(featured, trained).select("station_id", "can_predict")
+    promoted = promote(spark, reg, target, now)
+    # The fit scored every gold row of its station; that check stands for Challengers promoted now,
+    # older Challengers keep the flag recorded on their version.
+    checked = trained.join(promoted.select("station_id"), "station_id", "left_semi").select(
+        "station_id", "can_predict")
     validate(spark, reg, checked, now, force_promotion)
     return spark.read.parquet(reg.aliases).select(*registry.ALIAS_COLUMNS)
 

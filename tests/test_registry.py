@@ -51,3 +51,13 @@ def test_versions_compare_as_numbers(spark):
                                       (2, "7", "d", None), (3, "x", "e", None)], VERSIONS)
     got = {r["station_id"]: (r["version"], r["next_version"]) for r in registry.latest_version(versions).collect()}
     assert got == {1: ("10", "11"), 2: ("7", "8")}
+
+
+def test_fresh_checks_take_precedence_over_recorded_flags(spark):
+    runs = [(f"c{s}", s, "gbt", T1, 1.0) for s in (1, 2, 3)]
+    versions = [(1, "1", "c1", True), (2, "1", "c2", False), (3, "1", "c3", None)]
+    aliases = [(s, "Challenger", "1") for s in (1, 2, 3)]
+    fresh = spark.createDataFrame([(1, False), (2, True)], "station_id bigint, can_predict boolean")
+    got = {r["station_id"]: r["can_predict"] for r in
+           registry.champion_gate(*_tables(spark, runs, versions, aliases), can_predict=fresh).collect()}
+    assert got == {1: False, 2: True, 3: False}
