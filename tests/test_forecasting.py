@@ -106,3 +106,24 @@ def test_training_then_scoring_with_stored_models(spark, data_root, scratch):
     for sid, rs in by_station.items():
         assert len(rs) == 144 and {r["model_version"] for r in rs} == {champions[sid]}
         assert all(np.isfinite(r["bikes"]) for r in rs)
+
+
+def test_rescoring_puts_contenders_on_one_period(spark):
+    t, y, hour, dow = _planted(n_days=21)
+    ts = [datetime.fromtimestamp(a, tz=timezone.utc).replace(tzinfo=None) for a in t]
+    rows = [(1, d, float(b), int(h), int(d.minute), int(w), 2, 0) for d, b, h, w in zip(ts, y, hour, dow)]
+    featured = spark.createDataFrame(rows, "station_id bigint, ts timestamp, bikes double, hour int, minute int, "
+                                           "day_of_week int, month int, is_holiday int")
+    common = datetime(2024, 2, 15, tzinfo=timezone.utc)
+    contenders = spark.createDataFrame(
+        [(1, "Baseline", "1", "baseline", datetime(2024, 2, 10), 9.0),
+         (1, "Challenger", "2", "gbt", datetime(2024, 2, 20), 1.0),
+         (1, "Champion", "3", "seasonal", None, 2.0)],
+        "station_id bigint, alias string, version string, kind string, cutoff timestamp, stored_test_mae double")
+    out = {r["alias"]: r for r in forecast.rescore(featured, contenders, common).collect()}
+    assert {r["n_test"] for r in out.values()} == {sum(d > datetime(2024, 2, 15) for d in ts)}
+    assert out["Baseline"]["train_end"] == datetime(2024, 2, 10)
+    assert out["Challenger"]["train_end"] == datetime(2024, 2, 15)
+    assert out["Champion"]["train_end"] == datetime(2024, 2, 15)
+    assert out["Challenger"]["test_mae"] < out["Baseline"]["test_mae"]
+    assert out["Champion"]["test_mae"] < out["Baseline"]["test_mae"]
