@@ -67,3 +67,22 @@ def test_calendar_features_in_a_local_zone(spark):
     local = with_calendar_features(gold, cal, zone="Europe/Budapest").first()
     assert (utc["hour"], utc["day_of_week"], utc["is_holiday"]) == (23, 3, 0)
     assert (local["hour"], local["day_of_week"], local["is_holiday"]) == (0, 4, 1)
+
+
+def test_refresh_rewrites_only_touched_days_and_is_idempotent(spark, scratch):
+    import os
+
+    from dockcast.plans.series_reports import refresh_gold_dates, write_gold
+
+    day1, day2 = datetime(2024, 3, 1, 8, 1), datetime(2024, 3, 2, 8, 1)
+    old = spark.createDataFrame([(1, day1, 5, True), (1, day2, 6, True)], SCHEMA)
+    new = spark.createDataFrame([(1, datetime(2024, 3, 2, 8, 0, 30), 9, True)], SCHEMA)
+    path = os.path.join(scratch, "gold")
+    write_gold(series.gold_from_readings(old), path)
+    untouched = sorted(os.listdir(os.path.join(path, "day=2024-03-01")))
+    both = old.unionByName(new)
+    first = sorted(tuple(r) for r in refresh_gold_dates(spark, both, new, path).collect())
+    again = sorted(tuple(r) for r in refresh_gold_dates(spark, both, new, path).collect())
+    assert first == again == sorted(tuple(r) for r in series.gold_from_readings(both).collect())
+    assert (1, datetime(2024, 3, 2, 8, 0), 9) in first
+    assert sorted(os.listdir(os.path.join(path, "day=2024-03-01"))) == untouched
