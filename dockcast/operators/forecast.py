@@ -178,3 +178,14 @@ def rescore(featured: DataFrame, contenders: DataFrame, common_cutoff: datetime,
                           (F.unix_micros("cutoff") / F.lit(1e6)).alias("cutoff_t"), "stored_test_mae")
     return (by_station(r).groupBy("station_id").cogroup(by_station(c).groupBy("station_id"))
             .applyInPandas(per_station, RESCORED_SCHEMA))
+
+
+def stamp_predictions(scored: DataFrame, holders: DataFrame, scored_at: datetime) -> DataFrame:
+    """Predictions with the serving version of each station and the scoring time.
+
+    ``holders`` (station_id, version) is one row per station, the alias
+    holders; values stay as predicted, neither rounded nor clipped.
+    """
+    return scored.join(holders.select("station_id", "version"), "station_id").select(
+        "station_id", "ts", "bikes", F.col("version").alias("model_version"),
+        F.lit(scored_at).cast("timestamp").alias("prediction_date"))

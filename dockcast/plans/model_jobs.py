@@ -210,10 +210,7 @@ def score_champions(spark: SparkSession, data_dir: str, now: datetime = settings
     grid = grid_for(holders.select("station_id"), now)
     cal = checked_calendar(read_table(spark, data_dir, "holiday_calendar"))
     scored = forecast.score_boosted(with_calendar_features(grid, cal), models)
-    written = (scored.join(holders, "station_id")
-               .select("station_id", "ts", "bikes", F.col("version").alias("model_version"),
-                       F.lit(now).cast("timestamp").alias("prediction_date"))
-               .checkpoint(eager=True))
+    written = forecast.stamp_predictions(scored, holders, now).checkpoint(eager=True)
     empty = written.limit(0).withColumn("slot_date", F.to_date("ts"))
     create_if_absent(spark, empty, path, ["slot_date"])
     n = written.count()
