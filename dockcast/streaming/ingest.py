@@ -68,8 +68,9 @@ def refine_readings(readings_stream: DataFrame, lateness: str = settings.LATENES
 
 def _run(query: StreamingQuery, observed: str | None = None) -> RunReport:
     query.awaitTermination()
-    if query.exception():
-        raise RuntimeError(f"stream {query.name} failed") from None
+    err = query.exception()
+    if err is not None:
+        raise RuntimeError(f"stream {query.name} failed: {err}")
     report = RunReport()
     for p in query.recentProgress:
         report.batches += 1
