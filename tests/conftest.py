@@ -20,9 +20,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="dockcast-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dockcast-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
