@@ -14,8 +14,9 @@ bytes and all others lose them.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,16 @@ SUFFIX_BYTES = 200_000
 TEXT = ["_doc", "_body"]
 
 
+def anchor_size(length: int) -> int:
+    """Bytes of an anchor for windows of ``length`` bytes."""
+    return max(1, length // 4)
+
+
 def windows_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: text number, first byte in the text, windows, hash of the anchor."""
-    inner = max(1, length // 4)
+    """Runs of windows with one anchor: text number, first byte in the text, windows, anchor's place from there, its hash."""
+    inner = anchor_size(length)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
     hashes = byte_hashes(data, inner)
     least = (hashes & ~np.uint64((1 << POSITION_BITS) - 1)) | np.arange(len(hashes), dtype=np.uint64)
     span, reach = length - inner + 1, 1
@@ -53,11 +59,12 @@ def windows_of(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     at = np.arange(len(owner)) - np.repeat(np.cumsum(room) - room, room)
     anchor = anchor[offsets[owner] + at]
     first = np.flatnonzero(np.diff(anchor, prepend=-1) | np.diff(owner, prepend=-1))
-    return owner[first], at[first], np.diff(first, append=len(owner)), hashes[anchor[first]]
+    begin = offsets[owner[first]] + at[first]
+    return owner[first], at[first], np.diff(first, append=len(owner)), anchor[first] - begin, hashes[anchor[first]]
 
 
 def anchors(docs: DataFrame, length: int) -> DataFrame:
-    """All runs of windows: hash, _body, span (first byte times 2**32 plus number of windows)."""
+    """All runs of windows: hash, _body, span (first byte, the anchor's place from there and the number of windows)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -67,16 +74,16 @@ def anchors(docs: DataFrame, length: int) -> DataFrame:
                 if batch.num_rows == 1:
                     part = data[base:base + SECTION + length - 1]
                     bounds = np.array([0, len(part)])
-                owner, start, count, hashes = windows_of(part, bounds, length)
+                owner, start, count, inside, hashes = windows_of(part, bounds, length)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(hashes.view(np.int64)), batch["_body"].take(pa.array(owner)),
-                    pa.array((start + base << 32) + count)], ["hash", "_body", "span"])
+                    pa.array((start + base << 32) + (inside << 16) + count)], ["hash", "_body", "span"])
 
     return docs.select("_body", "text").mapInArrow(find, "hash long, _body long, span long")
 
 
 def segments(docs: DataFrame, length: int) -> DataFrame:
-    """The bytes under each run listed in ``runs``: hash, _doc, _body, start, end, content."""
+    """The bytes under each run listed in ``runs``: hash, _doc, _body, start, end, anchor, content."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -85,47 +92,83 @@ def segments(docs: DataFrame, length: int) -> DataFrame:
             owner = np.repeat(np.arange(batch.num_rows), pc.list_value_length(runs).to_numpy(zero_copy_only=False))
             hashes, spans = runs.flatten().flatten()
             start = spans.to_numpy() >> 32
-            end = start + (spans.to_numpy() & 0xFFFFFFFF) + length - 1
+            end = start + (spans.to_numpy() & 0xFFFF) + length - 1
+            anchor = pa.array(spans.to_numpy() >> 16 & 0xFFFF)
             base = offsets[owner]
             content = [raw[a:b] for a, b in zip((base + start).tolist(), (base + end).tolist())]
             owner = pa.array(owner)
             yield pa.RecordBatch.from_arrays([hashes, batch["_doc"].take(owner), batch["_body"].take(owner),
-                                              pa.array(start), pa.array(end), pa.array(content, pa.binary())],
-                                             ["hash", *TEXT, "start", "end", "content"])
+                                              pa.array(start), pa.array(end), anchor, pa.array(content, pa.binary())],
+                                             ["hash", *TEXT, "start", "end", "anchor", "content"])
 
     return docs.select(*TEXT, "text", "runs").mapInArrow(
-        cut, "hash long, _doc long, _body long, start long, end long, content binary")
+        cut, "hash long, _doc long, _body long, start long, end long, anchor long, content binary")
 
 
-def common_windows(parts: list[tuple[bytes, tuple[int, int, int]]], length: int) -> list[tuple[int, int, int, int]]:
+def alike(parts: list[tuple], length: int) -> list[tuple]:
+    """Parts (content, anchor, place) of one anchor that can have a window in common with another one.
+
+    A common window reaches at least half of its bytes beyond the anchor to the
+    left or to the right, so one of these sides must be equal too.
+    """
+    inner = anchor_size(length)
+    half = -(-(length - inner) // 2)
+    sides = [(content[anchor - half:anchor] if anchor >= half else None,
+              content[anchor + inner:anchor + inner + half] if anchor + inner + half <= len(content) else None)
+             for content, anchor, _ in parts]
+    left, right = (Counter(side) for side in zip(*sides))
+    left[None] = right[None] = 0
+    return [part for part, (a, b) in zip(parts, sides) if left[a] > 1 or right[b] > 1]
+
+
+def common_windows(parts: list[tuple], length: int) -> list[tuple[int, int, int, int]]:
     """Spans (_doc, _body, start, end) of windows in ``parts`` that also stand at an earlier place.
 
-    Each part is a stretch of bytes and the place (_doc, start, _body) it was taken from.
+    Each part is a stretch of bytes, the place of its anchor and the place
+    (_doc, start, _body) it was taken from.
     """
-    text: list[int] = []
-    begins = []
-    for content, _ in parts:
-        begins.append(len(text))
-        text.extend(b + 1 for b in content)
+    text, begins, whole = [], [], bytearray()
+    for content, _, _ in parts:
+        begins.append(len(whole))
+        whole += content + b"\0"
+        text += [b + 1 for b in content]
         text.append(0)
-    whole = b"\0".join(content for content, _ in parts) + b"\0"
-    found, same, last = [], [], None
-    for suffix in [*suffix_array(text), -1]:
-        window = None
-        if suffix >= 0:
-            part = bisect_right(begins, suffix) - 1
-            content, (doc, start, body) = parts[part]
-            along = suffix - begins[part]
-            if along + length > len(content):
-                continue
-            window = whole[suffix:suffix + length]
+    owner = [-1] * len(text)
+    for number, (content, _, _) in enumerate(parts):
+        windows = len(content) - length + 1
+        owner[begins[number]:begins[number] + windows] = [number] * windows
+    whole = bytes(whole)
+    later: dict[int, list[int]] = {}
+
+    def settle(same: list[int]) -> None:
+        places = [(parts[owner[s]][2][0], parts[owner[s]][2][1] + s - begins[owner[s]]) for s in same]
+        first = min(places)
+        for suffix, place in zip(same, places):
+            if place > first:
+                later.setdefault(owner[suffix], []).append(place[1])
+
+    same, last = [], None
+    for suffix in suffix_array(text):
+        if owner[suffix] < 0:
+            continue
+        window = whole[suffix:suffix + length]
         if window != last:
             if len(same) > 1:
-                first = min(same)[:2]
-                found += [(d, b, s, s + length) for d, s, b in same if (d, s) > first]
+                settle(same)
             same, last = [], window
-        if window is not None:
-            same.append((doc, start + along, body))
+        same.append(suffix)
+    if len(same) > 1:
+        settle(same)
+    found = []
+    for number, starts in later.items():
+        doc, _, body = parts[number][2]
+        starts.sort()
+        begin = end = starts[0]
+        for start in [*starts[1:], None]:
+            if start is None or start > end + 1:
+                found.append((doc, body, begin, end + length))
+                begin = start
+            end = start
     return found
 
 
@@ -142,27 +185,32 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     cut = stored(segments(texts, length).withColumn("same", F.xxhash64("content")), "segments")
 
     place = F.struct("_doc", "start", "_body")
-    merged = stored(cut.groupBy("hash", "same").agg(F.min(place).alias("first"), F.first("content").alias("content")), "merged")
-    copies = cut.join(merged.drop("content"), ["hash", "same"]).filter(
+    merged = stored(cut.groupBy("hash", "same").agg(F.min(place).alias("first"), F.first(F.struct("anchor", "content")).alias("part")), "merged")
+    copies = cut.join(merged.drop("part"), ["hash", "same"]).filter(
         F.struct("_doc", "start") > F.struct("first._doc", "first.start")).select(*TEXT, "start", "end")
     several = merged.groupBy("hash").count().filter("count > 1").select("hash")
-    different = merged.join(several, "hash").select("hash", "content", "first._doc", "first.start", "first._body")
+    different = merged.join(several, "hash").select(
+        "hash", "part.content", "part.anchor", "first._doc", "first.start", "first._body")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(parts: list) -> pa.RecordBatch:
             columns = list(zip(*common_windows(parts, length))) or [[]] * 4
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], [*TEXT, "start", "end"])
 
-        parts, size, last = [], 0, None
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if row[0] != last and size > SUFFIX_BYTES:
-                    yield result(parts)
-                    parts, size = [], 0
-                parts.append((row[1], row[2:]))
-                size += len(row[1])
-                last = row[0]
-        yield result(parts)
+        ready, size = [], 0
+        group, last = [], None
+        for batch in chain(batches, [None]):
+            rows = zip(*(c.to_pylist() for c in batch.columns)) if batch else [(None,) * 6]
+            for name, content, anchor, *place in rows:
+                if name != last:
+                    kept = alike(group, length) if group else []
+                    ready += kept
+                    size += sum(len(part[0]) for part in kept)
+                    group, last = [], name
+                    if size > SUFFIX_BYTES or name is None:
+                        yield result(ready)
+                        ready, size = [], 0
+                group.append((content, anchor, place))
 
     common = (different.repartition("hash").sortWithinPartitions("hash")
               .mapInArrow(compare, "_doc long, _body long, start long, end long"))
