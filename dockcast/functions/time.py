@@ -14,8 +14,8 @@ log = logging.getLogger(__name__)
 
 # Landing file names carry the event time in one of two forms, the dash form
 # 2024-03-13T02-50-00Z.json and the colon form 2024-03-13T02:50:00Z.json.
-DASH_NAME = r"^\d{4}-\d{2}-\d{2}T\d{2}-\d{2}-\d{2}Z\.json$"
-COLON_NAME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\.json$"
+DASH_NAME = r"^\d{4}-\d{2}-\d{2}T\d{2}-\d{2}-\d{2}Z\.json\z"
+COLON_NAME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\.json\z"
 DASH_FORMAT = "yyyy-MM-dd'T'HH-mm-ss"
 COLON_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 

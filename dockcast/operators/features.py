@@ -10,10 +10,6 @@ from dockcast.functions.time import calendar_columns
 
 FEATURES = ["hour", "minute", "day_of_week", "month", "is_holiday"]
 
-# A holiday calendar covers a few countries and years; it is broadcast only
-# below this many dates.
-MAX_CALENDAR_DATES = 1_000_000
-
 
 def holiday_dates(calendar: DataFrame, country: str = settings.HOLIDAY_COUNTRY) -> DataFrame:
     """Distinct holiday dates of one country; codes are trimmed and compared case-insensitively."""
@@ -28,19 +24,10 @@ def with_calendar_features(df: DataFrame, calendar: DataFrame,
 
     Features are read in UTC, or in the IANA ``zone`` when given (daily
     patterns follow local time). The holiday dates are distinct, so the left
-    join never duplicates a row, and small (checked by ``checked_calendar``),
-    so they are broadcast.
+    join never duplicates a row.
     """
-    hol = F.broadcast(holiday_dates(calendar, country).withColumn("_hol", F.lit(1)))
+    hol = holiday_dates(calendar, country).withColumn("_hol", F.lit(1))
     local = F.from_utc_timestamp(F.col(ts_col), zone) if zone else F.col(ts_col)
     out = df.withColumns(calendar_columns(local))
     out = out.join(hol, F.to_date(local) == F.col("_hdate"), "left")
     return out.withColumn("is_holiday", F.coalesce(F.col("_hol"), F.lit(0))).drop("_hdate", "_hol")
-
-
-def checked_calendar(calendar: DataFrame) -> DataFrame:
-    """Fails early when a calendar is too large to broadcast."""
-    n = calendar.count()
-    if n > MAX_CALENDAR_DATES:
-        raise ValueError(f"holiday calendar has {n} rows; at most {MAX_CALENDAR_DATES} are broadcast")
-    return calendar

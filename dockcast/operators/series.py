@@ -10,6 +10,8 @@ station over many keys.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -40,21 +42,10 @@ def earliest_per_slot(df: DataFrame, order: list[str], keep: list[str],
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in keep])
 
 
-# Packing (time within the slot, bikes) into one long keeps gold's aggregate a hash
-# aggregate: 30 bits of microseconds within a slot above 33 bits of offset bikes.
-PACK_SHIFT = 2 ** 33
-VALUE_OFFSET = 2 ** 32
-MAX_SLOT_MICROS = 2 ** 30
-
-
-def _fits_packing(rows: DataFrame, value_col: str) -> bool:
-    """True when no value falls outside the packable range.
-
-    The filter reaches Parquet scans, whose row-group statistics skip every
-    group inside the range, so the check reads next to nothing.
-    """
-    outside = (F.col(value_col) < -VALUE_OFFSET) | (F.col(value_col) >= VALUE_OFFSET)
-    return rows.where(outside).limit(1).count() == 0
+# Gold orders observations by one decimal: microseconds within the slot above 64 bits of
+# bikes, shifted to be positive. It holds any bigint and keeps the aggregate a hash aggregate.
+PACK_FACTOR = Decimal(2 ** 64)
+VALUE_OFFSET = Decimal(2 ** 63)
 
 
 def gold_series(observations: DataFrame, time_col: str = "observed_at",
@@ -63,19 +54,16 @@ def gold_series(observations: DataFrame, time_col: str = "observed_at",
 
     ``observations`` are station rows; rows without bikes are left out. Slots
     without observations stay absent: gaps are not filled. The choice is
-    made by the minimum of one long per row, (microseconds into the slot,
+    made by the minimum of one decimal per row, (microseconds into the slot,
     bikes) packed in order, which Spark aggregates by hashing with a
-    map-side partial step; values too large to pack take the equivalent
-    struct minimum instead.
+    map-side partial step.
     """
     rows = with_slot(observations.where(F.col("bikes").isNotNull()), time_col, seconds)
-    if seconds * 1_000_000 > MAX_SLOT_MICROS or not _fits_packing(rows, "bikes"):
-        return earliest_per_slot(rows, [time_col, "bikes"], ["bikes"])
-    offset = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("ts"))
-    key = offset * F.lit(PACK_SHIFT) + (F.col("bikes") + F.lit(VALUE_OFFSET))
+    offset = (F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("ts"))).cast("decimal(16,0)")
+    key = offset * F.lit(PACK_FACTOR) + (F.col("bikes").cast("decimal(19,0)") + F.lit(VALUE_OFFSET))
     return (rows.groupBy("station_id", "ts").agg(F.min(key).alias("_k"))
             .select("station_id", "ts",
-                    (F.pmod(F.col("_k"), F.lit(PACK_SHIFT)) - F.lit(VALUE_OFFSET)).alias("bikes")))
+                    (F.col("_k") % F.lit(PACK_FACTOR) - F.lit(VALUE_OFFSET)).cast("bigint").alias("bikes")))
 
 
 def gold_from_readings(readings: DataFrame) -> DataFrame:

@@ -20,9 +20,6 @@ from dockcast import settings
 from dockcast.functions.geo import great_circle_metres
 from dockcast.session import ensure_checkpoint_dir
 
-# All-pairs output grows with the square of the station count; the station
-# table is broadcast for it only up to this size.
-MAX_BROADCAST_STATIONS = 200_000
 # Slack for rounding in the truncated law-of-cosines distance, in metres.
 DISTANCE_SLACK_M = 2
 
@@ -30,16 +27,13 @@ DISTANCE_SLACK_M = 2
 def pair_distances(positions: DataFrame) -> DataFrame:
     """Every ordered pair of different stations with its distance in whole metres.
 
-    The output is all pairs by definition, so the station table (size
-    checked) is broadcast to every task of the other side.
+    The output is all pairs by definition; Spark picks the join from the size
+    of the station table.
     """
-    n = positions.count()
-    if n > MAX_BROADCAST_STATIONS:
-        raise ValueError(f"{n} stations: the all-pairs table would have {n * (n - 1)} rows")
     a = positions.select("station_id", F.col("lat").alias("lat1"), F.col("lng").alias("lng1"))
     b = positions.select(F.col("station_id").alias("other_station_id"), F.col("lat").alias("lat2"),
                          F.col("lng").alias("lng2"))
-    pairs = a.join(F.broadcast(b), F.col("station_id") != F.col("other_station_id"))
+    pairs = a.join(b, F.col("station_id") != F.col("other_station_id"))
     return pairs.select("station_id", "other_station_id",
                         great_circle_metres(F.col("lat1"), F.col("lng1"), F.col("lat2"), F.col("lng2"))
                         .alias("distance_meters"))
@@ -150,15 +144,13 @@ def neighbour_edges(lists: DataFrame) -> DataFrame:
         "station_id", (F.col("pos") + 1).cast("int").alias("rank"), "close_station")
 
 
-def neighbour_readings(gold: DataFrame, lists: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def neighbour_readings(gold: DataFrame, lists: DataFrame) -> DataFrame:
     """Each gold row with each neighbour's same-slot bikes (0 when the neighbour has no row then).
 
-    The edge table has at most k rows per station and is broadcast when its
-    size allows; the neighbour lookup is an equi-join on (station, slot).
+    The edge table has at most k rows per station; the neighbour lookup is an
+    equi-join on (station, slot).
     """
     edges = neighbour_edges(lists)
-    if edges.count() <= max_broadcast_rows:
-        edges = F.broadcast(edges)
     looked = gold.join(edges, "station_id")
     other = gold.select(F.col("station_id").alias("close_station"), "ts", F.col("bikes").alias("_nb"))
     return (looked.join(other, ["close_station", "ts"], "left")

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from dockcast.session import ensure_checkpoint_dir
 
-# Upper bound on the number of partitions one upsert may touch; the list of
-# touched partitions goes through the driver to prune the target scan.
-MAX_TOUCHED_PARTITIONS = 100_000
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists, on whatever file system the path names."""
@@ -31,11 +27,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the table as read back.
 
-    A partitioned table is first clustered by its partition columns, so each
-    partition is written as one file rather than one per task.
+    A partitioned table is first clustered by its partition columns, so a small
+    partition is one file, while a large one is still split between tasks.
     """
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -55,11 +51,6 @@ def create_if_absent(spark: SparkSession, df: DataFrame, path: str,
     return True
 
 
-def duplicate_keys(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys that carry two or more different rows in one update batch."""
-    return (updates.distinct().groupBy(*keys).count().where(F.col("count") > 1).drop("count"))
-
-
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
            partition_col: str, partition_expr: Column) -> DataFrame:
     """Update every column of rows whose key matches, insert the rest, keep all other rows.
@@ -68,22 +59,18 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
     lives in one partition. Exact repeated update rows count once; two
     different rows for one key reject the batch. Returns the table.
     """
-    if duplicate_keys(updates, keys).limit(1).count() > 0:
+    ensure_checkpoint_dir(spark)
+    staged = updates.distinct().withColumn(partition_col, partition_expr).checkpoint(eager=True)
+    if not staged.groupBy(*keys).count().where(F.col("count") > 1).isEmpty():
         raise ValueError(f"update batch has two different rows for one key of {keys}")
-    staged = updates.distinct().withColumn(partition_col, partition_expr)
     columns = staged.columns
     if not table_exists(spark, path):
-        staged.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return spark.read.parquet(path)
-    touched = [r[0] for r in staged.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    if not touched:
+        staged.hint("rebalance", F.col(partition_col)).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return spark.read.parquet(path)
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("update batch touches too many partitions; split it by date")
-    target = spark.read.schema(staged.schema).parquet(path).where(F.col(partition_col).isin(touched))
+    touched = staged.select(partition_col).distinct()
+    target = spark.read.schema(staged.schema).parquet(path).join(touched, partition_col, "left_semi").select(*columns)
     kept = target.join(staged.select(*keys), keys, "left_anti")
-    ensure_checkpoint_dir(spark)
-    merged = kept.unionByName(staged.select(*columns)).repartition(partition_col).checkpoint(eager=True)
+    merged = kept.unionByName(staged).hint("rebalance", F.col(partition_col)).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return spark.read.schema(staged.schema).parquet(path)
@@ -92,7 +79,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> DataFrame:
     """Overwrite only the partitions present in ``df``; others stay as stored."""
     ensure_checkpoint_dir(spark)
-    staged = df.repartition(partition_col).checkpoint(eager=True)
+    staged = df.hint("rebalance", F.col(partition_col)).checkpoint(eager=True)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return spark.read.parquet(path)

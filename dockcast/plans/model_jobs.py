@@ -20,7 +20,7 @@ from dockcast import settings
 from dockcast.functions.time import parse_train_cutoff
 from dockcast.operators import forecast, registry, series
 from dockcast.operators.boosting import BoostParams
-from dockcast.operators.features import FEATURES, checked_calendar, with_calendar_features
+from dockcast.operators.features import FEATURES, with_calendar_features
 from dockcast.operators.tables import create_if_absent
 from dockcast.plans.monitoring_reports import PREDICTION_COLUMNS, upsert_predictions
 from dockcast.plans.registry_jobs import Registry, grid_for, promote, train_baselines
@@ -43,7 +43,7 @@ def featured_gold(spark: SparkSession, data_dir: str, cutoff: datetime, gold_df:
     Rows after ``test_end``, when given, are left out of the held-out period.
     """
     g = series.held_out_until(gold_df if gold_df is not None else gold(spark, data_dir), test_end)
-    cal = checked_calendar(read_table(spark, data_dir, "holiday_calendar"))
+    cal = read_table(spark, data_dir, "holiday_calendar")
     return with_calendar_features(g, cal).withColumn("is_train", F.col("ts") <= F.lit(cutoff))
 
 
@@ -52,8 +52,8 @@ def _runs_rows(trained: DataFrame, kind: str, started: datetime, cutoff: datetim
     run_id = registry.run_id_for(F.col("station_id"), kind, stamp)
     return trained.select(
         run_id.alias("run_id"), "station_id", F.lit(kind).alias("kind"), stamp.alias("started_at"),
-        F.lit(cutoff).cast("timestamp").alias("cutoff"), F.round("train_mae", 2).alias("train_mae"),
-        F.round("test_mae", 2).alias("test_mae"), "n_train", "n_test",
+        F.lit(cutoff).cast("timestamp").alias("cutoff"), "train_mae",
+        "test_mae", "n_train", "n_test",
         F.when(F.col("test_mae").isNull(), F.lit("FAILED")).otherwise(F.lit("FINISHED")).alias("status"),
         F.concat(F.lit("runs:/"), run_id, F.lit("/model")).alias("artifact"))
 
@@ -191,24 +191,30 @@ def stored_alias_models(spark: SparkSession, data_dir: str, models_path: str, al
 
 def score_champions(spark: SparkSession, data_dir: str, now: datetime = settings.GRID_NOW,
                     table_dir: str | None = None, models_path: str | None = None,
-                    registry_dir: str | None = None) -> DataFrame:
+                    registry_dir: str | None = None, trained_at: datetime = settings.REPORT_NOW) -> DataFrame:
     """Score the next 24 hours for every Champion and upsert them into the predictions table.
 
     With ``models_path`` (the models table a training run wrote) each
-    Champion's stored model scores its grid; without it, each Champion is
-    stood in for by the station's boosted model trained up to the default
-    cutoff.
+    Champion's stored model scores its grid. Champions without a stored model
+    are stood in for by the station's boosted model, trained up to the default
+    cutoff of a training run at ``trained_at``.
     """
     use_utc(spark)
     ensure_checkpoint_dir(spark)
     path = table_dir or new_work_dir(spark, "predictions")
     if models_path:
         holders, models = stored_alias_models(spark, data_dir, models_path, settings.CHAMPION, registry_dir)
+        models = models.checkpoint(eager=True)
+        missing = holders.select("station_id").join(models, "station_id", "left_anti")
+        series_left = gold(spark, data_dir).join(missing, "station_id", "left_semi")
+        cutoff = parse_train_cutoff("", now=trained_at)
+        stand_ins = forecast.train_boosted(featured_gold(spark, data_dir, cutoff, series_left))
+        models = models.unionByName(stand_ins.select("station_id", "model"))
     else:
-        holders, models = _alias_models(spark, data_dir, settings.CHAMPION, now, gold(spark, data_dir))
+        holders, models = _alias_models(spark, data_dir, settings.CHAMPION, trained_at, gold(spark, data_dir))
     models = models.checkpoint(eager=True)
     grid = grid_for(holders.select("station_id"), now)
-    cal = checked_calendar(read_table(spark, data_dir, "holiday_calendar"))
+    cal = read_table(spark, data_dir, "holiday_calendar")
     scored = forecast.score_boosted(with_calendar_features(grid, cal), models)
     written = forecast.stamp_predictions(scored, holders, now).checkpoint(eager=True)
     empty = written.limit(0).withColumn("slot_date", F.to_date("ts"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.operators import monitor
-from dockcast.operators.tables import overwrite_table, snapshot_changes, upsert
+from dockcast.operators.tables import overwrite_table, snapshot_changes, table_exists, upsert
 from dockcast.plans.series_reports import gold
 from dockcast.session import new_work_dir, use_utc
 from dockcast.sources.tables import read_table
@@ -73,16 +73,20 @@ def monitoring_table(spark: SparkSession, data_dir: str, scored_before: datetime
 
 
 def monitoring_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Overwrite the monitoring table, keep each version, and compute its quality metrics.
+    """Write the next version of the monitoring table and compute its quality metrics.
 
-    Every run writes a new version folder and keeps the previous one, so the
-    changes between successive runs can be listed; the daily and weekly
-    quality of the new version is computed from the written table.
+    Versions are kept in folders v1, v2, ...; from the second run on, the
+    changes against the version before are written too. Daily and weekly
+    quality is computed from the written table.
     """
     base = table_dir or new_work_dir(spark, "monitoring")
-    previous = overwrite_table(monitoring_table(spark, data_dir, PREVIOUS_RUN_BEFORE), f"{base}/v1")
-    current = overwrite_table(monitoring_table(spark, data_dir), f"{base}/v2")
-    overwrite_table(snapshot_changes(previous, current, ["station_id", "ts"]), f"{base}/changes_v1_v2")
+    last = 0
+    while table_exists(spark, f"{base}/v{last + 1}/_SUCCESS"):
+        last += 1
+    current = overwrite_table(monitoring_table(spark, data_dir), f"{base}/v{last + 1}")
+    if last:
+        previous = spark.read.parquet(f"{base}/v{last}")
+        overwrite_table(snapshot_changes(previous, current, ["station_id", "ts"]), f"{base}/changes_v{last}_v{last + 1}")
     overwrite_table(monitor.quality_by_window(current.where(F.col("prediction").isNotNull())), f"{base}/quality")
     return current
 

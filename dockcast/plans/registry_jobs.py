@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dockcast import settings
 from dockcast.functions.time import grid_start, parse_train_cutoff
 from dockcast.operators import registry, series
-from dockcast.operators.tables import overwrite_table
+from dockcast.operators.tables import overwrite_table, table_exists
 from dockcast.plans.series_reports import READING_COLUMNS, gold
 from dockcast.session import ensure_checkpoint_dir, new_work_dir, use_utc
 from dockcast.sources.tables import read_table
@@ -32,12 +32,17 @@ class Registry:
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, work_dir: str | None = None) -> "Registry":
-        """A writable copy of the registry tables of ``data_dir``."""
+        """A writable registry that starts as a copy of the tables of ``data_dir``.
+
+        A registry that ``work_dir`` already holds from an earlier run is
+        continued, not replaced.
+        """
         work = work_dir or new_work_dir(spark, "registry")
         reg = cls(f"{work}/model_runs", f"{work}/model_versions", f"{work}/model_aliases")
         for name, path in (("model_runs", reg.runs), ("model_versions", reg.versions),
                            ("model_aliases", reg.aliases)):
-            read_table(spark, data_dir, name).write.mode("overwrite").parquet(path)
+            if not table_exists(spark, f"{path}/_SUCCESS"):
+                read_table(spark, data_dir, name).write.mode("overwrite").parquet(path)
         return reg
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -156,8 +161,8 @@ def train_baselines(spark: SparkSession, gold_df: DataFrame, reg: Registry, cuto
     run_id = registry.run_id_for(F.col("station_id"), "baseline", stamp)
     reg.append_runs(out.select(
         run_id.alias("run_id"), "station_id", F.lit("baseline").alias("kind"), stamp.alias("started_at"),
-        F.lit(cutoff).cast("timestamp").alias("cutoff"), F.round("train_mae", 2).alias("train_mae"),
-        F.round("test_mae", 2).alias("test_mae"), "n_train", "n_test", F.lit("FINISHED").alias("status"),
+        F.lit(cutoff).cast("timestamp").alias("cutoff"), "train_mae",
+        "test_mae", "n_train", "n_test", F.lit("FINISHED").alias("status"),
         F.concat(F.lit("runs:/"), run_id, F.lit("/model")).alias("artifact")))
     reg.append_versions(out.select("station_id", "version", run_id.alias("run_id"), stamp.alias("created_at"),
                                    F.lit(None).cast("boolean").alias("metric_mae_passed"),

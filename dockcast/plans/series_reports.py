@@ -16,7 +16,7 @@ from dockcast import settings
 from dockcast.functions.time import parse_train_cutoff
 from dockcast.operators import series
 from dockcast.operators.monitor import daily_drift
-from dockcast.operators.features import checked_calendar, with_calendar_features
+from dockcast.operators.features import with_calendar_features
 from dockcast.operators.tables import overwrite_table, replace_partitions
 from dockcast.session import new_work_dir, use_utc
 from dockcast.sources.tables import read_table
@@ -95,7 +95,7 @@ def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rows with the forecasters' calendar features and the holiday flag."""
-    cal = checked_calendar(read_table(spark, data_dir, "holiday_calendar"))
+    cal = read_table(spark, data_dir, "holiday_calendar")
     return with_calendar_features(gold(spark, data_dir), cal).select(
         "station_id", "ts", "bikes", "hour", "minute", "day_of_week", "month", "is_holiday")
 

@@ -18,10 +18,6 @@ from pyspark.sql.window import Window
 
 from dockcast import settings
 
-# Runs are the units of ingestion (hours or loads), so their table is small;
-# it is broadcast only below this many runs.
-MAX_BROADCAST_RUNS = 1_000_000
-
 
 def run_watermarks(kept: DataFrame, run_col: str = "run", ts_col: str = "ts",
                    lateness_seconds: int = settings.LATENESS_SECONDS) -> DataFrame:
@@ -36,9 +32,6 @@ def label_late(kept: DataFrame, run_col: str = "run", ts_col: str = "ts",
                lateness_seconds: int = settings.LATENESS_SECONDS) -> DataFrame:
     """Adds the run's watermark and a ``late`` flag (slot at or below the watermark)."""
     marks = run_watermarks(kept, run_col, ts_col, lateness_seconds)
-    n_runs = marks.count()
-    if n_runs <= MAX_BROADCAST_RUNS:
-        marks = F.broadcast(marks)
     out = kept.join(marks, run_col)
     return out.withColumn("late", F.coalesce(F.col(ts_col) <= F.col("watermark"), F.lit(False)))
 

@@ -7,12 +7,12 @@ from dockcast.operators import series
 SCHEMA = "station_id bigint, observed_at timestamp, bikes bigint, spot boolean"
 
 
-def test_three_readings_in_two_slots(spark):
-    rows = [(1, datetime(2024, 3, 13, 2, 40), 1, True), (1, datetime(2024, 3, 13, 2, 50), 2, True),
-            (1, datetime(2024, 3, 13, 2, 55), 2, True)]
+def test_one_value_per_slot_for_any_bigint(spark):
+    rows = [(8, datetime(2024, 4, 9, 11, 0, 5), 2**63 - 1, True), (8, datetime(2024, 4, 9, 11, 9, 59), 3, True),
+            (8, datetime(2024, 4, 9, 11, 10), -2**63, True), (8, datetime(2024, 4, 9, 11, 10), 0, True)]
     gold = series.gold_from_readings(spark.createDataFrame(rows, SCHEMA))
     assert sorted(tuple(r) for r in gold.collect()) == [
-        (1, datetime(2024, 3, 13, 2, 40), 1), (1, datetime(2024, 3, 13, 2, 50), 2)]
+        (8, datetime(2024, 4, 9, 11, 0), 2**63 - 1), (8, datetime(2024, 4, 9, 11, 10), -2**63)]
 
 
 def test_earliest_reading_wins_and_ties_go_to_smallest_bikes(spark):

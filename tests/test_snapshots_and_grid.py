@@ -5,9 +5,9 @@ import os
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from dockcast.operators import snapshots
+from dockcast.operators.forecast import stamp_predictions
 from dockcast.plans.registry_jobs import grid_for
 from dockcast.sources.snapshots import read_json_documents
 
@@ -18,18 +18,18 @@ def test_flatten_a_landed_document(spark, scratch):
     # A made-up document: the first city holds two docked stations, a loose bike and a place with null spot;
     # a second city and a second country must be ignored.
     places = [
-        {"number": 2297, "bikes": 12, "spot": True, "bike": False, "maintenance": False,
-         "name": "0213-Millenáris", "lat": 47.51032, "lng": 19.028615},
-        {"number": 2298, "bikes": 20, "spot": True, "bike": False, "maintenance": False,
-         "name": "1120-Budapart Gate", "lat": 47.468217, "lng": 19.058447},
+        {"number": 4101, "bikes": 7, "spot": True, "bike": False, "maintenance": False,
+         "name": "0507-Lindenhof Süd", "lat": 51.2044, "lng": 3.7718},
+        {"number": 4102, "bikes": 15, "spot": True, "bike": False, "maintenance": False,
+         "name": "0911-Quay North", "lat": 51.1893, "lng": 3.8025},
         {"number": 900001, "bikes": 1, "spot": False, "bike": True, "name": "BIKE 900001"},
-        {"number": 2299, "bikes": 3, "spot": None},
+        {"number": 4103, "bikes": 3, "spot": None},
     ]
     doc = {"countries": [{"cities": [{"places": places}, {"places": [{"number": 1, "spot": True}]}]},
                          {"cities": [{"places": [{"number": 2, "spot": True}]}]}]}
     folder = f"{scratch}/landing"
     os.makedirs(folder)
-    with open(f"{folder}/2024-03-13T02:50:00Z.json", "w", encoding="utf-8") as fh:
+    with open(f"{folder}/2024-02-19T17:30:00Z.json", "w", encoding="utf-8") as fh:
         json.dump(doc, fh, ensure_ascii=False)
     bronze = read_json_documents(spark, folder, datetime(2024, 3, 14, tzinfo=UTC))
     flat = snapshots.flatten_snapshots(bronze)
@@ -38,16 +38,15 @@ def test_flatten_a_landed_document(spark, scratch):
     assert [f.dataType.simpleString() for f in flat.schema.fields] == [
         "timestamp", "bigint", "bigint", "boolean", "string", "double", "double"]
     assert sorted(tuple(r) for r in flat.collect()) == [
-        (datetime(2024, 3, 13, 2, 50), 2297, 12, False, "0213-Millenáris", 47.51032, 19.028615),
-        (datetime(2024, 3, 13, 2, 50), 2298, 20, False, "1120-Budapart Gate", 47.468217, 19.058447)]
+        (datetime(2024, 2, 19, 17, 30), 4101, 7, False, "0507-Lindenhof Süd", 51.2044, 3.7718),
+        (datetime(2024, 2, 19, 17, 30), 4102, 15, False, "0911-Quay North", 51.1893, 3.8025)]
 
 
 def test_grid_has_144_ten_minute_slots_from_the_floored_time(spark):
     stations = spark.createDataFrame([(1,), (2,)], "station_id bigint")
     for now, first, last in [
-        (datetime(2024, 3, 13, 14, 23, 45, tzinfo=UTC), datetime(2024, 3, 13, 14, 20), datetime(2024, 3, 14, 14, 10)),
-        (datetime(2024, 3, 13, 14, 27, 30, tzinfo=UTC), datetime(2024, 3, 13, 14, 20), datetime(2024, 3, 14, 14, 10)),
-        (datetime(2024, 3, 13, 14, 0, tzinfo=UTC), datetime(2024, 3, 13, 14, 0), datetime(2024, 3, 14, 13, 50)),
+        (datetime(2024, 2, 28, 23, 59, 59, tzinfo=UTC), datetime(2024, 2, 28, 23, 50), datetime(2024, 2, 29, 23, 40)),
+        (datetime(2024, 6, 1, 6, 10, tzinfo=UTC), datetime(2024, 6, 1, 6, 10), datetime(2024, 6, 2, 6, 0)),
     ]:
         ts = sorted(r["ts"] for r in grid_for(stations, now).where(F.col("station_id") == 1).collect())
         assert len(ts) == 144 and ts[0] == first and ts[-1] == last
@@ -55,20 +54,16 @@ def test_grid_has_144_ten_minute_slots_from_the_floored_time(spark):
         assert grid_for(stations, now).count() == 288
 
 
-def test_stamped_predictions(spark):
-    now = datetime(2024, 3, 13, 14, 0, tzinfo=UTC)
-    grid = grid_for(spark.createDataFrame([(1,)], "station_id bigint"), now)
-    values = spark.createDataFrame([(i, float(v)) for i, v in enumerate([10, 20, 30] + [0] * 141)],
-                                   "pos int, bikes double")
-    ordered = grid.withColumn("pos", F.row_number().over(Window.orderBy("ts")) - 1)
-    stamped = (ordered.join(values, "pos")
-               .select("station_id", "ts", "bikes", F.lit("1").alias("model_version"),
-                       F.lit(now).cast("timestamp").alias("prediction_date")))
-    rows = sorted(stamped.collect(), key=lambda r: r["ts"])
-    assert len(rows) == 144
-    assert [r["bikes"] for r in rows[:4]] == [10.0, 20.0, 30.0, 0.0]
-    assert {r["model_version"] for r in rows} == {"1"}
-    assert {r["prediction_date"] for r in rows} == {datetime(2024, 3, 13, 14, 0)}
+def test_predictions_are_stamped_with_their_champion_and_scoring_time(spark):
+    scored = spark.createDataFrame([(5, datetime(2024, 5, 2, 8, 0), 3.25), (5, datetime(2024, 5, 2, 8, 10), -0.5),
+                                    (6, datetime(2024, 5, 2, 8, 0), 11.0)], "station_id bigint, ts timestamp, bikes double")
+    holders = spark.createDataFrame([(5, "12"), (6, "3")], "station_id bigint, version string")
+    stamped = stamp_predictions(scored, holders, datetime(2024, 5, 2, 8, 4, 30, tzinfo=UTC))
+    rows = {(r["station_id"], r["ts"].minute): r for r in stamped.collect()}
+    assert len(rows) == 3
+    assert {k: (r["bikes"], r["model_version"]) for k, r in rows.items()} == {
+        (5, 0): (3.25, "12"), (5, 10): (-0.5, "12"), (6, 0): (11.0, "3")}
+    assert {r["prediction_date"] for r in rows.values()} == {datetime(2024, 5, 2, 8, 4, 30)}
 
 
 def test_quarantine_reasons_in_order(spark):

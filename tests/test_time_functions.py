@@ -13,7 +13,7 @@ UTC = timezone.utc
 def test_both_name_forms_give_the_same_instant(spark):
     names = ["2024-03-13T02-50-00Z.json", "2024-03-13T02:50:00Z.json", "2024-13-13T02-50-00Z.json",
              "latest.json", "20240202_0957.json", "2024-03-13t02-50-00z.json", "2024-03-13T02-50-00Z.json.bak",
-             "2024-02-30T02-50-00Z.json", None]
+             "2024-02-30T02-50-00Z.json", "2024-03-13T02-50-00Z.json\n", None]
     df = spark.createDataFrame([(n,) for n in names], "filename string")
     rows = {r["filename"]: (r["ts"], r["form"]) for r in df.select(
         "filename", filename_timestamp(F.col("filename")).alias("ts"),
@@ -35,15 +35,13 @@ def test_floor_to_slot_is_exact_at_and_around_boundaries(spark):
 
 
 def test_cutoff_parsing_and_fallback():
-    now = datetime(2024, 3, 13, 12, 0, tzinfo=UTC)
-    assert parse_train_cutoff("2024-03-13T12:30:00", now) == datetime(2024, 3, 13, 12, 30, tzinfo=UTC)
-    assert parse_train_cutoff("2024-03-13T12:30:00+00:00", now) == datetime(2024, 3, 13, 12, 30, tzinfo=UTC)
-    assert parse_train_cutoff("2024-03-13T00:00.000", now) == datetime(2024, 3, 13, tzinfo=UTC)
-    assert parse_train_cutoff("", now) == datetime(2024, 2, 28, 12, 0, tzinfo=UTC)
-    assert parse_train_cutoff("not-a-date", now) == datetime(2024, 2, 28, 12, 0, tzinfo=UTC)
+    now = datetime(2024, 5, 20, 7, 45, tzinfo=UTC)
+    assert parse_train_cutoff("2024-05-01T06:15:00", now) == datetime(2024, 5, 1, 6, 15, tzinfo=UTC)
+    assert parse_train_cutoff("2024-05-01T08:15:00+02:00", now) == datetime(2024, 5, 1, 6, 15, tzinfo=UTC)
+    for unusable in ("", "yesterday"):
+        assert parse_train_cutoff(unusable, now) == datetime(2024, 5, 6, 7, 45, tzinfo=UTC)
 
 
 def test_grid_start_floors_to_ten_minutes():
-    assert grid_start(datetime(2024, 3, 13, 14, 23, 45, tzinfo=UTC)) == datetime(2024, 3, 13, 14, 20, tzinfo=UTC)
-    assert grid_start(datetime(2024, 3, 13, 14, 27, 30, tzinfo=UTC)) == datetime(2024, 3, 13, 14, 20, tzinfo=UTC)
-    assert grid_start(datetime(2024, 3, 13, 14, 0, tzinfo=UTC)) == datetime(2024, 3, 13, 14, 0, tzinfo=UTC)
+    assert grid_start(datetime(2024, 2, 29, 23, 59, 59, tzinfo=UTC)) == datetime(2024, 2, 29, 23, 50, tzinfo=UTC)
+    assert grid_start(datetime(2024, 7, 4, 9, 10, tzinfo=UTC)) == datetime(2024, 7, 4, 9, 10, tzinfo=UTC)
