@@ -29,3 +29,19 @@ def components(edges: DataFrame) -> DataFrame:
         labels = labels.drop("moved")
         if done:
             return labels
+
+
+def joined(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """What :func:`components` returns after more ``edges`` were found, from the ``labels`` before.
+
+    Known components count as single nodes, so only what the new edges connect
+    is worked on.
+    """
+    ends = edges.select("a", "b")
+    for side in ("a", "b"):
+        known = labels.withColumnRenamed("id", side)
+        ends = ends.join(known, side, "left").withColumn(side, F.coalesce("component", side)).drop("component")
+    between = components(ends.filter("a <> b"))
+    moved = labels.join(between.select(F.col("id").alias("component"), F.col("component").alias("root")), "component", "left")
+    new = between.join(labels.select("id"), "id", "left_anti")
+    return stored(moved.select("id", F.coalesce("root", "component").alias("component")).unionByName(new), "labels")

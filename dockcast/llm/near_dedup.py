@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import components
+from .components import components, joined
 from .tables import read_table, stored, with_workers
 from .words import Words, mix, shingles, slices, word_hashes
 
@@ -141,8 +141,7 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY, shingle: int =
     texts = stored(docs.join(wanted, same).select("id", "text").dropDuplicates(["id"]), "candidates")
 
     pairs = members.filter("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = compared(pairs, texts, similarity, shingle)
-    labels = components(links)
+    labels = components(compared(pairs, texts, similarity, shingle))
     tested = pairs
     while True:
         known = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -158,8 +157,7 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY, shingle: int =
         if found.isEmpty():
             break
         tested = tested.unionByName(further)
-        links = links.unionByName(found)
-        labels = components(links)
+        labels = joined(labels, found)
 
     owned = nodes.select("id", "digest", "doc_id").join(labels, "id", "left")
     owned = owned.select("digest", F.coalesce("component", "id").alias("component"))

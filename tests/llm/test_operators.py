@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from dockcast.llm import decontaminate, exact, language, licenses, line_dedup, near_dedup, packing, quality, repeats, sharding
+from dockcast.llm.components import components, joined
 from dockcast.llm.suffixes import suffix_array
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
@@ -94,6 +95,16 @@ def test_near_classes_equal_connected_pairs(documents, nothing):
     assert near_dedup.near_classes(nothing).count() == 0
 
 
+def test_components_found_in_two_steps_equal_those_of_all_edges(spark):
+    chance = random.Random(4)
+    edges = [(chance.randrange(60), chance.randrange(60)) for _ in range(45)]
+    edges = [(a, b) for a, b in edges if a != b]
+    first, more, every = (spark.createDataFrame(rows, "a long, b long") for rows in (edges[:25], edges[25:], edges))
+    expected = {tuple(r) for r in components(every).collect()}
+    assert {tuple(r) for r in joined(components(first), more).collect()} == expected
+    assert all(component <= node for node, component in expected)
+
+
 def test_signatures_estimate_weighted_similarity():
     left, right = np.array([9, 1, 4, 30, 2]), np.array([3, 1, 8, 20, 5])
     hashes = np.tile(np.arange(11, 16, dtype=np.uint64), 2)
