@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEYS = ["station_id", "ts"]
@@ -128,3 +128,46 @@ def horizon_error(log: DataFrame, gold: DataFrame, slot_seconds: int = 600) -> D
     return joined.groupBy("model_version", "horizon_hour").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(scored).alias("scored"),
         F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("mean_error"))
+
+
+def station_horizon_error(log: DataFrame, gold: DataFrame) -> DataFrame:
+    """Error of every logged scoring run by station and hours after the run's first slot.
+
+    ``decay`` is the slope of a station's mean absolute error over the hours
+    ahead: how much worse its forecasts get with every hour.
+    """
+    runs = log.dropDuplicates(["station_id", "ts", "prediction_date"])
+    first = F.min("ts").over(Window.partitionBy("station_id", "prediction_date"))
+    ahead = F.floor((F.unix_micros("ts") - F.unix_micros(first)) / F.lit(3600 * 10**6)).cast("int")
+    joined = runs.select("station_id", "ts", F.col("bikes").alias("prediction"), ahead.alias("hours_ahead")).join(gold, KEYS)
+    err = F.col("prediction") - F.col("bikes")
+    by_hour = joined.where(_is_scored()).groupBy("station_id", "hours_ahead").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("mean_error"))
+    return by_hour.withColumn("decay", F.regr_slope("mae", "hours_ahead").over(Window.partitionBy("station_id")))
+
+
+def _window_start(time: F.Column, granularity: str) -> F.Column:
+    """Start of the window of ``time``, such as '1 day', '6 hours' or '1 week'; weeks begin on Monday."""
+    number, unit = granularity.split()
+    size = int(number) * {"hour": 3600, "day": 86400, "week": 604800}[unit.rstrip("s")]
+    monday = 4 * 86400
+    return F.timestamp_seconds(F.floor((F.unix_seconds(time) - monday) / size) * size + monday)
+
+
+def quality_by_slice(rows: DataFrame, granularities: list[str], slices: dict[str, F.Column]) -> DataFrame:
+    """Quality per window of scoring time and model version within each value of each slice.
+
+    ``slices`` names expressions over ``rows``. Windows and slices are
+    combined row by row, so one aggregate with a map-side step gives them all.
+    """
+    windows = F.array(*[F.struct(F.lit(g).alias("granularity"), _window_start(F.col("prediction_date"), g).alias("window_start"))
+                        for g in granularities])
+    parts = F.array(*[F.struct(F.lit(name).alias("slice_key"), value.cast("string").alias("slice_value"))
+                      for name, value in slices.items()])
+    scored = _is_scored()
+    err = F.when(scored, F.col("prediction") - F.col("bikes"))
+    return (rows.select("model_version", "prediction", "bikes", F.explode(windows).alias("_w"), parts.alias("_parts"))
+            .select("model_version", "prediction", "bikes", "_w.*", F.inline("_parts"))
+            .groupBy("granularity", "window_start", "model_version", "slice_key", "slice_value")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(scored).alias("scored"), F.avg(F.abs(err)).alias("mae"),
+                 F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(err).alias("mean_error")))

@@ -158,6 +158,12 @@ def registrations(gate: DataFrame, versions: DataFrame) -> DataFrame:
     return fresh.join(next_versions(versions, fresh), "station_id").select("station_id", "run_id", "version")
 
 
+def registered(gate: DataFrame, versions: DataFrame) -> DataFrame:
+    """The highest version of each run that the Challenger gate promotes and that has one: station_id, version."""
+    return (gate.where(F.col("promoted")).select("station_id", "run_id").join(versions, ["station_id", "run_id"])
+            .groupBy("station_id").agg(F.max_by("version", F.col("version").cast("bigint")).alias("version")))
+
+
 def run_id_for(station_id: Column, kind: str, started_at: Column) -> Column:
     """A deterministic 16-hex-digit run id from station, kind and start time."""
     h = F.xxhash64(station_id, F.lit(kind), started_at)

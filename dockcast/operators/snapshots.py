@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.time import dash_prefix_timestamp, filename_timestamp, floor_to_slot
@@ -65,6 +65,27 @@ def flatten_docked_only(bronze: DataFrame, warmup_end: datetime) -> DataFrame:
             .select("ts", "station_id", "bikes", "maintenance", "station_name", "lat", "lng"))
 
 
+def bike_sightings(bronze: DataFrame) -> DataFrame:
+    """Which bike stood at which station at each file time: bike, ts, station_id.
+
+    A bike listed at several stations at one time counts at the smallest id.
+    """
+    places = first_city_places(F.col("countries"))
+    docked = F.arrays_zip(*[places.getField(c).alias(c) for c in ("number", "spot", "bike_numbers")])
+    rows = bronze.select(filename_timestamp(F.col("filename")).alias("ts"), F.inline(docked))
+    return (rows.where(F.col("spot") & F.col("number").isNotNull() & F.col("ts").isNotNull())
+            .select("ts", "number", F.explode("bike_numbers").alias("bike")).where(F.col("bike").isNotNull())
+            .groupBy("bike", "ts").agg(F.min("number").alias("station_id")))
+
+
+def bike_movements(sightings: DataFrame) -> DataFrame:
+    """Moves between stations: bikes seen at one station and next at another one."""
+    before = F.lag("station_id").over(Window.partitionBy("bike").orderBy("ts"))
+    moves = sightings.withColumn("from_station_id", before).where(F.col("from_station_id") != F.col("station_id"))
+    by_bike = moves.groupBy("from_station_id", F.col("station_id").alias("to_station_id"), "bike").agg(F.count("*").alias("moves"))
+    return by_bike.groupBy("from_station_id", "to_station_id").agg(F.sum("moves").alias("moves"), F.count("*").alias("bikes"))
+
+
 def snapshot_observations(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Station rows with a known station id, observed_at = file time and ts = its slot."""
     rows = flatten_snapshots(bronze, keep).where(F.col("station_id").isNotNull())

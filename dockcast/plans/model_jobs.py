@@ -137,17 +137,19 @@ def grouped_station_forecast(spark: SparkSession, data_dir: str, targets: list[d
 
     Each station's fit is recorded as a run of kind 'seasonal'.
     """
-    out = forecast.seasonal_forecast(gold(spark, data_dir), targets or [FORECAST_TARGET])
+    g = gold(spark, data_dir)
+    out = forecast.seasonal_forecast(g, targets or [FORECAST_TARGET])
     ensure_checkpoint_dir(spark)
     out = out.checkpoint(eager=True)
     work = work_dir or new_work_dir(spark, "forecast")
     reg = Registry.copy_of(spark, data_dir, f"{work}/registry")
     stamp = F.lit(now).cast("timestamp")
     run_id = registry.run_id_for(F.col("station_id"), "seasonal", stamp)
-    reg.append_runs(out.select("station_id").distinct().select(
+    fitted = g.groupBy("station_id").agg(F.count("*").alias("n_train"))
+    reg.append_runs(fitted.join(out, "station_id", "left_semi").select(
         run_id.alias("run_id"), "station_id", F.lit("seasonal").alias("kind"), stamp.alias("started_at"),
         F.lit(None).cast("timestamp").alias("cutoff"), F.lit(None).cast("double").alias("train_mae"),
-        F.lit(None).cast("double").alias("test_mae"), F.lit(0).cast("bigint").alias("n_train"),
+        F.lit(None).cast("double").alias("test_mae"), "n_train",
         F.lit(0).cast("bigint").alias("n_test"), F.lit("FINISHED").alias("status"),
         F.concat(F.lit("runs:/"), run_id, F.lit("/model")).alias("artifact")))
     return out.orderBy("station_id", "ds")

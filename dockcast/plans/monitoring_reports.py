@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.operators import monitor
@@ -115,3 +115,16 @@ def monitoring_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_horizon_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How forecast error grows with the hours ahead, per model version, over every logged run."""
     return monitor.horizon_error(forecast_log(spark, data_dir), gold(spark, data_dir))
+
+
+def station_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error per station and hours ahead, with how fast each station's forecasts decay."""
+    return monitor.station_horizon_error(forecast_log(spark, data_dir), gold(spark, data_dir))
+
+
+def monitor_quality_slices(spark: SparkSession, data_dir: str, granularities: tuple[str, ...] = ("1 day", "1 week"),
+                           slices: dict[str, Column] | None = None) -> DataFrame:
+    """Quality within slices of the scored series, by default each station and each hour of the day."""
+    slices = slices or {"station_id": F.col("station_id"), "hour": F.hour("ts")}
+    rows = monitor.monitoring_rows(gold(spark, data_dir), predictions(spark, data_dir))
+    return monitor.quality_by_slice(rows.where(F.col("model_version").isNotNull()), list(granularities), slices)

@@ -124,18 +124,25 @@ def alias_state_after_gates(spark: SparkSession, data_dir: str, now: datetime =
 
 def promote(spark: SparkSession, reg: Registry, target: str = "prod",
             now: datetime | None = None) -> DataFrame:
-    """The promotion job: register passing latest runs as versions and move the Challenger alias."""
+    """The promotion job: register passing latest runs as versions and move the Challenger alias.
+
+    A passing run that is registered already gets the alias at its version;
+    only the new versions are returned.
+    """
     now = now or datetime.now(tz=settings.REPORT_NOW.tzinfo)
     runs, versions, aliases = reg.read(spark)
     ensure_checkpoint_dir(spark)
-    gate = registry.challenger_gate(runs, versions, aliases, target=target)
+    gate = registry.challenger_gate(runs, versions, aliases, target=target).checkpoint(eager=True)
+    known = registry.registered(gate, versions).join(aliases.where(F.col("alias") == settings.CHALLENGER),
+                                                     ["station_id", "version"], "left_anti").checkpoint(eager=True)
     new = registry.registrations(gate, versions).checkpoint(eager=True)
     stamp = F.lit(now).cast("timestamp")
     reg.append_versions(new.select("station_id", "version", "run_id", stamp.alias("created_at"),
                                    F.lit(None).cast("boolean").alias("metric_mae_passed"),
                                    F.lit(None).cast("boolean").alias("can_predict")))
-    reg.upsert_aliases(spark, new.select("station_id", F.lit(settings.CHALLENGER).alias("alias"), "version",
-                                         stamp.alias("set_at")))
+    moved = new.select("station_id", "version").unionByName(known)
+    reg.upsert_aliases(spark, moved.select("station_id", F.lit(settings.CHALLENGER).alias("alias"), "version",
+                                           stamp.alias("set_at")))
     return new
 
 

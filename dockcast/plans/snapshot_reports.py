@@ -63,3 +63,8 @@ def backfill_gold_from_snapshots(spark: SparkSession, data_dir: str, table_dir:
     """Gold rebuilt from every document: each slot's bikes from the earliest document."""
     obs = snapshots.snapshot_observations(bronze(spark, data_dir)).drop("ts")
     return overwrite_table(series.gold_series(obs), table_dir or new_work_dir(spark, "gold"))
+
+
+def bike_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes moved between each pair of stations, from the bike numbers in the documents."""
+    return snapshots.bike_movements(snapshots.bike_sightings(bronze(spark, data_dir)))

@@ -66,13 +66,28 @@ def refine_readings(readings_stream: DataFrame, lateness: str = settings.LATENES
     return slot_dedup(rows, lateness).select(*SILVER_COLUMNS, "observed_at")
 
 
-def _run(query: StreamingQuery, observed: str | None = None) -> RunReport:
-    query.awaitTermination()
+def _progress(query: StreamingQuery) -> list:
+    """Wait for the run to end and return the progress of all its micro-batches.
+
+    A query remembers only its newest updates, so they are gathered while it
+    runs; a gap in the batch numbers is an error, not a lower count.
+    """
+    found, ended = {}, False
+    while not ended:
+        ended = query.awaitTermination(0.2)
+        found |= {(p.batchId, p.timestamp): p for p in query.recentProgress}
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"stream {query.name} failed: {err}")
+    batches = {batch for batch, _ in found}
+    if batches and max(batches) - min(batches) + 1 != len(batches):
+        raise RuntimeError(f"stream {query.name}: progress of some micro-batches is missing")
+    return [found[key] for key in sorted(found)]
+
+
+def _report(progress: list, observed: str | None = None) -> RunReport:
     report = RunReport()
-    for p in query.recentProgress:
+    for p in progress:
         report.batches += 1
         report.input_rows += int(p.numInputRows or 0)
         for op in p.stateOperators or []:
@@ -90,7 +105,7 @@ def append_available(df: DataFrame, path: str, checkpoint: str, name: str,
     """Append everything available to the Parquet table at ``path`` and stop."""
     query = (df.writeStream.format("parquet").outputMode("append").queryName(name)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(path))
-    return _run(query, observed)
+    return _report(_progress(query), observed)
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -149,9 +164,10 @@ def refine_bronze(spark: SparkSession, bronze_path: str, silver_path: str, check
     query = _start_stateful(spark, silver.writeStream.format("parquet").outputMode("append").queryName("silver")
                             .option("checkpointLocation", checkpoint).trigger(availableNow=True),
                             silver_path, state_partitions)
-    report = _run(query, "silver")
+    progress = _progress(query)
+    report = _report(progress, "silver")
     report.extra["station_rows"] = 0
-    for p in query.recentProgress:
+    for p in progress:
         if p.observedMetrics and "documents" in p.observedMetrics:
             report.set_aside += int(p.observedMetrics["documents"]["set_aside"] or 0)
         if p.observedMetrics and "station_rows" in p.observedMetrics:
@@ -181,7 +197,7 @@ def stream_readings_silver(spark: SparkSession, source_path: str, schema: Struct
     query = _start_stateful(spark, silver.writeStream.format("parquet").outputMode("append")
                             .queryName("readings_silver").option("checkpointLocation", checkpoint)
                             .trigger(availableNow=True), silver_path)
-    return _run(query, "silver")
+    return _report(_progress(query), "silver")
 
 
 @dataclass

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from dockcast.operators import registry
+from dockcast.plans import registry_jobs
 
 RUNS = "run_id string, station_id bigint, kind string, started_at timestamp, test_mae double, status string"
 VERSIONS = "station_id bigint, version string, run_id string, can_predict boolean"
@@ -61,3 +62,13 @@ def test_fresh_checks_take_precedence_over_recorded_flags(spark):
     got = {r["station_id"]: r["can_predict"] for r in
            registry.champion_gate(*_tables(spark, runs, versions, aliases), can_predict=fresh).collect()}
     assert got == {1: False, 2: True, 3: False}
+
+
+def test_promotion_points_the_alias_at_a_run_registered_before(spark, data_root, scratch):
+    data_dir, folder = f"{data_root}/sf0.01", f"{scratch}/registry"
+    new = registry_jobs.promote_challengers(spark, data_dir, registry_dir=folder)
+    runs, versions, aliases = (spark.read.parquet(f"{folder}/{name}") for name in ("model_runs", "model_versions", "model_aliases"))
+    passing = registry.challenger_gate(runs, versions, aliases).where("promoted").select("station_id", "run_id")
+    assert passing.count() > new.count()
+    pointed = aliases.where("alias = 'Challenger'").join(versions, ["station_id", "version"]).select("station_id", "run_id")
+    assert passing.exceptAll(pointed).isEmpty()

@@ -38,6 +38,9 @@ CASES = [
     (monitoring_reports.monitor_quality_by_station, "quality_by_station_day"),
     (monitoring_reports.monitoring_changes, "monitoring_changes"),
     (monitoring_reports.forecast_horizon_error, "horizon_error"),
+    (monitoring_reports.station_forecast_accuracy, "station_horizon_error"),
+    (monitoring_reports.monitor_quality_slices, "quality_by_slice"),
+    (snapshot_reports.bike_movements, "bike_moves"),
     (station_reports.station_dimension, "station_attributes"),
     (station_reports.station_attribute_changes, "station_attribute_versions"),
     (station_reports.station_pair_distances, "station_pairs"),

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from dockcast.streaming.ingest import IngestionPaths, ingestion_run, stream_readings_silver
+from dockcast.streaming.ingest import IngestionPaths, append_available, ingestion_run, stream_readings_silver
 from dockcast.streaming import replay
 
 UTC = timezone.utc
@@ -101,3 +101,17 @@ def test_readings_stream_matches_replay(spark, scratch):
     assert streamed == replayed
     assert (3, datetime(2024, 3, 13, 11, 20)) not in streamed
     assert (3, datetime(2024, 3, 14, 0, 0)) in streamed
+
+
+def test_counts_cover_more_micro_batches_than_a_query_remembers(spark, scratch):
+    spark.range(24).repartition(24).write.parquet(f"{scratch}/many")
+    files = sum(name.endswith(".parquet") for name in os.listdir(f"{scratch}/many"))
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "8")
+    try:
+        stream = (spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/many")
+                  .observe("written", F.count(F.lit(1)).alias("rows")))
+        report = append_available(stream, f"{scratch}/copy", f"{scratch}/copy-checkpoint", "copy", "written")
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert files > 8
+    assert report.input_rows == report.written_rows == 24
