@@ -25,6 +25,7 @@ CONTAINMENT = 0.8
 HASHES = 32
 SMALLEST = 8
 FILTER_BITS = 1 << 22
+SLICE_BYTES = 500_000
 
 
 def size_class(shingle_count: np.ndarray) -> np.ndarray:
@@ -123,15 +124,15 @@ def contained(docs: DataFrame, items: DataFrame, containment: float = CONTAINMEN
     passes = docs.sparkSession.sparkContext.broadcast(key_filter(keys))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             texts, found = window_keys(shingles(word_hashes(batch["text"]), shingle), sizes, hashes, passes.value)
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(texts)), pa.array(found)], ["doc_id", "key"])
 
-    windows = docs.mapInArrow(search, "doc_id long, key long").distinct()
+    windows = docs.mapInArrow(search, "doc_id long, key long")
     pairs = stored(windows.join(keys, "key").select("doc_id", "item_id").distinct(), "proposed")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             inside = shingles(word_hashes(batch["text"]), shingle)
             wanted = shingles(word_hashes(batch["item"]), shingle)
             share = [float(np.isin(w := np.unique(wanted.hashes[a:b]), inside.hashes[c:d]).sum() / max(len(w), 1))
