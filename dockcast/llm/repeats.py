@@ -32,7 +32,8 @@ from .words import byte_hashes, slices, text_bytes
 LENGTH = 100
 POSITION_BITS = 24
 SECTION = 1 << 22
-SUFFIX_BYTES = 200_000
+SUFFIX_BYTES = 4_000
+STRETCHES = 5
 TEXT = ["_doc", "_body"]
 
 
@@ -106,19 +107,31 @@ def segments(docs: DataFrame, length: int) -> DataFrame:
 
 
 def alike(parts: list[tuple], length: int) -> list[tuple]:
-    """Parts (content, anchor, place) of one anchor that can have a window in common with another one.
+    """What is left of the parts (content, anchor, place) of one anchor where they can have a window in common.
 
-    A common window reaches at least half of its bytes beyond the anchor to the
-    left or to the right, so one of these sides must be equal too.
+    Windows are sorted by their bytes before the anchor into ``STRETCHES``
+    ranges. All windows of a range have a stretch around the anchor in common,
+    almost as long as themselves. Only ranges whose stretch stands in another
+    part too are kept, with all bytes of their windows.
     """
     inner = anchor_size(length)
-    half = -(-(length - inner) // 2)
-    sides = [(content[anchor - half:anchor] if anchor >= half else None,
-              content[anchor + inner:anchor + inner + half] if anchor + inner + half <= len(content) else None)
-             for content, anchor, _ in parts]
-    left, right = (Counter(side) for side in zip(*sides))
-    left[None] = right[None] = 0
-    return [part for part, (a, b) in zip(parts, sides) if left[a] > 1 or right[b] > 1]
+    step = -(-(length - inner + 1) // STRETCHES)
+    ranges = [(most - step + 1, max(inner, length - most)) for most in range(step - 1, length - inner + step, step)]
+    stretches = [[content[anchor - before:anchor + after] if before <= anchor <= len(content) - after else None
+                  for content, anchor, _ in parts] for before, after in ranges]
+    kept = {}
+    for (before, _), found in zip(ranges, stretches):
+        times = Counter(found)
+        times[None] = 0
+        for number, stretch in enumerate(found):
+            if times[stretch] > 1:
+                kept[number] = (kept.get(number, (before,))[0], before + step - 1)
+    trimmed = []
+    for number, (least, most) in kept.items():
+        content, anchor, (doc, start, body) = parts[number]
+        cut = max(0, anchor - most)
+        trimmed.append((content[cut:anchor - least + length], anchor - cut, (doc, start + cut, body)))
+    return trimmed
 
 
 def common_windows(parts: list[tuple], length: int) -> list[tuple[int, int, int, int]]:
