@@ -39,14 +39,18 @@ def pair_distances(positions: DataFrame) -> DataFrame:
                         .alias("distance_meters"))
 
 
-def _cell_size(positions: DataFrame, per_cell: float = 4.0) -> float:
-    """A cell edge in degrees that puts about ``per_cell`` stations in a cell."""
-    s = positions.agg(F.count(F.lit(1)).alias("n"), (F.max("lat") - F.min("lat")).alias("dlat"),
-                      (F.max("lng") - F.min("lng")).alias("dlng")).first()
-    if not s or not s["n"]:
+def cell_size(positions: DataFrame, per_cell: float = 4.0) -> float:
+    """A cell edge in degrees that puts about ``per_cell`` stations in a cell where stations are dense.
+
+    Measured between the quartiles of both coordinates, so a few stations far
+    away or with a wrong position do not widen the cells of all others.
+    """
+    s = positions.agg(F.count(F.lit(1)).alias("n"),
+                      *[F.percentile_approx(c, [0.25, 0.75]).alias(c) for c in ("lat", "lng")]).first()
+    if not s["n"] or s["lat"] is None or s["lng"] is None:
         return 1.0
-    area = max(s["dlat"] or 0.0, 1e-4) * max(s["dlng"] or 0.0, 1e-4)
-    return max(1e-4, math.sqrt(area * per_cell / s["n"]))
+    area = math.prod(max(high - low, 1e-4) for low, high in (s["lat"], s["lng"]))
+    return max(1e-4, math.sqrt(area * per_cell / max(s["n"] / 4, 1)))
 
 
 def _covered_metres(lat: Column, lng: Column, cy: Column, cx: Column, ring: int, cell: float) -> Column:
@@ -79,7 +83,7 @@ def nearest_ranked(positions: DataFrame, k: int = settings.NEIGHBOURS, cell: flo
     """
     spark = positions.sparkSession
     ensure_checkpoint_dir(spark)
-    cell = cell or _cell_size(positions)
+    cell = cell or cell_size(positions)
     base = positions.select("station_id", "lat", "lng").checkpoint(eager=True)
     total = base.count()
     extent = base.agg((F.max("lat") - F.min("lat")).alias("dlat"), (F.max("lng") - F.min("lng")).alias("dlng")).first()
@@ -101,11 +105,12 @@ def nearest_ranked(positions: DataFrame, k: int = settings.NEIGHBOURS, cell: flo
                         great_circle_metres(F.col("lat"), F.col("lng"), F.col("lat2"), F.col("lng2"))
                         .alias("distance_meters")))
         by_station = Window.partitionBy("station_id").orderBy("distance_meters")
-        ranked = cand.withColumn("rank", F.dense_rank().over(by_station)).checkpoint(eager=True)
+        ranked = (cand.withColumn("rank", F.dense_rank().over(by_station))
+                  .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("station_id")))
+                  .where(F.col("rank") <= k).checkpoint(eager=True))
         covered = _covered_metres(F.col("lat"), F.col("lng"), F.col("cy0"), F.col("cx0"), 1, cell)
         stats = ranked.groupBy("station_id").agg(
-            F.count(F.lit(1)).alias("n"), F.max("rank").alias("ranks"),
-            F.max(F.when(F.col("rank") <= k, F.col("distance_meters"))).alias("dk"),
+            F.max("n").alias("n"), F.max("rank").alias("ranks"), F.max("distance_meters").alias("dk"),
             F.min(covered).alias("covered"))
         ok = stats.where(F.lit(whole) | (F.col("n") == total - 1)
                          | ((F.col("ranks") >= k) & (F.col("dk") + DISTANCE_SLACK_M < F.col("covered"))))
@@ -113,7 +118,7 @@ def nearest_ranked(positions: DataFrame, k: int = settings.NEIGHBOURS, cell: flo
         if whole:
             solved = pending.select("station_id")
         solved = solved.checkpoint(eager=True)
-        done.append(ranked.where(F.col("rank") <= k).join(solved, "station_id", "left_semi")
+        done.append(ranked.join(solved, "station_id", "left_semi")
                     .select("station_id", "other_station_id", "distance_meters", "rank"))
         pending = pending.join(solved, "station_id", "left_anti").checkpoint(eager=True)
         cell *= 3

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 from dockcast.operators import spatial
 
@@ -54,3 +55,13 @@ def test_lists_cut_to_five_by_distance_then_id(spark):
              spatial.closest_lists(spatial.nearest_ranked(positions)).collect()}
     assert lists[0] == [1, 2, 3, 4, 5]
     assert lists[1] == [2, 3, 4, 5, 6]
+
+
+def test_station_far_away_keeps_cells_small(spark):
+    stations = {**_layout(), 900: (0.0, 0.0)}
+    positions = spark.createDataFrame([(s, lat, lng) for s, (lat, lng) in stations.items()],
+                                      "station_id bigint, lat double, lng double")
+    cell = spatial.cell_size(positions)
+    cells = Counter((math.floor(lat / cell), math.floor(lng / cell)) for lat, lng in stations.values())
+    assert max(cells.values()) <= 15
+    assert {tuple(r) for r in spatial.nearest_ranked(positions).collect()} == _brute(stations)
