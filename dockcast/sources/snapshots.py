@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 RAW_LOCAL = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -19,39 +19,32 @@ RAW_LOCAL = {
 }
 
 
-def _place_schema() -> StructType:
-    return StructType([
-        StructField("uid", LongType()), StructField("number", LongType()), StructField("name", StringType()),
-        StructField("address", StringType()), StructField("lat", DoubleType()), StructField("lng", DoubleType()),
-        StructField("bikes", LongType()), StructField("bike_racks", LongType()),
-        StructField("free_racks", LongType()), StructField("bikes_available_to_rent", LongType()),
-        StructField("booked_bikes", LongType()), StructField("spot", BooleanType()),
-        StructField("bike", BooleanType()), StructField("maintenance", BooleanType()),
-        StructField("place_type", StringType()), StructField("terminal_type", StringType()),
-        StructField("bike_numbers", ArrayType(StringType())),
-    ])
-
-
-def _point() -> StructType:
-    return StructType([StructField("lat", DoubleType()), StructField("lng", DoubleType())])
+# Fields of the feed's documents. Counts by bike type are maps, since operators add types.
+BIKE = """struct<number: string, bike_type: bigint, state: string, active: boolean, electric_lock: boolean,
+    lock_types: array<string>, boardcomputer: bigint, battery_pack: string, pedelec_battery: string>"""
+PLACE = f"""struct<uid: bigint, number: bigint, name: string, address: string, lat: double, lng: double,
+    spot: boolean, bike: boolean, maintenance: boolean, place_type: string, terminal_type: string,
+    bikes: bigint, bikes_available_to_rent: bigint, booked_bikes: bigint,
+    bike_racks: bigint, free_racks: bigint, special_racks: bigint, free_special_racks: bigint, rack_locks: boolean,
+    bike_numbers: array<string>, bike_types: map<string, bigint>, bike_list: array<{BIKE}>>"""
+POINT = "struct<lat: double, lng: double>"
+CITY = f"""struct<uid: bigint, name: string, alias: string, lat: double, lng: double, zoom: bigint,
+    bounds: struct<north_east: {POINT}, south_west: {POINT}>, maps_icon: string, website: string,
+    num_places: bigint, available_bikes: bigint, booked_bikes: bigint, set_point_bikes: bigint,
+    bike_types: map<string, bigint>, refresh_rate: string, return_to_official_only: boolean, `break`: boolean,
+    places: array<{PLACE}>>"""
+COUNTRY = f"""struct<country: string, country_name: string, name: string, timezone: string, language: string,
+    currency: string, vat: string, lat: double, lng: double, zoom: bigint,
+    available_bikes: bigint, booked_bikes: bigint, set_point_bikes: bigint, capped_available_bikes: boolean,
+    show_bike_types: boolean, show_bike_type_groups: boolean, show_free_racks: boolean, no_registration: boolean,
+    domain: string, website: string, email: string, hotline: string, country_calling_code: string,
+    system_operator_address: string, terms: string, policy: string, pricing: string, faq_url: string,
+    store_uri_android: string, store_uri_ios: string, cities: array<{CITY}>>"""
 
 
 def snapshot_schema() -> StructType:
     """The document schema; every field is nullable and unknown fields are ignored."""
-    city = StructType([
-        StructField("uid", LongType()), StructField("name", StringType()), StructField("alias", StringType()),
-        StructField("num_places", LongType()), StructField("lat", DoubleType()), StructField("lng", DoubleType()),
-        StructField("available_bikes", LongType()), StructField("refresh_rate", StringType()),
-        StructField("bounds", StructType([StructField("north_east", _point()), StructField("south_west", _point())])),
-        StructField("places", ArrayType(_place_schema())),
-    ])
-    country = StructType([
-        StructField("country", StringType()), StructField("country_name", StringType()),
-        StructField("name", StringType()), StructField("timezone", StringType()),
-        StructField("lat", DoubleType()), StructField("lng", DoubleType()),
-        StructField("available_bikes", LongType()), StructField("cities", ArrayType(city)),
-    ])
-    return StructType([StructField("countries", ArrayType(country))])
+    return StructType.fromDDL(f"countries array<{COUNTRY}>")
 
 
 def _reader(spark: SparkSession, local_names: bool):

@@ -90,3 +90,19 @@ def test_quarantine_reasons_in_order(spark):
     assert sorted(reasons) == sorted(["bad_filename", "null_document", "no_country", "no_city", "no_city",
                                       "no_places", "no_stations"])
     assert snapshots.flatten_snapshots(bronze).count() == 1
+
+
+def test_bikes_and_their_types_survive_landing(spark, scratch):
+    # A made-up document with the fields that only raw documents keep.
+    place = {"number": 41, "special_racks": 2, "bike_types": {"9": 1, "undefined": 3},
+             "bike_list": [{"number": "70012", "bike_type": 9, "lock_types": ["frame"], "active": True}]}
+    os.makedirs(f"{scratch}/raw")
+    with open(f"{scratch}/raw/2024-02-05T06-07-00Z.json", "w") as fh:
+        json.dump({"countries": [{"currency": "XTS", "cities": [{"break": False, "places": [place]}]}]}, fh)
+    country = read_json_documents(spark, f"{scratch}/raw").first()["countries"][0]
+    city = country["cities"][0]
+    landed = city["places"][0]
+    assert (country["currency"], city["break"], landed["special_racks"]) == ("XTS", False, 2)
+    assert landed["bike_types"] == {"9": 1, "undefined": 3}
+    bike = landed["bike_list"][0]
+    assert (bike["number"], bike["bike_type"], bike["lock_types"], bike["active"]) == ("70012", 9, ["frame"], True)
