@@ -146,8 +146,13 @@ def contained(docs: DataFrame, items: DataFrame, containment: float = CONTAINMEN
 
 
 def without_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """The documents that contain no item, with all their columns."""
-    return docs.join(contained(docs, items, containment).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that contain no item, with all their columns.
+
+    Texts are told apart by a hash, so a doc_id may be null or repeated.
+    """
+    keyed = docs.withColumn("_body", F.xxhash64("text"))
+    found = contained(keyed.select(F.col("_body").alias("doc_id"), "text"), items, containment)
+    return keyed.join(found.select(F.col("doc_id").alias("_body")).distinct(), "_body", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark, data_dir: str) -> DataFrame:

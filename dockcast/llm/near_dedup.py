@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components, joined
@@ -120,18 +120,24 @@ def compared(pairs: DataFrame, texts: DataFrame, similarity: float, shingle: int
                   .mapInArrow(verify, "a long, b long"), "links")
 
 
+def text_digest(text: str) -> Column:
+    """128 bits that tell texts apart; null counts as the empty text."""
+    return F.unhex(F.substring(F.sha2(F.coalesce(F.col(text), F.lit("")), 256), 1, 32))
+
+
 def near_classes(docs: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE,
                  bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """One row per document: doc_id, class_id (smallest doc_id of its class), class_size, kept.
+    """One row per document: doc_id, digest, copies, class_id (smallest doc_id of its class), class_size, kept.
 
-    Classes are the connected groups of near duplicates. Equal texts are one
+    ``digest`` is the :func:`text_digest` of the document and ``copies`` the
+    number of rows with the same doc_id and text. Classes are the connected groups of near duplicates. Equal texts are one
     class at once; null counts as empty, and texts without words are near only
     to their equals. One row of each class is kept, also where rows repeat its
     doc_id. Columns other than doc_id and text are not read.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
-                       F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest"))
+                       text_digest("text").alias("digest"))
     nodes = signed(docs, shingle, bands, rows)
     entries = nodes.select("id", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
@@ -166,10 +172,24 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY, shingle: int =
         F.min(F.struct("doc_id", "digest")).alias("keep"), F.sum("rows").alias("class_size"))
     return (rows_by_class.join(sizes, "component")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
-            .select("doc_id", F.col("keep.doc_id").alias("class_id"), "class_size",
+            .select("doc_id", "digest", F.col("rows").alias("copies"), F.col("keep.doc_id").alias("class_id"), "class_size",
                     (F.struct("doc_id", "digest").eqNullSafe(F.col("keep")) & (F.col("copy") == 1)).alias("kept")))
 
 
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each class of near duplicates, with all its columns.
+
+    A row is known by its doc_id, which may be null or repeated, together with
+    its text. Of rows alike in both, any one stays.
+    """
+    kept = near_classes(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "copies")
+    keyed = docs.withColumn("_own", text_digest("text"))
+    same = keyed["doc_id"].cast("long").eqNullSafe(kept["_id"]) & (keyed["_own"] == kept["_digest"])
+    single = keyed.join(kept.filter("copies = 1"), same, "left_semi")
+    several = keyed.join(kept.filter("copies > 1"), same, "left_semi").dropDuplicates(["doc_id", "_own"])
+    return single.unionByName(several).select(docs.columns)
+
+
 def near_duplicates(spark, data_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents."""
-    return near_classes(read_table(spark, data_dir, "documents"))
+    return near_classes(read_table(spark, data_dir, "documents")).drop("digest", "copies")
