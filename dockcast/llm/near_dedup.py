@@ -10,8 +10,11 @@ similarity. Points are drawn in order of time, so a document stops as soon as
 later points cannot change its signature.
 
 Bands of the signature propose pairs; the exact overlap of the multisets
-decides. Within a band's bucket documents are compared with a leader, not with
-each other, and buckets that still hold several classes elect further leaders.
+decides. Within a band's bucket documents are compared with a leader first, not
+with each other, so a large class is joined at once. Buckets that still hold
+several classes elect further leaders, more in each round. A leader leaves its
+bucket once it has been compared with all documents of other classes there, so
+in the end no pair is left out that could still join two classes.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from .words import Words, mix, shingles, slices, word_hashes
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
+GROWTH = 4
 
 
 def bags(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,7 +144,7 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY, shingle: int =
                        text_digest("text").alias("digest"))
     nodes = signed(docs, shingle, bands, rows)
     entries = nodes.select("id", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    shared = entries.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
     members = stored(entries.join(shared, "key"), "buckets")
     wanted = nodes.join(members.select("id").distinct(), "id").select("id", "digest", F.col("doc_id").alias("_first"))
     same = docs["digest"].eqNullSafe(wanted["digest"]) & docs["doc_id"].eqNullSafe(wanted["_first"])
@@ -149,21 +153,24 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY, shingle: int =
     pairs = members.filter("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     labels = components(compared(pairs, texts, similarity, shingle))
     tested = pairs
+    turn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("n")
+    waiting = members.filter("id <> leader").select("key", "id", turn.alias("turn"))
+    leaders = 1
     while True:
-        known = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        lead = known.filter("id = leader").select("key", F.col("component").alias("led"))
-        known = known.join(lead, "key")
-        apart = (known.filter("component <> led").groupBy("key")
-                 .agg(F.min(F.struct("id", "component")).alias("next")))
-        further = (known.join(apart, "key").filter("component <> next.component")
-                   .select(F.greatest("id", "next.id").alias("a"), F.least("id", "next.id").alias("b")).distinct()
+        leaders *= GROWTH
+        known = waiting.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+        known = stored(known.join(mixed.select("key"), "key"), "waiting")
+        if known.isEmpty():
+            break
+        lead = known.filter(F.col("turn") < leaders).select("key", F.col("id").alias("lead"), F.col("component").alias("led"))
+        further = (known.join(lead, "key").filter("component <> led")
+                   .select(F.greatest("id", "lead").alias("a"), F.least("id", "lead").alias("b")).distinct()
                    .join(tested, ["a", "b"], "left_anti"))
         further = stored(further, "pairs")
-        found = compared(further, texts, similarity, shingle)
-        if found.isEmpty():
-            break
         tested = tested.unionByName(further)
-        labels = joined(labels, found)
+        labels = joined(labels, compared(further, texts, similarity, shingle))
+        waiting = known.filter(F.col("turn") >= leaders).drop("component")
 
     owned = nodes.select("id", "digest", "doc_id").join(labels, "id", "left")
     owned = owned.select("digest", F.coalesce("component", "id").alias("component"))

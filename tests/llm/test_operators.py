@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -95,6 +96,18 @@ def test_near_classes_equal_connected_pairs(documents, nothing):
     assert near_dedup.near_classes(nothing).count() == 0
 
 
+def test_near_pairs_meet_in_a_bucket_of_many_classes(spark):
+    common = [f"all{k}" for k in range(60)]
+    texts = [" ".join([*common, *(f"own{pair}x{k}" for k in range(40)), f"last{pair}{side}"]) for side in "ab" for pair in range(20)]
+    bags = near_dedup.bags(near_dedup.shingles(near_dedup.word_hashes(pa.array(texts)), 1))
+    keys = near_dedup.band_keys(near_dedup.signatures(*bags, len(texts), 1), 1, 1)[:, 0]
+    together = [k for k in range(20) if keys[k] == keys[k + 20]]
+    assert max(collections.Counter(keys[together].tolist()).values()) > 4
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_classes(docs, shingle=1, bands=1, rows=1).collect()}
+    assert [k for k in range(20) if found[k + 20] == found[k] == k] == together
+
+
 def test_components_found_in_two_steps_equal_those_of_all_edges(spark):
     chance = random.Random(4)
     edges = [(chance.randrange(60), chance.randrange(60)) for _ in range(45)]
