@@ -67,13 +67,14 @@ def byte_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``most`` bytes of text, at least one row each."""
+    """The same rows in batches of less than twice ``most`` bytes of text; a text of more than ``most`` is alone."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         group = np.cumsum(sizes.astype(np.int64)) // most
-        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+        alone = sizes > most
+        cuts = [0, *(np.flatnonzero((np.diff(group) > 0) | alone[1:] | alone[:-1]) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
 
