@@ -1,14 +1,15 @@
 """Shards of equal row counts that keep linked documents together.
 
 Balanced label propagation: documents of one group are linked. They start
-spread evenly; in each round every group looks up which shard with room left
-holds most of its members, and members elsewhere move there as far as the
-shard's quota allows. Documents without links then fill every shard up to its
+spread evenly; in each round every group looks up which shard holds most of its
+members, and members elsewhere move there as far as the shard's quota allows,
+also in exchange for members of other groups that leave it. Documents without links then fill every shard up to its
 quota, so the row counts differ by at most one whatever the groups look like.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,6 @@ from .ranks import numbered
 from .tables import read_table, stored
 
 SHARDS = 40
-ROUNDS = 16
 
 
 def quotas(rows: int, shards: int) -> list[int]:
@@ -24,39 +24,81 @@ def quotas(rows: int, shards: int) -> list[int]:
     return [rows // shards + (s < rows % shards) for s in range(shards)]
 
 
-def propagate(linked: DataFrame, quota: list[int], order: list[str], rounds: int = ROUNDS) -> DataFrame:
-    """Move members of each ``group`` towards one ``shard`` until nothing moves or ``rounds`` are over.
+def possible_moves(wishes: np.ndarray, room: list[int]) -> np.ndarray:
+    """How many of the wished moves, by shard left and shard entered, can happen at once.
+
+    Rows that leave a shard make room in it. So moves along a circle of full
+    shards all take place; what is left then has no circles and is served from
+    its ends backwards, as far as there is room.
+    """
+    left, moved, room = wishes.copy(), np.zeros_like(wishes), list(room)
+    settled: list[int] = []
+    for start in range(len(room)):
+        path = [] if start in settled else [start]
+        while path:
+            following = [to for to in np.flatnonzero(left[path[-1]]).tolist() if to not in settled]
+            if not following:
+                settled.append(path.pop())
+            elif following[0] in path:
+                circle = path[path.index(following[0]):]
+                edges = (circle, [*circle[1:], circle[0]])
+                moved[edges] += (number := left[edges].min())
+                left[edges] -= number
+                path = path[:path.index(following[0]) + 1]
+            else:
+                path.append(following[0])
+    for to in settled:
+        for origin in np.flatnonzero(left[:, to]).tolist():
+            number = min(int(left[origin, to]), room[to])
+            moved[origin, to] += number
+            room[to] -= number
+            room[origin] += number
+    return moved
+
+
+def propagate(linked: DataFrame, quota: list[int], order: list[str]) -> DataFrame:
+    """Move members of each ``group`` towards one ``shard`` until nothing moves.
 
     A member moves only to a shard that holds more of its group than its own
-    does (a hash decides ties), so groups too large for a shard fill one shard
-    after another.
+    does, or as many (a hash decides which of them is the target), so members gather with every move and the
+    rounds come to an end. Shards that could take nobody are left out of the
+    next choice, so groups too large for a shard fill one shard after another.
     """
     shards = len(quota)
     state = stored(numbered(linked.withColumn("_all", F.lit(0)), "_all", order, "_n")
                    .withColumn("shard", F.pmod("_n", F.lit(shards)).cast("int")).drop("_all", "_n"), "shards")
-    for _ in range(rounds):
-        held = {r["shard"]: r["count"] for r in state.groupBy("shard").count().collect()}
-        room = F.array(*[F.lit(max(0, q - held.get(s, 0))).cast("long") for s, q in enumerate(quota)])
+    closed: set[int] = set()
+    since_move = True
+    while True:
         votes = (state.groupBy("group", "shard").agg(F.count("*").alias("_votes"))
-                 .withColumn("_rank", F.struct("_votes", F.xxhash64("group", "shard"), "shard"))
-                 .withColumn("_room", F.get(room, F.col("shard"))))
-        best = F.max(F.when(F.col("_room") > 0, F.col("_rank"))).over(Window.partitionBy("group"))
-        moves = (votes.withColumn("_best", best).filter(F.col("_best") > F.col("_rank"))
-                 .select("group", "shard", F.col("_best.shard").alias("_to")))
-        wishes = state.join(moves, ["group", "shard"], "left")
-        movers = numbered(wishes.filter("_to is not null"), "_to", order, "_n")
-        moved = movers.withColumn("_goes", F.col("_n") < F.get(room, F.col("_to")))
-        moved = moved.withColumn("shard", F.when(F.col("_goes"), F.col("_to")).otherwise(F.col("shard")))
-        stay = wishes.filter("_to is null").withColumn("_goes", F.lit(False))
-        columns = [*state.columns, "_goes"]
-        after = stored(moved.select(columns).unionByName(stay.select(columns)), "shards")
-        state = after.drop("_goes")
-        if after.filter("_goes").isEmpty():
-            break
-    return state
-
-
-def balanced_shards(items: DataFrame, order: list[str], shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+                 .withColumn("_rank", F.struct("_votes", F.xxhash64("group", "shard"), "shard")))
+        best = F.max(F.when(~F.col("shard").isin(closed), F.col("_rank"))).over(Window.partitionBy("group"))
+        moves = stored(votes.withColumn("_best", best).filter((F.col("_best._votes") >= F.col("_votes")) & (F.col("_best.shard") != F.col("shard")))
+                       .select("group", "shard", F.col("_best.shard").alias("_to"), "_votes"), "moves")
+        wishes = np.zeros((shards, shards), np.int64)
+        for row in moves.groupBy("shard", "_to").agg(F.sum("_votes").alias("n")).collect():
+            wishes[row["shard"], row["_to"]] = row["n"]
+        if not wishes.any():
+            if since_move:
+                return state
+            closed, since_move = set(), True
+            continue
+        held = {r["shard"]: r["count"] for r in state.groupBy("shard").count().collect()}
+        possible = possible_moves(wishes, [q - held.get(s, 0) for s, q in enumerate(quota)])
+        refused = set(np.flatnonzero(wishes.any(axis=0) & ~possible.any(axis=0)).tolist())
+        if not possible.any():
+            closed |= refused
+            continue
+        closed, since_move = refused, not refused
+        limits = F.lit(possible.reshape(-1).tolist())
+        asked = state.join(moves.drop("_votes"), ["group", "shard"], "left").withColumn("_way", F.col("shard") * shards + F.col("_to"))
+        movers = numbered(asked.filter("_to is not null"), "_way", order, "_n")
+        goes = F.col("_n") < F.get(limits, F.col("_way"))
+        moved = movers.withColumn("shard", F.when(goes, F.col("_to")).otherwise(F.col("shard")))
+        state = stored(moved.select(state.columns).unionByName(asked.filter("_to is null").select(state.columns)), "shards")
+
+
+def balanced_shards(items: DataFrame, order: list[str], shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot`` (place in the shard, from 0 without gaps) to ``items``.
 
     ``items`` has a ``group`` column; rows with the same non-null group are
@@ -67,7 +109,7 @@ def balanced_shards(items: DataFrame, order: list[str], shards: int = SHARDS, ro
     quota = quotas(items.count(), shards)
     sizes = items.groupBy("group").agg(F.count("*").alias("_members")).filter("group is not null and _members > 1")
     marked = items.join(sizes, "group", "left")
-    linked = propagate(marked.filter("_members is not null").drop("_members"), quota, order, rounds)
+    linked = propagate(marked.filter("_members is not null").drop("_members"), quota, order)
     held = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
     ends, total = [], 0
     for shard, rows in enumerate(quota):
