@@ -53,7 +53,7 @@ BOILERPLATE_NAMES = set("""
 CONTENT_NAMES = set("article articlebody body content entry main maintext post story text".split())
 LAYOUT_PREFIXES = {"has", "no", "with", "without", "is", "hide", "show"}
 
-_TAG = re.compile(r"""<(?:!--(?:>|->|.*?(?:-->|\Z))|[!?][^>]*+(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)(>|\Z))""",
+_TAG = re.compile(r"""<(?:/?\Z|!--(?:>|->|.*?(?:-->|\Z))|[!?][^>]*+(?:>|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)(>|\Z))""",
                   re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
