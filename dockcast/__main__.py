@@ -1,12 +1,15 @@
 """Run a daily job with spark-submit or ``python -m dockcast``.
 
-    python -m dockcast ingest  --landing L --tables T [--ingestion-time ISO]
-    python -m dockcast train   --data-dir D [--now ISO] [--target prod] [--force-promotion]
-    python -m dockcast score   --data-dir D --predictions P [--now ISO] [--models M --registry R]
-    python -m dockcast monitor --data-dir D --monitoring M
+    python -m dockcast ingest  --tables T --landing L [--ingestion-time ISO]
+    python -m dockcast train   --tables T --calendar C [--now ISO] [--cutoff ISO] [--station ID ...] [--target prod]
+                               [--force-promotion] [--force-baseline]
+    python -m dockcast score   --tables T --calendar C [--now ISO]
+    python -m dockcast monitor --tables T
 
-Locations are folders every executor can reach; the session's
-``spark.checkpoint.dir`` must name a shared folder on a cluster.
+All jobs work on the tables in the folder ``T``, each on what the others wrote.
+``C`` is the Parquet table of public holidays. Locations are folders every
+executor can reach; the session's ``spark.checkpoint.dir`` must name a shared
+folder on a cluster.
 """
 
 from __future__ import annotations
@@ -25,50 +28,49 @@ def _time(text: str | None) -> datetime | None:
     return t if t.tzinfo else t.replace(tzinfo=timezone.utc)
 
 
-def main(argv: list[str] | None = None) -> None:
-    """Parse the job and its locations, then run it on the active Spark session."""
+def _arguments(argv: list[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="dockcast")
-    sub = parser.add_subparsers(dest="job", required=True)
-    ingest = sub.add_parser("ingest", help="landed snapshot files -> bronze, silver, gold")
+    jobs = parser.add_subparsers(dest="job", required=True)
+    ingest = jobs.add_parser("ingest", help="landed snapshot files -> bronze, silver, gold")
+    train = jobs.add_parser("train", help="baselines, boosted models, Challenger and Champion gates")
+    score = jobs.add_parser("score", help="score the next 24 hours for every Champion and upsert them")
+    monitor = jobs.add_parser("monitor", help="join actuals to predictions and compute quality")
+    for job in (ingest, train, score, monitor):
+        job.add_argument("--tables", required=True, help="folder of the tables that all jobs share")
+    for job in (train, score):
+        job.add_argument("--calendar", required=True, help="Parquet table of public holidays")
+        job.add_argument("--now", help="time of the run, by default the current time")
     ingest.add_argument("--landing", required=True)
-    ingest.add_argument("--tables", required=True, help="folder for bronze, silver, gold, quarantine, checkpoints")
     ingest.add_argument("--ingestion-time")
-    train = sub.add_parser("train", help="baselines, boosted models, Challenger and Champion gates")
-    train.add_argument("--data-dir", required=True)
-    train.add_argument("--now")
+    train.add_argument("--cutoff", default="", help="last training time, by default 14 days before the run")
+    train.add_argument("--station", type=int, action="append", help="train only this station; may be repeated")
     train.add_argument("--target", default="prod")
     train.add_argument("--force-promotion", action="store_true")
-    train.add_argument("--work-dir", help="folder for the registry copy and the models table")
-    score = sub.add_parser("score", help="score the next 24 hours for every Champion and upsert them")
-    score.add_argument("--data-dir", required=True)
-    score.add_argument("--predictions", required=True)
-    score.add_argument("--now")
-    score.add_argument("--models", help="models table written by a training run")
-    score.add_argument("--registry", help="folder with the registry tables that run updated")
-    monitor = sub.add_parser("monitor", help="join actuals to predictions and compute quality")
-    monitor.add_argument("--data-dir", required=True)
-    monitor.add_argument("--monitoring", required=True)
-    args = parser.parse_args(argv)
+    train.add_argument("--force-baseline", action="store_true", help="train baselines also where there is one")
+    return parser.parse_args(argv)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Parse the job and its locations, then run it on the active Spark session."""
+    args = _arguments(argv)
+    from dockcast.plans import daily_jobs
+    from dockcast.streaming.ingest import IngestionPaths, ingestion_run
 
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"dockcast-{args.job}").getOrCreate()
     now = _time(getattr(args, "now", None)) or datetime.now(timezone.utc)
+    tables = daily_jobs.JobTables(args.tables)
     if args.job == "ingest":
-        from dockcast.streaming.ingest import IngestionPaths, ingestion_run
-        t = args.tables.rstrip("/")
-        paths = IngestionPaths(args.landing, f"{t}/bronze", f"{t}/silver", f"{t}/gold", f"{t}/quarantine",
-                               f"{t}/checkpoints")
-        ingestion_run(spark, paths, _time(args.ingestion_time), local_names=args.landing.startswith(("/", "file:")))
+        names = ("bronze", "silver", "gold", "quarantine", "checkpoints")
+        ingestion_run(spark, IngestionPaths(args.landing, *map(tables.path, names)), _time(args.ingestion_time),
+                      local_names=args.landing.startswith(("/", "file:")))
     elif args.job == "train":
-        from dockcast.plans.model_jobs import training_job
-        training_job(spark, args.data_dir, now, args.target, args.force_promotion,
-                     args.work_dir).show(truncate=False)
+        daily_jobs.train(spark, spark.read.parquet(args.calendar), tables, now, args.cutoff, args.station, args.target,
+                         args.force_promotion, args.force_baseline).show(truncate=False)
     elif args.job == "score":
-        from dockcast.plans.model_jobs import score_champions
-        score_champions(spark, args.data_dir, now, args.predictions, args.models, args.registry)
+        daily_jobs.score(spark, spark.read.parquet(args.calendar), tables, now)
     else:
-        from dockcast.plans.monitoring_reports import monitoring_job
-        monitoring_job(spark, args.data_dir, args.monitoring)
+        daily_jobs.monitor(spark, tables)
 
 
 if __name__ == "__main__":

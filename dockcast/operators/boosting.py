@@ -70,6 +70,11 @@ class Booster:
                    z["value"])
 
 
+def constant(value: float) -> Booster:
+    """An ensemble without trees: it predicts ``value`` everywhere."""
+    return Booster(float(value), [], np.zeros((0, 1), np.int16), np.zeros((0, 1)), np.zeros((0, 1)))
+
+
 def _bin_edges(col: np.ndarray, max_bins: int) -> np.ndarray:
     values = np.unique(col)
     if len(values) > max_bins:

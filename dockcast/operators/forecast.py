@@ -8,6 +8,7 @@ row per 10-minute slot, so a group's size is bounded by its time span
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import numpy as np
@@ -15,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.operators.boosting import Booster, BoostParams, fit
+from dockcast.operators.boosting import Booster, BoostParams, constant, fit
 from dockcast.operators.features import FEATURES
 from dockcast.operators.seasonal import SeasonalParams, fit_predict
 from dockcast.session import ship_package
@@ -85,6 +86,41 @@ def score_boosted(featured_grid: DataFrame, models: DataFrame) -> DataFrame:
     return g.cogroup(m).applyInPandas(per_station, SCORED_SCHEMA)
 
 
+def constant_models(means: DataFrame) -> DataFrame:
+    """Models that always predict ``train_mean``: run_id, station_id, model. They are stored and scored like any other."""
+    ship_package(means.sparkSession)
+
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            rows["model"] = [constant(mean).to_bytes() for mean in rows.pop("train_mean")]
+            yield rows
+
+    return means.select("run_id", "station_id", "train_mean").mapInPandas(build, "run_id string, station_id bigint, model binary")
+
+
+def stored_errors(featured: DataFrame, models: DataFrame) -> DataFrame:
+    """Mean absolute error of each stored model over its station's rows: run_id, station_id, test_mae.
+
+    ``models`` has run_id, station_id and model. A model that cannot be loaded
+    or gives no finite number for some row has a null error.
+    """
+    ship_package(featured.sparkSession)
+
+    def per_station(rows: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+        errors = []
+        for data in stored["model"] if len(rows) else []:
+            try:
+                error = np.abs(Booster.from_bytes(data).predict(rows[FEATURES].to_numpy(np.float64)) - rows["bikes"]).mean()
+            except Exception:
+                error = np.nan
+            errors.append(float(error) if np.isfinite(error) else None)
+        return stored[["run_id", "station_id"]].assign(test_mae=pd.Series(errors or None, stored.index, dtype="float64"))
+
+    r = by_station(featured.select("station_id", "bikes", *FEATURES)).groupBy("station_id")
+    m = by_station(models.select("run_id", "station_id", "model")).groupBy("station_id")
+    return r.cogroup(m).applyInPandas(per_station, "run_id string, station_id bigint, test_mae double")
+
+
 def prediction_check(featured: DataFrame, models: DataFrame) -> DataFrame:
     """Per station: rows to score, rows scored to a finite number, and whether all were.
 

@@ -17,6 +17,13 @@ from dockcast import settings
 
 RUN_COLUMNS = ["run_id", "station_id", "kind", "started_at", "cutoff", "train_mae", "test_mae",
                "n_train", "n_test", "status", "artifact"]
+SCHEMAS = {
+    "model_runs": "run_id string, station_id bigint, kind string, started_at timestamp, cutoff timestamp, train_mae double, "
+                  "test_mae double, n_train bigint, n_test bigint, status string, artifact string",
+    "model_versions": "station_id bigint, version string, run_id string, created_at timestamp, metric_mae_passed boolean, "
+                      "can_predict boolean",
+    "model_aliases": "station_id bigint, alias string, version string, set_at timestamp",
+}
 VERSION_COLUMNS = ["station_id", "version", "run_id", "created_at", "metric_mae_passed", "can_predict"]
 ALIAS_COLUMNS = ["station_id", "alias", "version", "set_at"]
 
@@ -164,6 +171,11 @@ def registered(gate: DataFrame, versions: DataFrame) -> DataFrame:
             .groupBy("station_id").agg(F.max_by("version", F.col("version").cast("bigint")).alias("version")))
 
 
+def with_errors(runs: DataFrame, errors: DataFrame) -> DataFrame:
+    """Runs with the test errors of ``errors`` (run_id, test_mae) in place of those recorded, null where it has none."""
+    return runs.drop("test_mae").join(errors.select("run_id", "test_mae"), "run_id", "left")
+
+
 def run_id_for(station_id: Column, kind: str, started_at: Column) -> Column:
     """A deterministic 16-hex-digit run id from station, kind and start time."""
     h = F.xxhash64(station_id, F.lit(kind), started_at)

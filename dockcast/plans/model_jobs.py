@@ -92,8 +92,9 @@ def train_single_station_model(spark: SparkSession, data_dir: str, station_id: i
     g = gold(spark, data_dir).where(F.col("station_id") == F.lit(station_id))
     reg = Registry.copy_of(spark, data_dir, f"{work}/registry")
     trained = train_and_record(spark, featured_gold(spark, data_dir, cutoff, g), reg, f"{work}/models", now, cutoff)
+    counts = series.split_counts(g, cutoff).select("station_id", "n_train", "n_test")
     one = spark.range(1).select(F.lit(station_id).cast("bigint").alias("station_id"))
-    return one.join(trained, "station_id", "left").select(
+    return one.join(counts, "station_id", "left").join(trained.drop("n_train", "n_test"), "station_id", "left").select(
         "station_id", F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"),
         F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"), "train_mae", "test_mae")
 
@@ -191,6 +192,14 @@ def stored_alias_models(spark: SparkSession, data_dir: str, models_path: str, al
     return holders, models
 
 
+def report_missing(missing: DataFrame, most: int = 20) -> None:
+    """Log how many Champions have no stored model, and the first of them by name."""
+    count = missing.count()
+    if count:
+        first = [r["station_id"] for r in missing.orderBy("station_id").limit(most).collect()]
+        log.warning("%d Champions have no stored model of their own, first: %s", count, first)
+
+
 def score_champions(spark: SparkSession, data_dir: str, now: datetime = settings.GRID_NOW,
                     table_dir: str | None = None, models_path: str | None = None,
                     registry_dir: str | None = None, trained_at: datetime = settings.REPORT_NOW) -> DataFrame:
@@ -208,6 +217,7 @@ def score_champions(spark: SparkSession, data_dir: str, now: datetime = settings
         holders, models = stored_alias_models(spark, data_dir, models_path, settings.CHAMPION, registry_dir)
         models = models.checkpoint(eager=True)
         missing = holders.select("station_id").join(models, "station_id", "left_anti")
+        report_missing(missing)
         series_left = gold(spark, data_dir).join(missing, "station_id", "left_semi")
         cutoff = parse_train_cutoff("", now=trained_at)
         stand_ins = forecast.train_boosted(featured_gold(spark, data_dir, cutoff, series_left))
@@ -251,25 +261,36 @@ def can_predict_check(spark: SparkSession, data_dir: str, now: datetime = settin
 
 
 def validate(spark: SparkSession, reg: Registry, can_predict: DataFrame | None, now: datetime,
-             force: bool = False) -> DataFrame:
+             force: bool = False, errors: DataFrame | None = None, stations: DataFrame | None = None) -> DataFrame:
     """The Champion gate: tag the Challengers, move Champion where promoted.
 
     ``can_predict`` is a fresh scoring check per station; without one the
-    flag recorded on the Challenger's version is used.
+    flag recorded on the Challenger's version is used. ``errors`` (run_id,
+    test_mae), measured on one common period, take the place of the recorded
+    ones. Only ``stations`` are decided, when given.
     """
     runs, versions, aliases = reg.read(spark)
     ensure_checkpoint_dir(spark)
-    gate = registry.champion_gate(runs, versions, aliases, force=force, can_predict=can_predict).checkpoint(eager=True)
+    compared = runs if errors is None else registry.with_errors(runs, errors)
+    gate = registry.champion_gate(compared, versions, aliases, force=force, can_predict=can_predict)
+    if stations is not None:
+        gate = gate.join(stations.select("station_id").distinct(), "station_id", "left_semi")
+    gate = gate.checkpoint(eager=True)
     reg.replace(spark, reg.versions, registry.challenger_tags(gate, versions))
     reg.upsert_aliases(spark, registry.champion_moves(gate, now))
     return gate
 
 
 def validate_challengers(spark: SparkSession, data_dir: str, now: datetime = settings.REPORT_NOW,
-                         force: bool = False, registry_dir: str | None = None) -> DataFrame:
-    """The validation job: scoring check, tags and Champion moves on a registry copy."""
+                         force: bool = False, registry_dir: str | None = None,
+                         models_path: str | None = None) -> DataFrame:
+    """The validation job: scoring check, tags and Champion moves on a registry copy.
+
+    With ``models_path`` the Challengers' stored models are checked, as
+    :func:`can_predict_check` does.
+    """
     reg = Registry.copy_of(spark, data_dir, registry_dir)
-    checked = can_predict_check(spark, data_dir, now).select("station_id", "can_predict")
+    checked = can_predict_check(spark, data_dir, now, models_path, registry_dir).select("station_id", "can_predict")
     return validate(spark, reg, checked, now, force)
 
 

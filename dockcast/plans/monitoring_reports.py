@@ -72,18 +72,17 @@ def monitoring_table(spark: SparkSession, data_dir: str, scored_before: datetime
     return monitor.monitoring_rows(gold(spark, data_dir), predictions(spark, data_dir, scored_before))
 
 
-def monitoring_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Write the next version of the monitoring table and compute its quality metrics.
+def write_monitoring(spark: SparkSession, gold_df: DataFrame, predictions_df: DataFrame, base: str) -> DataFrame:
+    """Write the next version of the monitoring table under ``base`` and compute its quality metrics.
 
     Versions are kept in folders v1, v2, ...; from the second run on, the
     changes against the version before are written too. Daily and weekly
     quality is computed from the written table.
     """
-    base = table_dir or new_work_dir(spark, "monitoring")
     last = 0
     while table_exists(spark, f"{base}/v{last + 1}/_SUCCESS"):
         last += 1
-    current = overwrite_table(monitoring_table(spark, data_dir), f"{base}/v{last + 1}")
+    current = overwrite_table(monitor.monitoring_rows(gold_df, predictions_df), f"{base}/v{last + 1}")
     if last:
         previous = spark.read.parquet(f"{base}/v{last}")
         overwrite_table(snapshot_changes(previous, current, ["station_id", "ts"]), f"{base}/changes_v{last}_v{last + 1}")
@@ -91,6 +90,11 @@ def monitoring_job(spark: SparkSession, data_dir: str, table_dir: str | None = N
     return current
 
 
+def monitoring_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The monitoring job over the packaged tables: a new version of the monitoring table, its changes and quality."""
+    return write_monitoring(spark, gold(spark, data_dir), predictions(spark, data_dir), table_dir or new_work_dir(spark, "monitoring"))
+
+
 def monitor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality per model version over daily and weekly windows of scoring time."""
     rows = monitor.monitoring_rows(gold(spark, data_dir), predictions(spark, data_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dockcast import settings
 from dockcast.functions.time import grid_start, parse_train_cutoff
 from dockcast.operators import registry, series
-from dockcast.operators.tables import overwrite_table, table_exists
+from dockcast.operators.tables import create_if_absent, overwrite_table, table_exists
 from dockcast.plans.series_reports import READING_COLUMNS, gold
 from dockcast.session import ensure_checkpoint_dir, new_work_dir, use_utc
 from dockcast.sources.tables import read_table
@@ -45,11 +45,21 @@ class Registry:
                 read_table(spark, data_dir, name).write.mode("overwrite").parquet(path)
         return reg
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> "Registry":
+        """The registry kept in ``folder``, created empty if there is none."""
+        reg = cls(*(f"{folder}/{name}" for name in registry.SCHEMAS))
+        for path, schema in zip((reg.runs, reg.versions, reg.aliases), registry.SCHEMAS.values()):
+            create_if_absent(spark, spark.createDataFrame([], schema), path)
+        return reg
+
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
         return (spark.read.parquet(self.runs), spark.read.parquet(self.versions), spark.read.parquet(self.aliases))
 
     def append_runs(self, runs: DataFrame) -> None:
-        runs.select(*registry.RUN_COLUMNS).write.mode("append").parquet(self.runs)
+        """Record runs; those recorded before stay as they are, so a repeated job adds none twice."""
+        known = runs.sparkSession.read.parquet(self.runs).select("run_id")
+        runs.select(*registry.RUN_COLUMNS).join(known, "run_id", "left_anti").write.mode("append").parquet(self.runs)
 
     def append_versions(self, versions: DataFrame) -> None:
         versions.select(*registry.VERSION_COLUMNS).write.mode("append").parquet(self.versions)
@@ -123,16 +133,18 @@ def alias_state_after_gates(spark: SparkSession, data_dir: str, now: datetime =
 
 
 def promote(spark: SparkSession, reg: Registry, target: str = "prod",
-            now: datetime | None = None) -> DataFrame:
+            now: datetime | None = None, errors: DataFrame | None = None) -> DataFrame:
     """The promotion job: register passing latest runs as versions and move the Challenger alias.
 
     A passing run that is registered already gets the alias at its version;
-    only the new versions are returned.
+    only the new versions are returned. ``errors`` (run_id, test_mae), measured
+    on one common period, take the place of the recorded ones.
     """
     now = now or datetime.now(tz=settings.REPORT_NOW.tzinfo)
     runs, versions, aliases = reg.read(spark)
     ensure_checkpoint_dir(spark)
-    gate = registry.challenger_gate(runs, versions, aliases, target=target).checkpoint(eager=True)
+    compared = runs if errors is None else registry.with_errors(runs, errors)
+    gate = registry.challenger_gate(compared, versions, aliases, target=target).checkpoint(eager=True)
     known = registry.registered(gate, versions).join(aliases.where(F.col("alias") == settings.CHALLENGER),
                                                      ["station_id", "version"], "left_anti").checkpoint(eager=True)
     new = registry.registrations(gate, versions).checkpoint(eager=True)
@@ -161,17 +173,17 @@ def train_baselines(spark: SparkSession, gold_df: DataFrame, reg: Registry, cuto
                                                settings.BASELINE, force)
     errors = series.mean_baseline_errors(gold_df.join(stations, "station_id", "left_semi"), cutoff)
     ensure_checkpoint_dir(spark)
-    out = (errors.join(registry.next_versions(versions, errors), "station_id")
-           .select("station_id", "version", "n_train", "n_test", "train_mean", "train_mae", "test_mae")
-           .checkpoint(eager=True))
     stamp = F.lit(now).cast("timestamp")
     run_id = registry.run_id_for(F.col("station_id"), "baseline", stamp)
+    out = (errors.join(registry.next_versions(versions, errors), "station_id").withColumn("run_id", run_id)
+           .select("station_id", "run_id", "version", "n_train", "n_test", "train_mean", "train_mae", "test_mae")
+           .checkpoint(eager=True))
     reg.append_runs(out.select(
-        run_id.alias("run_id"), "station_id", F.lit("baseline").alias("kind"), stamp.alias("started_at"),
+        "run_id", "station_id", F.lit("baseline").alias("kind"), stamp.alias("started_at"),
         F.lit(cutoff).cast("timestamp").alias("cutoff"), "train_mae",
         "test_mae", "n_train", "n_test", F.lit("FINISHED").alias("status"),
-        F.concat(F.lit("runs:/"), run_id, F.lit("/model")).alias("artifact")))
-    reg.append_versions(out.select("station_id", "version", run_id.alias("run_id"), stamp.alias("created_at"),
+        F.concat(F.lit("runs:/"), "run_id", F.lit("/model")).alias("artifact")))
+    reg.append_versions(out.select("station_id", "version", "run_id", stamp.alias("created_at"),
                                    F.lit(None).cast("boolean").alias("metric_mae_passed"),
                                    F.lit(None).cast("boolean").alias("can_predict")))
     reg.upsert_aliases(spark, out.select("station_id", F.lit(settings.BASELINE).alias("alias"), "version",
@@ -184,7 +196,7 @@ def train_baseline_models(spark: SparkSession, data_dir: str, now: datetime = se
     """The baseline job on a copy of the registry: a mean model per station lacking one."""
     reg = Registry.copy_of(spark, data_dir, registry_dir)
     cutoff = parse_train_cutoff("", now=now)
-    return train_baselines(spark, gold(spark, data_dir), reg, cutoff, now, force)
+    return train_baselines(spark, gold(spark, data_dir), reg, cutoff, now, force).drop("run_id")
 
 
 def forecast_grid(spark: SparkSession, data_dir: str, now: datetime = settings.GRID_NOW,
