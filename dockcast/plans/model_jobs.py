@@ -47,7 +47,8 @@ def featured_gold(spark: SparkSession, data_dir: str, cutoff: datetime, gold_df:
     return with_calendar_features(g, cal).withColumn("is_train", F.col("ts") <= F.lit(cutoff))
 
 
-def _runs_rows(trained: DataFrame, kind: str, started: datetime, cutoff: datetime) -> DataFrame:
+def run_rows(trained: DataFrame, kind: str, started: datetime, cutoff: datetime) -> DataFrame:
+    """Rows of the runs table for models trained in one job."""
     stamp = F.lit(started).cast("timestamp")
     run_id = registry.run_id_for(F.col("station_id"), kind, stamp)
     return trained.select(
@@ -63,7 +64,7 @@ def train_and_record(spark: SparkSession, featured: DataFrame, reg: Registry, mo
     """Train one boosted model per station, append its run and store the model for scoring."""
     ensure_checkpoint_dir(spark)
     trained = forecast.train_boosted(featured, params).checkpoint(eager=True)
-    runs = _runs_rows(trained, "gbt", started, cutoff)
+    runs = run_rows(trained, "gbt", started, cutoff)
     reg.append_runs(runs)
     models = trained.join(runs.select("station_id", "run_id"), "station_id").select("run_id", "station_id", "model")
     models.write.mode("append").parquet(models_path)
