@@ -8,7 +8,7 @@ row per 10-minute slot, so a group's size is bounded by its time span
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 
 import numpy as np
@@ -41,15 +41,16 @@ def _mae(y: np.ndarray, p: np.ndarray) -> float | None:
     return float(np.abs(y - p).mean()) if len(y) else None
 
 
-def train_boosted(featured: DataFrame, params: BoostParams | None = None) -> DataFrame:
+def train_boosted(featured: DataFrame, params: BoostParams | None = None,
+                  features: Sequence[str] = FEATURES) -> DataFrame:
     """One boosted model per station with training rows; errors on both splits.
 
-    ``featured`` has station_id, bikes, the feature columns and ``is_train``.
+    ``featured`` has station_id, bikes, the ``features`` and ``is_train``.
     Returns station_id, n_train, n_test, train_mae, test_mae, can_predict
     (every row of the station scored to a finite number) and the model bytes.
     """
     ship_package(featured.sparkSession)
-    params = params or BoostParams()
+    params, features = params or BoostParams(), list(features)
 
     def per_station(pdf: pd.DataFrame) -> pd.DataFrame:
         train = pdf[pdf["is_train"]]
@@ -57,16 +58,16 @@ def train_boosted(featured: DataFrame, params: BoostParams | None = None) -> Dat
         if train.empty:
             return pd.DataFrame(columns=["station_id", "n_train", "n_test", "train_mae", "test_mae",
                                          "can_predict", "model"])
-        model = fit(train[FEATURES].to_numpy(np.float64), train["bikes"].to_numpy(np.float64), params)
-        p_train = model.predict(train[FEATURES].to_numpy(np.float64))
-        p_test = model.predict(test[FEATURES].to_numpy(np.float64)) if len(test) else np.zeros(0)
+        model = fit(train[features].to_numpy(np.float64), train["bikes"].to_numpy(np.float64), params)
+        p_train = model.predict(train[features].to_numpy(np.float64))
+        p_test = model.predict(test[features].to_numpy(np.float64)) if len(test) else np.zeros(0)
         finite = bool(np.isfinite(p_train).all() and np.isfinite(p_test).all())
         return pd.DataFrame({"station_id": [int(pdf["station_id"].iloc[0])], "n_train": [len(train)],
                              "n_test": [len(test)], "train_mae": [_mae(train["bikes"].to_numpy(np.float64), p_train)],
                              "test_mae": [_mae(test["bikes"].to_numpy(np.float64), p_test) if len(test) else None],
                              "can_predict": [finite], "model": [model.to_bytes()]})
 
-    cols = ["station_id", "bikes", "is_train", *FEATURES]
+    cols = ["station_id", "bikes", "is_train", *features]
     return by_station(featured.select(*cols)).groupBy("station_id").applyInPandas(per_station, TRAINED_SCHEMA)
 
 

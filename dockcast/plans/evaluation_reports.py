@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast import settings
-from dockcast.operators import evaluation
+from dockcast.operators import evaluation, forecast
 from dockcast.operators.boosting import BoostParams
-from dockcast.operators.features import with_calendar_features
+from dockcast.operators.features import FEATURES, with_calendar_features
+from dockcast.plans import station_reports
 from dockcast.plans.model_jobs import run_rows
 from dockcast.plans.registry_jobs import Registry
 from dockcast.plans.series_reports import gold, report_cutoff
@@ -58,3 +59,24 @@ def tune_boosted_models(spark: SparkSession, data_dir: str, candidates: Sequence
     runs.select("run_id", "station_id").join(chosen.select("station_id", "model"), "station_id").write.mode("append").parquet(f"{work}/models")
     return chosen.select("station_id", "n_fit", "n_valid", "n_test", "depth", "learning_rate", "trees", "valid_mae",
                          "untuned_valid_mae", "test_mae")
+
+
+def neighbour_boosted_models(spark: SparkSession, data_dir: str, now: datetime = settings.REPORT_NOW,
+                             work_dir: str | None = None) -> DataFrame:
+    """Do the bikes at the five nearest stations help? Each station's model with and without them, on the same rows.
+
+    Both fits of a station are recorded as runs. A station with fewer than five
+    neighbours has a constant in place of those it lacks.
+    """
+    ensure_checkpoint_dir(spark)
+    cutoff = report_cutoff(now)
+    close = [f"close_bikes_{k}" for k in range(1, settings.NEIGHBOURS + 1)]
+    rows = station_reports.neighbour_features(spark, data_dir).fillna(0, close)
+    featured = with_calendar_features(rows, read_table(spark, data_dir, "holiday_calendar")).withColumn("is_train", F.col("ts") <= F.lit(cutoff))
+    reg = Registry.copy_of(spark, data_dir, f"{work_dir or new_work_dir(spark, 'neighbours')}/registry")
+    errors = []
+    for kind, features in (("calendar", FEATURES), ("neighbour", [*FEATURES, *close])):
+        trained = forecast.train_boosted(featured, features=features).drop("model").checkpoint(eager=True)
+        reg.append_runs(run_rows(trained, f"gbt-{kind}", now, cutoff))
+        errors.append(trained.select("station_id", "n_train", "n_test", F.col("test_mae").alias(f"{kind}_test_mae")))
+    return errors[0].join(errors[1].drop("n_train", "n_test"), "station_id")

@@ -7,14 +7,16 @@ The predictions table is the log of scoring runs upserted on
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.operators import monitor
-from dockcast.operators.tables import overwrite_table, snapshot_changes, table_exists, upsert
-from dockcast.plans.series_reports import gold
+from dockcast import settings
+from dockcast.operators import monitor, summaries
+from dockcast.operators.tables import overwrite_table, replace_partitions, snapshot_changes, table_exists, upsert
+from dockcast.plans.series_reports import gold, report_cutoff
 from dockcast.session import new_work_dir, use_utc
 from dockcast.sources.tables import read_table
 
@@ -132,3 +134,54 @@ def monitor_quality_slices(spark: SparkSession, data_dir: str, granularities: tu
     slices = slices or {"station_id": F.col("station_id"), "hour": F.hour("ts")}
     rows = monitor.monitoring_rows(gold(spark, data_dir), predictions(spark, data_dir))
     return monitor.quality_by_slice(rows.where(F.col("model_version").isNotNull()), list(granularities), slices)
+
+
+def refresh_error_sums(spark: SparkSession, gold_df: DataFrame, log_df: DataFrame, path: str,
+                       dates: DataFrame | None = None) -> DataFrame:
+    """Recompute the stored error sums of the slot ``dates`` (slot_date) that changed, of all without it.
+
+    A slot's latest forecast depends on the rows of its own date only, so
+    other dates are neither read nor written, and a repeated run writes the
+    same sums again.
+    """
+    if dates is not None:
+        gold_df, log_df = (df.join(dates, F.to_date("ts") == dates["slot_date"], "left_semi") for df in (gold_df, log_df))
+    joined = monitor.monitoring_rows(gold_df, monitor.latest_predictions(log_df)).where(F.col("model_version").isNotNull())
+    return replace_partitions(spark, summaries.error_sums(joined), path, "slot_date")
+
+
+def rolling_quality(spark: SparkSession, data_dir: str, lengths: Sequence[int] = (7, 28), table_dir: str | None = None,
+                    scored_from: datetime | None = None) -> DataFrame:
+    """Forecast quality per model version over trailing periods, from error sums stored by day.
+
+    With ``scored_from``, only the dates forecast by runs since then are
+    recomputed in the table at ``table_dir``; the report covers all stored days.
+    """
+    log_df = forecast_log(spark, data_dir)
+    dates = None
+    if scored_from is not None:
+        dates = log_df.where(F.col("prediction_date") >= F.lit(scored_from)).select(F.to_date("ts").alias("slot_date")).distinct()
+    sums = refresh_error_sums(spark, gold(spark, data_dir), log_df, table_dir or new_work_dir(spark, "error_sums"), dates)
+    return summaries.trailing_quality(sums, lengths)
+
+
+def monitoring_drift(spark: SparkSession, data_dir: str, baseline: DataFrame | None = None,
+                     now: datetime = settings.REPORT_NOW, table_dir: str | None = None, day: date | None = None) -> DataFrame:
+    """Distribution of actual and predicted bikes in each day and week, against a baseline table.
+
+    ``baseline`` has the columns bikes and prediction; by default it is the
+    monitoring table up to the training cutoff. Sketches are kept per day at
+    ``table_dir``; with ``day``, only the rows of that day are read anew.
+    """
+    columns = ["bikes", "prediction"]
+    cutoff = report_cutoff(now)
+    rows = monitoring_table(spark, data_dir)
+    if baseline is None:
+        baseline = rows.where(F.col("ts") <= F.lit(cutoff))
+    later = rows.where(F.col("ts") > F.lit(cutoff))
+    if day is not None:
+        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+        later = later.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(start + timedelta(days=1))))
+    daily = summaries.value_sketches(later, columns, F.to_date("ts").alias("day"))
+    stored = replace_partitions(spark, daily, table_dir or new_work_dir(spark, "value_sketches"), "day")
+    return summaries.drift(stored, summaries.value_sketches(baseline, columns))
