@@ -107,6 +107,30 @@ def snapshot_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> Da
             .select(*keys, "change_type", *out))
 
 
+def day_fingerprints(df: DataFrame, day: str) -> DataFrame:
+    """One row per day that tells its rows from any others, in whatever order they are: day, rows, total, mixed."""
+    columns = sorted(c for c in df.columns if c != day)
+    row = df.select(day, F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).alias("hash"))
+    return row.groupBy(day).agg(F.count("*").alias("rows"), F.sum(F.col("hash").cast("decimal(20,0)")).alias("total"),
+                                F.bit_xor(F.xxhash64("hash")).alias("mixed"))
+
+
+def daily_changes(before: DataFrame, after: DataFrame, prints_before: DataFrame, prints_after: DataFrame,
+                  keys: list[str], day: str) -> DataFrame:
+    """The same as :func:`snapshot_changes` for tables partitioned by ``day``, reading only days that differ.
+
+    ``day`` derives from the keys. The fingerprints say which days differ; there
+    is one per day, so that the list of days is short.
+    """
+    unequal = prints_before.join(prints_after.select(day, *[F.col(c).alias(f"_{c}") for c in ("rows", "total", "mixed")]), day, "full")
+    same = F.lit(True)
+    for c in ("rows", "total", "mixed"):
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    days = [r[0] for r in unequal.where(~same).select(day).collect()]
+    old, new = (df.where(F.col(day).isin(days)).drop(day) for df in (before, after))
+    return snapshot_changes(old, new, keys)
+
+
 def preview_rows(df: DataFrame, keys: list[str], n: int = 10) -> DataFrame:
     """The first ``n`` rows in key order, a stable sample for logs and signatures."""
     return df.orderBy(*keys).limit(n)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from dockcast import settings
 from dockcast.operators import monitor, summaries
-from dockcast.operators.tables import overwrite_table, replace_partitions, snapshot_changes, table_exists, upsert
+from dockcast.operators.tables import (daily_changes, day_fingerprints, overwrite_table, replace_partitions, snapshot_changes,
+                                       table_exists, upsert)
 from dockcast.plans.series_reports import gold, report_cutoff
 from dockcast.session import new_work_dir, use_utc
 from dockcast.sources.tables import read_table
@@ -78,16 +79,21 @@ def write_monitoring(spark: SparkSession, gold_df: DataFrame, predictions_df: Da
     """Write the next version of the monitoring table under ``base`` and compute its quality metrics.
 
     Versions are kept in folders v1, v2, ...; from the second run on, the
-    changes against the version before are written too. Daily and weekly
-    quality is computed from the written table.
+    changes against the version before are written too, for which only days
+    that differ are read. Daily and weekly quality is computed from the written
+    table.
     """
     last = 0
     while table_exists(spark, f"{base}/v{last + 1}/_SUCCESS"):
         last += 1
-    current = overwrite_table(monitor.monitoring_rows(gold_df, predictions_df), f"{base}/v{last + 1}")
+    rows = monitor.monitoring_rows(gold_df, predictions_df).withColumn("slot_date", F.to_date("ts"))
+    current = overwrite_table(rows, f"{base}/v{last + 1}", ["slot_date"])
+    prints = overwrite_table(day_fingerprints(current, "slot_date"), f"{base}/days_v{last + 1}")
     if last:
-        previous = spark.read.parquet(f"{base}/v{last}")
-        overwrite_table(snapshot_changes(previous, current, ["station_id", "ts"]), f"{base}/changes_v{last}_v{last + 1}")
+        previous, prints_before = (spark.read.parquet(f"{base}/{name}{last}") for name in ("v", "days_v"))
+        overwrite_table(daily_changes(previous, current, prints_before, prints, ["station_id", "ts"], "slot_date"),
+                        f"{base}/changes_v{last}_v{last + 1}")
+    current = current.drop("slot_date")
     overwrite_table(monitor.quality_by_window(current.where(F.col("prediction").isNotNull())), f"{base}/quality")
     return current
 

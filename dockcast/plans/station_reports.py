@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockcast.operators import spatial, stations
+from dockcast.operators import outages, spatial, stations
 from dockcast.operators.tables import overwrite_table
 from dockcast.plans.series_reports import gold
 from dockcast.session import new_work_dir, use_utc
@@ -61,3 +61,8 @@ def neighbour_features(spark: SparkSession, data_dir: str, table_dir: str | None
     lists = closest_stations(spark, data_dir)
     features = spatial.neighbour_features(spatial.neighbour_readings(gold(spark, data_dir), lists))
     return overwrite_table(features, table_dir or new_work_dir(spark, "neighbour_features"))
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a station had no bike or no free dock, and for how long."""
+    return outages.station_outages(_readings(spark, data_dir))
