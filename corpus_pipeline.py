@@ -19,9 +19,14 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and texts without letters."""
+    """Drop documents that are in no language: null texts and texts without letters.
+
+    The language found is written where a document has none.
+    """
     model = language.fit(*language.labelled_sample(docs))
-    return language.identify(docs.select(COLUMNS), model).filter(F.col("lang_pred") != language.UNKNOWN).select(COLUMNS)
+    found = F.nullif("lang_pred", F.lit(language.UNKNOWN))
+    return (language.identify(docs.select(COLUMNS), model).filter(F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", found)).select(COLUMNS))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

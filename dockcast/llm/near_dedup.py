@@ -9,12 +9,15 @@ documents agree in a place with probability equal to their weighted Jaccard
 similarity. Points are drawn in order of time, so a document stops as soon as
 later points cannot change its signature.
 
-Bands of the signature propose pairs; the exact overlap of the multisets
-decides. Within a band's bucket documents are compared with a leader first, not
-with each other, so a large class is joined at once. Buckets that still hold
-several classes elect further leaders, more in each round. A leader leaves its
-bucket once it has been compared with all documents of other classes there, so
-in the end no pair is left out that could still join two classes.
+Bands of the signature propose pairs. Pairs whose signatures differ in too many
+places are dropped where they meet; of the rest, texts are fetched and the exact
+overlap of the multisets decides. Within a band's bucket documents are compared
+with a leader first, not with each other, so a large class is joined at once.
+Buckets that still hold several classes elect further leaders, more in each
+round; their documents get longer signatures, which leave fewer pairs just below
+the threshold. A leader leaves its bucket once it has been compared with all
+documents of other classes there, so in the end no pair is left out that could
+still join two classes.
 """
 
 from __future__ import annotations
@@ -32,8 +35,14 @@ from .words import Words, mix, shingles, slices, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 20, 4
+BANDS, ROWS = 27, 7
+# Bits kept of each signature place, to compare signatures in a few operations.
+PLANES = 4
+# A pair at the wanted similarity differs in more places than allowed once in 30,000 times.
+DEVIATIONS = 4
 GROWTH = 4
+# Signature places of documents in buckets that one leader does not settle.
+FINE_PLACES = 1024
 
 
 def bags(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,6 +87,22 @@ def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def signature_bits(signature: np.ndarray) -> np.ndarray:
+    """``PLANES`` bits of every place, as rows of 64-bit numbers: all first bits, then all second ones, and so on."""
+    hashed = mix(signature.view(np.uint64))
+    padded = np.pad(hashed, ((0, 0), (0, -hashed.shape[1] % 64)))
+    return np.hstack([np.packbits((padded >> np.uint64(k) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64) for k in range(PLANES)])
+
+
+def may_be_near(places: int, similarity: float) -> Column:
+    """Whether the signature bits in the columns ``bits`` and ``lead_bits`` allow for that similarity."""
+    words = -(-places // 64)
+    unlike = [" | ".join(f"(bits[{k * words + w}] ^ lead_bits[{k * words + w}])" for k in range(PLANES)) for w in range(words)]
+    share = (1 - similarity) * (1 - 0.5**PLANES)
+    most = places * share + DEVIATIONS * (places * share * (1 - share)) ** 0.5
+    return F.expr(" + ".join(f"bit_count({u})" for u in unlike) + f" <= {int(most)}")
+
+
 def overlap(left: pa.Array, right: pa.Array, size: int = SHINGLE) -> np.ndarray:
     """Weighted Jaccard similarity of the shingle multisets of each pair of texts."""
     totals, found = [], []
@@ -94,20 +119,24 @@ def overlap(left: pa.Array, right: pa.Array, size: int = SHINGLE) -> np.ndarray:
 
 
 def signed(docs: DataFrame, shingle: int = SHINGLE, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """One row per distinct text: id, doc_id (the smallest), digest and band keys."""
+    """One row per distinct text: id, doc_id (the smallest), digest, signature bits and band keys."""
     with_workers(docs.sparkSession)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = shingles(word_hashes(batch["text"]), shingle)
-            keys = band_keys(signatures(*bags(words), batch.num_rows, bands * rows), bands, rows)
+            signature = signatures(*bags(words), batch.num_rows, bands * rows)
+            keys, bits = band_keys(signature, bands, rows), signature_bits(signature)
+            bits = pa.ListArray.from_arrays(pa.array(np.arange(len(bits) + 1) * bits.shape[1], pa.int32()), pa.array(bits.ravel()))
             kept = np.repeat(np.diff(words.bounds) > 0, bands)
             bounds = np.concatenate(([0], np.cumsum(kept.reshape(-1, bands).sum(axis=1))))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys.reshape(-1)[kept]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["digest"], lists], ["doc_id", "digest", "keys"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["digest"], bits, lists], ["doc_id", "digest", "bits", "keys"])
 
-    rows_signed = docs.select("doc_id", "digest", "text").mapInArrow(sign, "doc_id long, digest binary, keys array<long>")
-    texts = rows_signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
+    rows_signed = docs.select("doc_id", "digest", "text").mapInArrow(
+        sign, "doc_id long, digest binary, bits array<long>, keys array<long>")
+    texts = rows_signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"),
+                                               F.first("keys").alias("keys"))
     return stored(texts.withColumn("id", F.monotonically_increasing_id()), "signatures")
 
 
@@ -124,6 +153,26 @@ def compared(pairs: DataFrame, texts: DataFrame, similarity: float, shingle: int
                   .mapInArrow(verify, "a long, b long"), "links")
 
 
+def unsettled(waiting: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of ``waiting`` in buckets that still hold several components, each with its component."""
+    known = waiting.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    return known.join(mixed.select("key"), "key")
+
+
+def fine_bits(texts: DataFrame, shingle: int) -> DataFrame:
+    """Signature bits of ``FINE_PLACES`` places for each text: id, bits."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            for part in (batch.slice(k, 1000) for k in range(0, batch.num_rows, 1000)):
+                words = shingles(word_hashes(part["text"]), shingle)
+                bits = signature_bits(signatures(*bags(words), part.num_rows, FINE_PLACES))
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(list(bits), pa.list_(pa.int64()))], ["id", "bits"])
+
+    return stored(texts.select("id", "text").mapInArrow(sign, "id long, bits array<long>"), "fine-bits")
+
+
 def text_digest(text: str) -> Column:
     """128 bits that tell texts apart; null counts as the empty text."""
     return F.unhex(F.substring(F.sha2(F.coalesce(F.col(text), F.lit("")), 256), 1, 32))
@@ -143,28 +192,31 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY, shingle: int =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
                        text_digest("text").alias("digest"))
     nodes = signed(docs, shingle, bands, rows)
-    entries = nodes.select("id", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
+    entries = nodes.select("id", "bits", F.explode("keys").alias("key"))
+    shared = (entries.groupBy("key").agg(F.min(F.struct("id", "bits")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+              .select("key", F.col("first.id").alias("leader"), F.col("first.bits").alias("lead_bits"), "n"))
     members = stored(entries.join(shared, "key"), "buckets")
     wanted = nodes.join(members.select("id").distinct(), "id").select("id", "digest", F.col("doc_id").alias("_first"))
     same = docs["digest"].eqNullSafe(wanted["digest"]) & docs["doc_id"].eqNullSafe(wanted["_first"])
     texts = stored(docs.join(wanted, same).select("id", "text").dropDuplicates(["id"]), "candidates")
 
-    pairs = members.filter("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    pairs = members.filter("id <> leader").filter(may_be_near(bands * rows, similarity)).select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     labels = components(compared(pairs, texts, similarity, shingle))
     tested = pairs
     turn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("n")
-    waiting = members.filter("id <> leader").select("key", "id", turn.alias("turn"))
+    waiting = stored(unsettled(members.filter("id <> leader").select("key", "id", turn.alias("turn")), labels), "waiting").drop("component")
+    bits = fine_bits(texts.join(waiting.select("id").distinct(), "id"), shingle)
+    near = may_be_near(FINE_PLACES, similarity)
     leaders = 1
     while True:
         leaders *= GROWTH
-        known = waiting.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-        known = stored(known.join(mixed.select("key"), "key"), "waiting")
+        known = stored(unsettled(waiting, labels), "waiting")
         if known.isEmpty():
             break
-        lead = known.filter(F.col("turn") < leaders).select("key", F.col("id").alias("lead"), F.col("component").alias("led"))
-        further = (known.join(lead, "key").filter("component <> led")
+        signed_rows = known.join(bits, "id")
+        lead = signed_rows.filter(F.col("turn") < leaders).select("key", F.col("id").alias("lead"), F.col("bits").alias("lead_bits"),
+                                                                  F.col("component").alias("led"))
+        further = (signed_rows.join(lead, "key").filter("component <> led").filter(near)
                    .select(F.greatest("id", "lead").alias("a"), F.least("id", "lead").alias("b")).distinct()
                    .join(tested, ["a", "b"], "left_anti"))
         further = stored(further, "pairs")

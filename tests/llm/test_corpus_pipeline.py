@@ -24,3 +24,15 @@ def test_benchmark_texts_go_whatever_their_doc_id(spark, scratch):
     docs = spark.createDataFrame([(d, t, "en", "made up", 1) for d in (None, 7) for t in (item, other)], SCHEMA)
     left = corpus_pipeline.remove_benchmark_texts(spark, docs, scratch).collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == [(0, other), (7, other)]
+
+
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "A plain text.", None), (None, "Another one.", None), (1, "12 34", None), (2, None, "en"), (3, "", None)]
+    docs = spark.createDataFrame([(*r, "s", 9) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted((r["text"], r["lang"]) for r in kept.collect()) == [("A plain text.", None), ("Another one.", None)]
+    labelled = spark.createDataFrame([(k, f"der und die {k}" if k % 2 else f"the and of {k}", ["en", "de"][k % 2] if k > 3 else None, "s", 9)
+                                      for k in range(60)], docs.schema)
+    found = corpus_pipeline.identify_language(spark, labelled, "").where("doc_id < 4").collect()
+    assert {r["doc_id"]: r["lang"] for r in found} == {0: "en", 1: "de", 2: "en", 3: "de"}
+    assert corpus_pipeline.identify_language(spark, docs.limit(0), "").count() == 0
