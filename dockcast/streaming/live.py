@@ -68,4 +68,6 @@ def live_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
     use_utc(spark)
     path = table_path(data_dir, "snapshots")
     schema = spark.read.parquet(path).schema
-    return keep_gold(spark, spark.readStream.schema(schema).parquet(path), root or new_work_dir(spark, "live"))
+    # A stream takes a table that is one file only by a pattern, not by its plain path.
+    documents = spark.readStream.schema(schema).parquet(path.replace(".parquet", "[.]parquet"))
+    return keep_gold(spark, documents, root or new_work_dir(spark, "live"))

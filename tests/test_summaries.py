@@ -79,6 +79,12 @@ def test_outages_equal_their_statement(spark, data_root, folder):
     assert_same(station_reports.station_outages(spark, data_dir), duck(sql.load("outages"), data_dir))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_live_gold_equals_its_statement(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(live.live_gold(spark, data_dir), duck(sql.load("live_gold"), data_dir))
+
+
 def test_live_gold_keeps_the_earliest_document_that_was_not_late(spark, scratch):
     start = datetime(2024, 3, 5, 12)
 
