@@ -1,6 +1,6 @@
 """File-name event time, slot flooring, training cutoff and grid start."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -10,28 +10,24 @@ from dockcast.functions.time import (filename_form, filename_timestamp, floor_to
 UTC = timezone.utc
 
 
-def test_both_name_forms_give_the_same_instant(spark):
-    names = ["2024-03-13T02-50-00Z.json", "2024-03-13T02:50:00Z.json", "2024-13-13T02-50-00Z.json",
-             "latest.json", "20240202_0957.json", "2024-03-13t02-50-00z.json", "2024-03-13T02-50-00Z.json.bak",
-             "2024-02-30T02-50-00Z.json", "2024-03-13T02-50-00Z.json\n", None]
-    df = spark.createDataFrame([(n,) for n in names], "filename string")
-    rows = {r["filename"]: (r["ts"], r["form"]) for r in df.select(
-        "filename", filename_timestamp(F.col("filename")).alias("ts"),
-        filename_form(F.col("filename")).alias("form")).collect()}
-    expected = datetime(2024, 3, 13, 2, 50)
-    assert rows["2024-03-13T02-50-00Z.json"] == (expected, "dash")
-    assert rows["2024-03-13T02:50:00Z.json"] == (expected, "colon")
-    for bad in names[2:]:
-        assert rows[bad] == (None, None)
-
-
-def test_floor_to_slot_is_exact_at_and_around_boundaries(spark):
-    df = spark.createDataFrame(
-        [(datetime(2024, 3, 13, 2, 40),), (datetime(2024, 3, 13, 2, 49, 59, 999999),),
-         (datetime(2024, 3, 13, 2, 50),), (datetime(2024, 3, 13, 2, 55),)], "t timestamp")
-    got = [r[0] for r in df.select(floor_to_slot(F.col("t"))).collect()]
-    assert got == [datetime(2024, 3, 13, 2, 40), datetime(2024, 3, 13, 2, 40), datetime(2024, 3, 13, 2, 50),
-                   datetime(2024, 3, 13, 2, 50)]
+def test_names_give_back_the_time_they_were_made_from(spark):
+    times = [datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 2, 29), datetime(2024, 10, 27, 1, 30, 7)]
+    forms = {"dash": "%Y-%m-%dT%H-%M-%SZ.json", "colon": "%Y-%m-%dT%H:%M:%SZ.json"}
+    good = {t.strftime(pattern): (t, form) for t in times for form, pattern in forms.items()}
+    name = next(iter(good))
+    bad = [None, "", "latest.json", name.lower(), name + ".bak", name + "\n", " " + name, name.replace("-12-", "-13-"),
+           "2023-02-29T00-00-00Z.json", "20231231_2359.json"]
+    df = spark.createDataFrame([(n,) for n in [*good, *bad]], "filename string")
+    found = df.select("filename", filename_timestamp(F.col("filename")), filename_form(F.col("filename"))).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == good | {n: (None, None) for n in bad}
+
+
+def test_slots_begin_at_multiples_of_their_width(spark):
+    """Every microsecond next to the ends of slots, across midnight, a leap day and the epoch."""
+    starts = [datetime(1969, 12, 31, 23, 50), datetime(1970, 1, 1), datetime(2024, 2, 29, 23, 50), datetime(2024, 3, 1)]
+    rows = [(start, start + timedelta(microseconds=m)) for start in starts for m in (0, 1, 299_999_999, 599_999_999)]
+    df = spark.createDataFrame(rows, "start timestamp, t timestamp")
+    assert df.where(floor_to_slot(F.col("t")) != F.col("start")).isEmpty()
 
 
 def test_cutoff_parsing_and_fallback():
