@@ -13,11 +13,11 @@ Bands of the signature propose pairs. Pairs whose signatures differ in too many
 places are dropped where they meet; of the rest, texts are fetched and the exact
 overlap of the multisets decides. Within a band's bucket documents are compared
 with a leader first, not with each other, so a large class is joined at once.
-Buckets that still hold several classes elect further leaders, more in each
-round; their documents get longer signatures, which leave fewer pairs just below
-the threshold. A leader leaves its bucket once it has been compared with all
-documents of other classes there, so in the end no pair is left out that could
-still join two classes.
+Buckets that still hold several classes elect a few further leaders, which join
+every class that makes up a good part of its bucket; after that, documents of
+different classes are compared with each other. These documents get longer
+signatures, which leave fewer pairs just below the threshold. So no pair is left
+out that could still join two classes.
 """
 
 from __future__ import annotations
@@ -40,7 +40,10 @@ BANDS, ROWS = 27, 7
 PLANES = 4
 # A pair at the wanted similarity differs in more places than allowed once in 30,000 times.
 DEVIATIONS = 4
-GROWTH = 4
+# Further leaders of a bucket in each round; in the round after these, every document left is one.
+LEADERS = (4, 32)
+# Documents of one bucket that a task compares with the leaders.
+BUCKET_PART = 1024
 # Signature places of documents in buckets that one leader does not settle.
 FINE_PLACES = 1024
 
@@ -204,25 +207,26 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY, shingle: int =
     labels = components(compared(pairs, texts, similarity, shingle))
     tested = pairs
     turn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("n")
-    waiting = stored(unsettled(members.filter("id <> leader").select("key", "id", turn.alias("turn")), labels), "waiting").drop("component")
+    waiting = stored(unsettled(members.filter("id <> leader").select("key", "id", "n", turn.alias("turn")), labels), "waiting").drop("component")
     bits = fine_bits(texts.join(waiting.select("id").distinct(), "id"), shingle)
     near = may_be_near(FINE_PLACES, similarity)
-    leaders = 1
-    while True:
-        leaders *= GROWTH
+    for leaders in (*LEADERS, None):
         known = stored(unsettled(waiting, labels), "waiting")
         if known.isEmpty():
             break
-        signed_rows = known.join(bits, "id")
-        lead = signed_rows.filter(F.col("turn") < leaders).select("key", F.col("id").alias("lead"), F.col("bits").alias("lead_bits"),
-                                                                  F.col("component").alias("led"))
-        further = (signed_rows.join(lead, "key").filter("component <> led").filter(near)
+        signed_rows = known.withColumn("parts", F.expr(f"n div {BUCKET_PART} + 1")).join(bits, "id")
+        elected = signed_rows.filter(F.col("turn") < leaders) if leaders else signed_rows
+        lead = elected.select("key", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"), F.col("id").alias("lead"),
+                              F.col("bits").alias("lead_bits"), F.col("component").alias("led"), F.col("turn").alias("lead_turn"))
+        further = (signed_rows.withColumn("part", F.pmod("id", "parts")).join(lead, ["key", "part"])
+                   .filter("component <> led and (lead_turn, lead) < (turn, id)").filter(near)
                    .select(F.greatest("id", "lead").alias("a"), F.least("id", "lead").alias("b")).distinct()
                    .join(tested, ["a", "b"], "left_anti"))
         further = stored(further, "pairs")
         tested = tested.unionByName(further)
         labels = joined(labels, compared(further, texts, similarity, shingle))
-        waiting = known.filter(F.col("turn") >= leaders).drop("component")
+        if leaders:
+            waiting = known.filter(F.col("turn") >= leaders).drop("component")
 
     owned = nodes.select("id", "digest", "doc_id").join(labels, "id", "left")
     owned = owned.select("digest", F.coalesce("component", "id").alias("component"))
