@@ -5,7 +5,8 @@ document. So items are partitioned by size, and for each size class documents
 are read in overlapping windows of about that size: an item then makes up a
 good part of some window and shares one of ``HASHES`` minima with it almost
 surely. Shared minima only propose pairs; the share of the item's five-word
-shingles that the document really contains decides.
+shingles that the document really contains decides. Items too short for one
+shingle are looked up as a whole.
 """
 
 from __future__ import annotations
@@ -105,13 +106,49 @@ def key_filter(keys: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
     return np.unpackbits(passes.view(np.uint8), bitorder="little").astype(bool)
 
 
+def short_items(docs: DataFrame, items: DataFrame, shingle: int) -> DataFrame | None:
+    """Documents with all words of an item of fewer than ``shingle`` words in a row; None without such items."""
+
+    def keys_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Text numbers and keys of all runs of ``size`` words."""
+        runs = shingles(words, size)
+        texts = np.repeat(np.arange(len(words.bounds) - 1), np.diff(runs.bounds))
+        whole = np.diff(words.bounds)[texts] >= size
+        return texts[whole], named(runs.hashes[whole], 0, size)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = word_hashes(batch["text"])
+            for size in range(1, shingle):
+                texts, keys = keys_of(words, size)
+                own = np.diff(words.bounds)[texts] == size
+                yield pa.RecordBatch.from_arrays([batch["item_id"].take(pa.array(texts[own])), pa.array(keys[own])], ["item_id", "key"])
+
+    wanted = stored(items.select("item_id", "text").mapInArrow(sign, "item_id long, key long").distinct(), "short-items")
+    if wanted.isEmpty():
+        return None
+    passes = docs.sparkSession.sparkContext.broadcast(key_filter(wanted))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=SLICE_BYTES):
+            words = word_hashes(batch["text"])
+            for size in range(1, shingle):
+                texts, keys = keys_of(words, size)
+                kept = passes.value[keys & (FILTER_BITS - 1)]
+                pairs = np.unique(np.stack([texts[kept], keys[kept]]), axis=1)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(pairs[0])), pa.array(pairs[1])], ["doc_id", "key"])
+
+    found = docs.select("doc_id", "text").mapInArrow(search, "doc_id long, key long")
+    return found.join(wanted, "key").select("doc_id", "item_id", F.lit(1.0).alias("share"))
+
+
 def contained(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT, shingle: int = SHINGLE,
               hashes: int = HASHES) -> DataFrame:
     """Items found in documents: doc_id, item_id, share (of the item's shingles that the document contains).
 
     Items and documents without words match nothing, nor do rows with a null
-    item_id or doc_id. Items of fewer than ``shingle`` words match only
-    documents of just these words. Repeated rows give one row per pair.
+    item_id or doc_id. An item of fewer than ``shingle`` words is found where
+    all its words stand in a row. Repeated rows give one row per pair.
     """
     with_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
@@ -142,17 +179,21 @@ def contained(docs: DataFrame, items: DataFrame, containment: float = CONTAINMEN
 
     both = docs.join(pairs, "doc_id").join(items.withColumnRenamed("text", "item"), "item_id")
     shares = both.select("doc_id", "item_id", "text", "item").mapInArrow(verify, schema)
+    short = short_items(docs, items, shingle)
+    if short is not None:
+        shares = shares.unionByName(short)
     return shares.groupBy("doc_id", "item_id").agg(F.max("share").alias("share")).filter(F.col("share") >= containment)
 
 
 def without_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """The documents that contain no item, with all their columns.
 
-    Texts are told apart by a hash, so a doc_id may be null or repeated.
+    Texts are told apart by a hash, so a doc_id may be null or repeated. Other
+    columns may have any names.
     """
-    keyed = docs.withColumn("_body", F.xxhash64("text"))
-    found = contained(keyed.select(F.col("_body").alias("doc_id"), "text"), items, containment)
-    return keyed.join(found.select(F.col("doc_id").alias("_body")).distinct(), "_body", "left_anti").select(docs.columns)
+    keyed = docs.select(F.xxhash64("text").alias("body"), F.struct("*").alias("row"))
+    found = contained(docs.select(F.xxhash64("text").alias("doc_id"), "text"), items, containment)
+    return keyed.join(found.select(F.col("doc_id").alias("body")).distinct(), "body", "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark, data_dir: str) -> DataFrame:

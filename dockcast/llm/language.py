@@ -97,10 +97,19 @@ def fit(texts: list[str], languages: list[str], landmarks: int = LANDMARKS_PER_L
 
 
 def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], list[str]]:
-    """At most ``per_language`` whole texts of each language, chosen by a hash of the text."""
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (docs.select("lang", "text").filter(F.col("lang").isNotNull() & F.octet_length("text").between(1, SAMPLE_BYTES))
-            .withColumn("place", F.row_number().over(first)).filter(F.col("place") <= per_language)
+    """At most ``per_language`` different whole texts of each language, chosen by a hash of the text.
+
+    Texts of more than ``SAMPLE_BYTES`` are taken only where a language has too
+    few shorter ones. Hashes are chosen first, so only the texts of the sample
+    move between executors.
+    """
+    labelled = (docs.select("lang", "text").filter(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
+                .withColumns({"hash": F.xxhash64("text"), "long": F.octet_length("text") > SAMPLE_BYTES}))
+    first = Window.partitionBy("lang").orderBy("long", "hash")
+    chosen = (labelled.select("lang", "long", "hash").distinct()
+              .withColumn("place", F.row_number().over(first)).filter(F.col("place") <= per_language))
+    # The broadcast side has at most per_language rows of three numbers for each language.
+    rows = (labelled.join(F.broadcast(chosen), ["lang", "long", "hash"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
             .orderBy("lang", "place").collect())
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 

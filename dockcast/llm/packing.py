@@ -19,7 +19,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -211,18 +210,20 @@ def placed(items: DataFrame, order: list[str], capacity: int = CAPACITY) -> Data
         sequence += number
     plan = np.array(sorted(steps), np.int64).reshape(-1, 5)
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            keys = rows["length"].to_numpy(np.int64) << 44 | rows["number"].to_numpy(np.int64)
+            keys = rows["length"].to_numpy().astype(np.int64) << 44 | rows["number"].to_numpy().astype(np.int64)
             step = plan[np.searchsorted(plan[:, 0], keys, "right") - 1] if len(keys) else plan[:0]
             along = keys - step[:, 0]
-            yield rows.drop(columns="number").assign(
-                sequence_id=step[:, 1] + along // np.maximum(step[:, 2], 1),
-                offset=step[:, 3] + along % np.maximum(step[:, 2], 1) * step[:, 4])
+            sequences = step[:, 1] + along // np.maximum(step[:, 2], 1)
+            offsets = step[:, 3] + along % np.maximum(step[:, 2], 1) * step[:, 4]
+            yield pa.RecordBatch.from_arrays([*(rows[c] for c in names), pa.array(sequences), pa.array(offsets)],
+                                             [*names, "sequence_id", "offset"])
 
+    names = items.columns
     ranked = numbered(items, "length", order, "number")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema)
-    return ranked.select(*items.columns, "number").mapInPandas(place, f"{fields}, sequence_id long, offset long")
+    return ranked.select(*items.columns, "number").mapInArrow(place, f"{fields}, sequence_id long, offset long")
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
