@@ -218,7 +218,9 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY, shingle: int =
         elected = signed_rows.filter(F.col("turn") < leaders) if leaders else signed_rows
         lead = elected.select("key", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"), F.col("id").alias("lead"),
                               F.col("bits").alias("lead_bits"), F.col("component").alias("led"), F.col("turn").alias("lead_turn"))
-        further = (signed_rows.withColumn("part", F.pmod("id", "parts")).join(lead, ["key", "part"])
+        # Buckets are dealt out in parts here already, so both sides are partitioned by them and not split again.
+        further = (signed_rows.withColumn("part", F.pmod("id", "parts")).repartition("key", "part")
+                   .join(lead.repartition("key", "part"), ["key", "part"])
                    .filter("component <> led and (lead_turn, lead) < (turn, id)").filter(near)
                    .select(F.greatest("id", "lead").alias("a"), F.least("id", "lead").alias("b")).distinct()
                    .join(tested, ["a", "b"], "left_anti"))
