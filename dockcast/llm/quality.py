@@ -1,148 +1,168 @@
 """Text quality as the perplexity under a language model of trusted text.
 
-The model is an interpolated n-gram model with modified Kneser-Ney discounts
-over bytes, folded into 64 symbols: small letters, capitals and digits, common
-punctuation and four classes for bytes of other letters. All counts,
-continuation counts and discounts are joins and sums of Spark tables dealt out
-by n-gram. With 64 symbols there can never be more than 64**4 n-grams, however
-large the corpus, so the finished model has a fixed bound and goes to every
-executor. Documents less likely than nearly all trusted text of their language
-are rejected.
+The model is an interpolated n-gram model with modified Kneser-Ney discounts.
+Its words are words as written, capitals included, and runs of other marks, as
+both tell prose from junk. It stays in Spark tables that grow with the trusted text, and texts
+are scored by joining their n-grams with it.
+
+For that, the log probability of a text is written as a sum over its n-grams
+alone. A word costs as much as an unknown one. Each n-gram that the model has
+adds what it gains over the next lower order, and the weight that the model
+gives to lower orders where the n-gram is a context. So one number per n-gram
+is enough, and an n-gram that is missing adds nothing.
+
+N-grams that make up at least a share of ``FREQUENT`` of trusted text are also
+sent to all executors. There are at most ``1 / FREQUENT`` of each order, however
+large the corpus, and only the others have to be joined.
 """
 
 from __future__ import annotations
 
-import string
+import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import read_table, stored, with_workers
-from .words import slices, text_bytes
+from .words import Words, mix, slices, token_hashes
 
-ORDER = 4
-BITS = 6
-SYMBOLS = 1 << BITS
+ORDER = 2
+FREQUENT = 1e-6
 QUANTILE = 0.995
+START, END = np.uint64(1), np.uint64(2)
+SLICE_BYTES = 8_000_000
 
 
-def symbols() -> np.ndarray:
-    """The symbol of each byte."""
-    table = np.zeros(256, np.uint8)
-    marks = [" ", "\n", string.digits, ".", ",", "'\"-", None, *string.ascii_lowercase, *string.ascii_uppercase[:25]]
-    for number, same in enumerate(marks, 1):
-        for character in same or "":
-            table[ord(character)] = number
-    table[ord("Z")] = table[ord("Y")]
-    for byte in range(33, 127):
-        if not table[byte]:
-            table[byte] = 7
-    table[128:] = SYMBOLS - 4 + np.arange(128) % 4
-    return table
-
-
-def ngram_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all n-grams of the highest order, and where each text's codes begin."""
-    symbol = symbols()[data].astype(np.int32)
-    count = max(0, len(data) - ORDER + 1)
-    codes = np.zeros(count, np.int32)
-    for k in range(ORDER):
-        codes = codes << BITS | symbol[k:k + count]
-    within = np.maximum(np.diff(offsets) - ORDER + 1, 0)
-    bounds = np.concatenate(([0], np.cumsum(within)))
-    return codes[np.arange(bounds[-1]) + np.repeat(offsets[:-1] - bounds[:-1], within)], bounds
-
-
-def counted(texts: DataFrame) -> DataFrame:
-    """How often each n-gram of the highest order occurs: gram, n."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=8_000_000):
-            grams, n = np.unique(ngram_codes(*text_bytes(batch["text"]))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], ["gram", "n"])
-
-    return stored(texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+class Model(NamedTuple):
+    """Log probability of an unknown word, and what each n-gram adds: key, value, times (in trusted text)."""
 
+    unknown: float
+    grams: DataFrame
+    words: int
 
-class Level(NamedTuple):
-    """One order of the model: n-grams with their probability, contexts with the weight of the next lower order."""
 
-    grams: np.ndarray
-    chances: np.ndarray
-    contexts: np.ndarray
-    weights: np.ndarray
+def gram_keys(words: Words, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Keys of the n-grams that end at each place, one array per order, and where each text's places begin.
 
+    A text has a place for its start, each word and its end; one without words
+    has none. Before the start there are more starts.
+    """
+    count = np.diff(words.bounds)
+    bounds = np.concatenate(([0], np.cumsum(np.where(count > 0, count + 2, 0))))
+    starts, ends = bounds[:-1][count > 0], bounds[1:][count > 0] - 1
+    symbols = np.zeros(bounds[-1], np.uint64)
+    inside = np.ones(len(symbols), bool)
+    inside[starts] = inside[ends] = False
+    symbols[starts], symbols[ends], symbols[inside] = START, END, words.hashes
+    keys = [symbols]
+    for _ in range(order - 1):
+        before = np.roll(keys[-1], 1)
+        before[starts] = keys[-1][starts]
+        keys.append(mix(mix(before) + symbols))
+    return keys, bounds
+
+
+def counted(texts: DataFrame, order: int) -> DataFrame:
+    """N-grams of the highest order: n, the keys g1, g2, ... of their endings, and c1, ... of their contexts' endings."""
+    names = [f"g{k}" for k in range(1, order + 1)] + [f"c{k}" for k in range(1, order)]
 
-def kneser_ney(counts: DataFrame) -> list[Level]:
-    """All orders of the interpolated model, the lowest first.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=SLICE_BYTES):
+            keys, bounds = gram_keys(token_hashes(batch["text"]), order)
+            predicted = np.ones(len(keys[0]), bool)
+            predicted[bounds[:-1][np.diff(bounds) > 0]] = False
+            places = np.flatnonzero(predicted)
+            _, first, n = np.unique(keys[-1][places], return_index=True, return_counts=True)
+            first = places[first]
+            columns = [k[first] for k in keys] + [k[first - 1] for k in keys[:-1]]
+            yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)], [*names, "n"])
+
+    found = texts.select("text").mapInArrow(count, ", ".join(f"{c} long" for c in [*names, "n"]))
+    top = f"g{order}"
+    return found.groupBy(top).agg(F.sum("n").alias("n"), *[F.first(c).alias(c) for c in names if c != top])
+
+
+def discount(table: DataFrame) -> Column:
+    """What an n-gram seen once, twice or more often gives to others, from how many n-grams are seen 1 to 4 times."""
+    seen = {r["n"]: r["grams"] for r in table.filter("n <= 4").groupBy("n").agg(F.count("*").alias("grams")).collect()}
+    ones, twos = seen.get(1, 0), seen.get(2, 0)
+    base = ones / (ones + 2 * twos) if ones and twos else 0.5
+    steps = [min(max(k - (k + 1) * base * seen.get(k + 1, 0) / seen[k], 0.1), k - 0.1) if seen.get(k) and seen.get(k + 1) else k * 0.5
+             for k in (1, 2, 3)]
+    return F.when(F.col("n") == 1, steps[0]).when(F.col("n") == 2, steps[1]).otherwise(steps[2])
+
+
+def kneser_ney(texts: DataFrame, order: int = ORDER) -> Model:
+    """The interpolated model of ``texts``.
 
     Below the highest order an n-gram counts once for each symbol it follows.
     """
-    tables = [counts]
-    for order in range(ORDER - 1, 0, -1):
-        tables.append(tables[-1].groupBy((F.col("gram") % (1 << BITS * order)).alias("gram")).agg(F.count("*").alias("n")))
-    levels, lower = [], None
-    for order, table in enumerate(reversed(tables), 1):
-        seen = {r["n"]: r["grams"] for r in table.filter("n <= 4").groupBy("n").agg(F.count("*").alias("grams")).collect()}
-        ones, twos, threes, fours = (seen.get(k, 0) for k in (1, 2, 3, 4))
-        base = ones / (ones + 2 * twos) if ones and twos else 0.5
-        steps = [k - (k + 1) * base * more / some if some and more else k * 0.5
-                 for k, some, more in ((1, ones, twos), (2, twos, threes), (3, threes, fours))]
-        discount = F.when(F.col("n") == 1, steps[0]).when(F.col("n") == 2, steps[1]).otherwise(steps[2])
-        table = table.withColumn("context", F.shiftright("gram", BITS)).withColumn("off", discount)
-        contexts = table.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("weight"))
-        joined = table.join(contexts, "context").withColumn("suffix", F.col("gram") % (1 << BITS * (order - 1)))
-        if lower is None:
-            joined = joined.withColumn("below", F.lit(1 / SYMBOLS))
-        else:
-            joined = joined.join(lower.select(F.col("gram").alias("suffix"), F.col("chance").alias("below")), "suffix")
-        lower = stored(joined.select("gram", "context", "weight", (
-            (F.col("n") - F.col("off")) / F.col("total") + F.col("weight") * F.col("below")).alias("chance")), "model")
-        grams = lower.select("gram", "chance").toArrow()
-        weights = lower.select("context", "weight").distinct().toArrow()
-        levels.append(Level(*(t[c].to_numpy() for t, cs in ((grams, ("gram", "chance")), (weights, ("context", "weight")))
-                              for c in cs)))
-    return levels
-
-
-def surprise(levels: list[Level]) -> np.ndarray:
-    """Negative log probability of every possible n-gram of the highest order."""
-    chances = np.full(1, 1 / SYMBOLS, np.float32)
-    for order, level in enumerate(levels, 1):
-        weights = np.ones(SYMBOLS ** (order - 1), np.float32)
-        weights[level.contexts] = level.weights
-        below = chances if order > 1 else np.repeat(chances, SYMBOLS)
-        chances = (weights.reshape(SYMBOLS if order > 1 else 1, -1, 1) * below.reshape(1, -1, SYMBOLS)).reshape(-1)
-        chances[level.grams] = level.chances
-    return -np.log(chances)
-
-
-_ready: dict[int, np.ndarray] = {}
-
-
-def perplexities(docs: DataFrame, levels: list[Level]) -> DataFrame:
-    """doc_id, lang and perplexity per symbol; null for texts shorter than an n-gram."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
-    name = id(shared)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _ready:
-            _ready.clear()
-            _ready[name] = surprise(shared.value)
-        table = _ready[name]
-        for batch in slices(batches):
-            codes, bounds = ngram_codes(*text_bytes(batch["text"]))
-            sums = np.concatenate(([0.0], np.cumsum(table[codes], dtype=np.float64)))
-            count = np.diff(bounds)
-            mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(count, 1)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array(np.exp(mean), mask=count == 0)],
-                                             ["doc_id", "lang", "perplexity"])
-
-    return docs.select("doc_id", "lang", "text").mapInArrow(score, "doc_id long, lang string, perplexity double")
+    tables = [stored(counted(texts, order).withColumn("times", F.col("n")), "grams")]
+    for k in range(order - 1, 0, -1):
+        keys = [f"g{j}" for j in range(1, k)] + [f"c{j}" for j in range(1, k)]
+        tables.append(stored(tables[-1].groupBy(f"g{k}").agg(
+            F.count("*").alias("n"), F.sum("times").alias("times"), *[F.first(c).alias(c) for c in keys]), "grams"))
+    words = tables[-1].withColumn("off", discount(tables[-1]))
+    sums = words.agg(F.sum("n").alias("n"), F.sum("off").alias("off"), F.count("*").alias("kinds"), F.sum("times").alias("times")).first()
+    if not sums["n"]:
+        return Model(0.0, words.selectExpr("g1 as key", "off as value", "times"), 0)
+    unknown = sums["off"] / sums["n"] / (sums["kinds"] + 1)
+    lower = words.select("g1", ((F.col("n") - F.col("off")) / sums["n"] + unknown).alias("chance"), "times")
+    parts = [lower.select(F.col("g1").alias("key"), F.log(F.col("chance") / unknown).alias("value"), "times")]
+    for k, table in enumerate(reversed(tables[:-1]), 2):
+        table = table.withColumn("off", discount(table))
+        contexts = table.groupBy(f"c{k - 1}").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("weight"),
+                                                  F.sum("times").alias("context_times"))
+        below = F.col("weight") * F.col("below")
+        lower = stored(table.join(contexts, f"c{k - 1}").join(lower.select(f"g{k - 1}", F.col("chance").alias("below")), f"g{k - 1}")
+                       .select(f"g{k}", ((F.col("n") - F.col("off")) / F.col("total") + below).alias("chance"),
+                               below.alias("otherwise"), "times"), "chances")
+        parts += [lower.select(F.col(f"g{k}").alias("key"), F.log(F.col("chance") / F.col("otherwise")).alias("value"), "times"),
+                  contexts.select(F.col(f"c{k - 1}").alias("key"), F.log("weight").alias("value"), F.col("context_times").alias("times"))]
+    grams = reduce(DataFrame.unionByName, parts).groupBy("key").agg(F.sum("value").alias("value"), F.max("times").alias("times"))
+    return Model(math.log(unknown), stored(grams, "model"), sums["times"])
+
+
+def perplexities(docs: DataFrame, model: Model, order: int = ORDER, frequent: float = FREQUENT) -> DataFrame:
+    """Perplexity per word of each different text: _text (its hash) and perplexity; texts without words are missing.
+
+    The sum over a text's frequent n-grams travels as a row of its own, with
+    the text's hash as key. Copies of a text within a slice are read once;
+    those in other slices add to sum and count alike, which leaves the mean.
+    """
+    common = model.grams.filter(F.col("times") >= frequent * model.words).orderBy("key").select("key", "value").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("key", "value")))
+    unknown = model.unknown
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, values = shared.value
+        for batch in slices(batches, most=SLICE_BYTES):
+            names, first = np.unique(batch["_text"].to_numpy(), return_index=True)
+            keys, bounds = gram_keys(token_hashes(batch["text"].take(pa.array(first))), order)
+            owner = np.repeat(np.arange(len(names)), np.diff(bounds))
+            words = np.maximum(np.diff(bounds) - 1, 0)
+            sums = words * unknown
+            for grams in keys:
+                grams = grams.view(np.int64)
+                at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
+                found = known[at] == grams if len(known) else np.zeros(len(grams), bool)
+                sums += np.bincount(owner[found], values[at[found]], len(names)) if found.any() else 0
+                rare = pa.array(names[owner[~found]])
+                empty = pa.nulls(len(rare), pa.int64())
+                yield pa.RecordBatch.from_arrays([rare, pa.array(grams[~found]), empty.cast(pa.float64()), empty], columns)
+            some = words > 0
+            yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (names, names, sums, words)], columns)
+
+    columns = ["_text", "key", "own", "words"]
+    asked = docs.select("_text", "text").mapInArrow(look_up, "_text long, key long, own double, words long")
+    value = F.coalesce("own", "value", F.lit(0.0))
+    return (asked.join(model.grams.select("key", "value"), "key", "left").groupBy("_text")
+            .agg(F.exp(-F.sum(value) / F.sum("words")).alias("perplexity")))
 
 
 def judged(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -152,15 +172,18 @@ def judged(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> D
     them but a fifth, chosen by a hash; a language's threshold is the
     ``quantile`` of perplexity in that fifth, so it holds for unseen text.
     Languages without any take the quantile over all languages.
-    Null texts and those with fewer than four bytes have no perplexity and are not
-    kept. Without trusted text all others are.
+    Null and blank texts have no perplexity and are not kept.
+    Without trusted text all others are. Repeated rows get a result each, equal
+    texts the same perplexity. Other columns are not read.
     """
     with_workers(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text",
+                       F.xxhash64("text").alias("_text"))
     unseen = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     trusted = trusted.select("doc_id").distinct()
-    levels = kneser_ney(counted(docs.join(trusted.filter(~unseen), "doc_id", "left_semi")))
-    scored = stored(perplexities(docs, levels), "perplexities")
+    model = kneser_ney(docs.join(trusted.filter(~unseen), "doc_id", "left_semi"))
+    texts = perplexities(docs.filter("text is not null"), model)
+    scored = stored(docs.drop("text").join(texts, "_text", "left").drop("_text"), "perplexities")
     known = scored.join(trusted.filter(unseen), "doc_id", "left_semi").filter("perplexity is not null")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
     by_language = known.groupBy("lang").agg(limit.alias("own")).withColumnRenamed("lang", "_lang")
