@@ -1,41 +1,29 @@
 """License scan with marked-up templates.
 
-A template is a license notice in which parts may be missing or replaced:
-``[...]`` marks optional words and ``{n}`` stands for up to ``n`` words of any
-kind, such as names and years. Templates are compiled to automata over word
-hashes. A text has the license when an automaton accepts a stretch of it, so
-all mandatory words stand there exactly and in order.
+A template is the wording of a license in which parts may be missing or
+replaced: ``[...]`` marks optional words and ``{n}`` stands for up to ``n``
+words of any kind, such as names and years. Templates are compiled to automata
+over word hashes. A text has the license when an automaton accepts a stretch of
+it, so all mandatory words stand there exactly and in order. A license with
+words added, changed or left out is not accepted.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from .license_texts import FULL, NOTICES
 from .tables import read_table, with_workers
 from .words import hash_words, slices, word_hashes
 
 # Phrases that name a license wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Wording of common public license notices; versions and names may vary.
-TEMPLATES = {
-    "apache-2.0": ["licensed under the apache license version 2 0 [the license]"],
-    "gpl": ["is licensed under the [terms of the] gnu [{1}] general public license [as published by the free software foundation] "
-            "[either] [version {2}]"],
-    "gpl-3.0": ["is licensed under the [terms of the] gnu general public license version 3"],
-    "mit": ["[released] under the mit license",
-            "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-            "documentation files [the software] to deal in the software without restriction"],
-    "cc-by": ["licensed under [a] cc by {1} 0", "creative commons attribution {2} international license"],
-    "cc-by-nc": ["licensed under [a] cc by nc {1} 0", "creative commons attribution noncommercial {2} international license"],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided that "
-            "the following conditions are met"],
-}
-
 ANY = None
 
 
@@ -45,8 +33,7 @@ class Automaton:
     def __init__(self, template: str) -> None:
         self.steps: list[dict[int | None, set[int]]] = [{}]
         self.free: list[set[int]] = [set()]
-        self.mandatory = 0
-        tokens = template.replace("[", " [ ").replace("]", " ] ").split()
+        tokens = re.findall(r"[\[\]]|\{\d+\}|[^\s\[\]{}]+", template)
         opened: list[int] = []
         state = 0
         for token in tokens:
@@ -63,8 +50,8 @@ class Automaton:
                 for earlier in between[:-1]:
                     self.free[earlier].add(state)
             else:
-                state = self._step(state, int(hash_words(token)[0]))
-                self.mandatory += not opened
+                for word in hash_words(token).tolist():
+                    state = self._step(state, word)
         self.final = state
 
     def _step(self, state: int, word: int | None) -> int:
@@ -111,20 +98,23 @@ def phrase_places(hashes: np.ndarray, bounds: np.ndarray, phrase: np.ndarray) ->
     return places[places + len(phrase) <= ends]
 
 
-def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
-    """One row per document: where license phrases stand and which licenses its notices state.
+def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, full: dict[str, str] = FULL,
+         notices: dict[str, list[str]] = NOTICES) -> DataFrame:
+    """One row per document: where license phrases stand and which licenses it has or names.
 
     Columns: doc_id, n_words, n_base (places of phrases), first_word and
     last_word (their smallest and largest start, else null), base_labels,
-    labels (phrases and templates), score (1 for an accepted template, 0.5 for
-    phrases only, 0 for neither). A null text is empty. Other columns are not read.
+    labels (phrases, licenses and notices), score (1 for the whole wording of a
+    license, 0.75 for a notice that names one, 0.5 for phrases only, 0 for none).
+    A null text is empty. Repeated rows get a result each. Other columns are not read.
     """
     with_workers(docs.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named = [(hash_words(phrase), label) for phrase, label in phrases.items()]
-        automata = [(Automaton(t), label) for label, wordings in templates.items() for t in wordings]
-        openings = np.array(sorted({w for a, _ in automata for w in a.openings()}), np.uint64)
+        automata = [(Automaton(text), label, 1.0) for label, text in full.items()]
+        automata += [(Automaton(text), label, 0.75) for label, texts in notices.items() for text in texts]
+        openings = np.array(sorted({w for a, *_ in automata for w in a.openings()}), np.uint64)
         for batch in slices(batches):
             hashes, bounds = word_hashes(batch["text"])
             rows = batch.num_rows
@@ -132,7 +122,7 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str
             first = np.full(rows, np.iinfo(np.int64).max)
             last = np.full(rows, -1)
             base: list[set[str]] = [set() for _ in range(rows)]
-            stated: list[set[str]] = [set() for _ in range(rows)]
+            stated: list[dict[str, float]] = [{} for _ in range(rows)]
             for phrase, label in named:
                 places = phrase_places(hashes, bounds, phrase)
                 owner = np.searchsorted(bounds, places, "right") - 1
@@ -145,16 +135,16 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str
             owners = np.searchsorted(bounds, starts, "right") - 1
             by_word = {w: [x for x in automata if w in x[0].openings()] for w in openings.tolist()}
             for start, doc, word in zip(starts.tolist(), owners.tolist(), hashes[starts].tolist()):
-                for automaton, label in by_word[word]:
+                for automaton, label, score in by_word[word]:
                     end = min(bounds[doc + 1], start + automaton.longest())
-                    if label not in stated[doc] and automaton.accepts(hashes[start:end]):
-                        stated[doc].add(label)
+                    if stated[doc].get(label, 0) < score and automaton.accepts(hashes[start:end]):
+                        stated[doc][label] = score
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(np.diff(bounds)), pa.array(count),
                 pa.array(first, mask=count == 0), pa.array(last, mask=count == 0),
                 pa.array([",".join(sorted(x)) for x in base]),
-                pa.array([",".join(sorted(x | y)) for x, y in zip(base, stated)]),
-                pa.array([1.0 if y else 0.5 if x else 0.0 for x, y in zip(base, stated)])], names)
+                pa.array([",".join(sorted(x | y.keys())) for x, y in zip(base, stated)]),
+                pa.array([max(y.values(), default=0.5 if x else 0.0) for x, y in zip(base, stated)])], names)
 
     names = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(

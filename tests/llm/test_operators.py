@@ -166,12 +166,12 @@ def test_license_phrases_and_templates(spark, nothing):
              "the General-Public/License? MIT license", None, "is licensed under the terms of the GNU Lesser General Public License"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = {r["doc_id"]: tuple(r)[1:] for r in licenses.scan(docs).collect()}
-    assert rows[0] == (5, 1, 3, 3, "mit", "mit", 1.0)
-    assert rows[1] == (8, 1, 3, 3, "apache", "apache,apache-2.0", 1.0)
+    assert rows[0] == (5, 1, 3, 3, "mit", "mit", 0.75)
+    assert rows[1] == (8, 1, 3, 3, "apache", "apache,apache-2.0", 0.75)
     assert rows[2] == (4, 0, None, None, "", "", 0.0)
     assert rows[3] == (6, 2, 1, 4, "gpl,mit", "gpl,mit", 0.5)
     assert rows[4] == (0, 0, None, None, "", "", 0.0)
-    assert rows[5][5] == "gpl" and rows[5][6] == 1.0
+    assert rows[5][5] == "gpl" and rows[5][6] == 0.75
     assert licenses.scan(nothing).count() == 0
 
 
