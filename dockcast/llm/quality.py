@@ -1,12 +1,12 @@
 """Text quality as the perplexity under a language model of trusted text.
 
-The model is an interpolated n-gram model with modified Kneser-Ney discounts.
-Its words are words as written, capitals included, and runs of other marks, as
-both tell prose from junk. It stays in Spark tables that grow with the trusted text, and texts
-are scored by joining their n-grams with it.
+The model is an interpolated n-gram model over bytes with modified Kneser-Ney
+discounts: case, marks and the make-up of words all tell prose from junk. It
+stays in Spark tables that grow with the trusted text, and texts are scored by
+joining their n-grams with it.
 
 For that, the log probability of a text is written as a sum over its n-grams
-alone. A word costs as much as an unknown one. Each n-gram that the model has
+alone. A byte costs as much as an unknown one. Each n-gram that the model has
 adds what it gains over the next lower order, and the weight that the model
 gives to lower orders where the n-gram is a context. So one number per n-gram
 is enough, and an n-gram that is missing adds nothing.
@@ -29,41 +29,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .tables import read_table, stored, with_workers
-from .words import Words, mix, slices, token_hashes
+from .words import mix, slices, text_bytes
 
-ORDER = 2
+ORDER = 5
 FREQUENT = 1e-6
 QUANTILE = 0.995
 START, END = np.uint64(1), np.uint64(2)
-SLICE_BYTES = 8_000_000
+STEP = np.uint64(0x9E3779B97F4A7C15)
+SLOTS = 1 << 22
 
 
 class Model(NamedTuple):
-    """Log probability of an unknown word, and what each n-gram adds: key, value, times (in trusted text)."""
+    """Log probability of an unknown symbol, what each n-gram adds (key, value, times in the text), and the text's symbols."""
 
     unknown: float
     grams: DataFrame
-    words: int
+    symbols: int
 
 
-def gram_keys(words: Words, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+def gram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Keys of the n-grams that end at each place, one array per order, and where each text's places begin.
 
-    A text has a place for its start, each word and its end; one without words
-    has none. Before the start there are more starts.
+    A text has a place for its start, each byte and its end; an empty one has
+    none. Before the start there are more starts.
     """
-    count = np.diff(words.bounds)
+    data, offsets = text_bytes(texts)
+    count = np.diff(offsets)
     bounds = np.concatenate(([0], np.cumsum(np.where(count > 0, count + 2, 0))))
     starts, ends = bounds[:-1][count > 0], bounds[1:][count > 0] - 1
     symbols = np.zeros(bounds[-1], np.uint64)
     inside = np.ones(len(symbols), bool)
     inside[starts] = inside[ends] = False
-    symbols[starts], symbols[ends], symbols[inside] = START, END, words.hashes
+    symbols[starts], symbols[ends], symbols[inside] = START, END, data + np.uint64(3)
     keys = [symbols]
     for _ in range(order - 1):
         before = np.roll(keys[-1], 1)
         before[starts] = keys[-1][starts]
-        keys.append(mix(mix(before) + symbols))
+        keys.append(mix(before * STEP + symbols))
     return keys, bounds
 
 
@@ -72,8 +74,8 @@ def counted(texts: DataFrame, order: int) -> DataFrame:
     names = [f"g{k}" for k in range(1, order + 1)] + [f"c{k}" for k in range(1, order)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=SLICE_BYTES):
-            keys, bounds = gram_keys(token_hashes(batch["text"]), order)
+        for batch in slices(batches):
+            keys, bounds = gram_keys(batch["text"], order)
             predicted = np.ones(len(keys[0]), bool)
             predicted[bounds[:-1][np.diff(bounds) > 0]] = False
             places = np.flatnonzero(predicted)
@@ -107,12 +109,12 @@ def kneser_ney(texts: DataFrame, order: int = ORDER) -> Model:
         keys = [f"g{j}" for j in range(1, k)] + [f"c{j}" for j in range(1, k)]
         tables.append(stored(tables[-1].groupBy(f"g{k}").agg(
             F.count("*").alias("n"), F.sum("times").alias("times"), *[F.first(c).alias(c) for c in keys]), "grams"))
-    words = tables[-1].withColumn("off", discount(tables[-1]))
-    sums = words.agg(F.sum("n").alias("n"), F.sum("off").alias("off"), F.count("*").alias("kinds"), F.sum("times").alias("times")).first()
+    single = tables[-1].withColumn("off", discount(tables[-1]))
+    sums = single.agg(F.sum("n").alias("n"), F.sum("off").alias("off"), F.count("*").alias("kinds"), F.sum("times").alias("times")).first()
     if not sums["n"]:
-        return Model(0.0, words.selectExpr("g1 as key", "off as value", "times"), 0)
+        return Model(0.0, single.selectExpr("g1 as key", "off as value", "times"), 0)
     unknown = sums["off"] / sums["n"] / (sums["kinds"] + 1)
-    lower = words.select("g1", ((F.col("n") - F.col("off")) / sums["n"] + unknown).alias("chance"), "times")
+    lower = single.select("g1", ((F.col("n") - F.col("off")) / sums["n"] + unknown).alias("chance"), "times")
     parts = [lower.select(F.col("g1").alias("key"), F.log(F.col("chance") / unknown).alias("value"), "times")]
     for k, table in enumerate(reversed(tables[:-1]), 2):
         table = table.withColumn("off", discount(table))
@@ -128,41 +130,53 @@ def kneser_ney(texts: DataFrame, order: int = ORDER) -> Model:
     return Model(math.log(unknown), stored(grams, "model"), sums["times"])
 
 
+def places(known: np.ndarray, slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands in the sorted ``known``, or -1; ``slots`` has a place to try first for the last bits of a key."""
+    at = slots[keys & (SLOTS - 1)]
+    missed = np.flatnonzero(known[at] != keys)
+    at[missed] = np.minimum(np.searchsorted(known, keys[missed]), len(known) - 1)
+    missed = missed[known[at[missed]] != keys[missed]]
+    at[missed] = -1
+    return at
+
+
 def perplexities(docs: DataFrame, model: Model, order: int = ORDER, frequent: float = FREQUENT) -> DataFrame:
-    """Perplexity per word of each different text: _text (its hash) and perplexity; texts without words are missing.
+    """Perplexity per byte of each different text: _text (its hash) and perplexity; empty texts are missing.
 
     The sum over a text's frequent n-grams travels as a row of its own, with
     the text's hash as key. Copies of a text within a slice are read once;
     those in other slices add to sum and count alike, which leaves the mean.
     """
-    common = model.grams.filter(F.col("times") >= frequent * model.words).orderBy("key").select("key", "value").toArrow()
+    common = model.grams.filter(F.col("times") >= frequent * model.symbols).orderBy("key").select("key", "value").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("key", "value")))
     unknown = model.unknown
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, values = shared.value
-        for batch in slices(batches, most=SLICE_BYTES):
+        slots = np.zeros(SLOTS, np.int32)
+        slots[known & (SLOTS - 1)] = np.arange(len(known))
+        for batch in slices(batches):
             names, first = np.unique(batch["_text"].to_numpy(), return_index=True)
-            keys, bounds = gram_keys(token_hashes(batch["text"].take(pa.array(first))), order)
+            keys, bounds = gram_keys(batch["text"].take(pa.array(first)), order)
             owner = np.repeat(np.arange(len(names)), np.diff(bounds))
-            words = np.maximum(np.diff(bounds) - 1, 0)
-            sums = words * unknown
+            symbols = np.maximum(np.diff(bounds) - 1, 0)
+            sums = symbols * unknown
             for grams in keys:
                 grams = grams.view(np.int64)
-                at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
-                found = known[at] == grams if len(known) else np.zeros(len(grams), bool)
-                sums += np.bincount(owner[found], values[at[found]], len(names)) if found.any() else 0
+                at = places(known, slots, grams) if len(known) else np.full(len(grams), -1)
+                found = at >= 0
+                sums += np.bincount(owner[found], values[at[found]], len(names))
                 rare = pa.array(names[owner[~found]])
                 empty = pa.nulls(len(rare), pa.int64())
                 yield pa.RecordBatch.from_arrays([rare, pa.array(grams[~found]), empty.cast(pa.float64()), empty], columns)
-            some = words > 0
-            yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (names, names, sums, words)], columns)
+            some = symbols > 0
+            yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (names, names, sums, symbols)], columns)
 
-    columns = ["_text", "key", "own", "words"]
-    asked = docs.select("_text", "text").mapInArrow(look_up, "_text long, key long, own double, words long")
+    columns = ["_text", "key", "own", "symbols"]
+    asked = docs.select("_text", "text").mapInArrow(look_up, "_text long, key long, own double, symbols long")
     value = F.coalesce("own", "value", F.lit(0.0))
     return (asked.join(model.grams.select("key", "value"), "key", "left").groupBy("_text")
-            .agg(F.exp(-F.sum(value) / F.sum("words")).alias("perplexity")))
+            .agg(F.exp(-F.sum(value) / F.sum("symbols")).alias("perplexity")))
 
 
 def judged(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -172,7 +186,7 @@ def judged(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> D
     them but a fifth, chosen by a hash; a language's threshold is the
     ``quantile`` of perplexity in that fifth, so it holds for unseen text.
     Languages without any take the quantile over all languages.
-    Null and blank texts have no perplexity and are not kept.
+    Null and empty texts have no perplexity and are not kept.
     Without trusted text all others are. Repeated rows get a result each, equal
     texts the same perplexity. Other columns are not read.
     """

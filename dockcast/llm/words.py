@@ -98,23 +98,6 @@ def word_hashes(texts: pa.Array) -> Words:
     return Words(hashes, np.searchsorted(starts, offsets))
 
 
-def token_hashes(texts: pa.Array) -> Words:
-    """One hash per word and per run of other marks, letters in either case apart; white space only separates."""
-    data, offsets = text_bytes(texts)
-    if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    kind = np.where(_IN_WORD[data], 2, data > 32)
-    new = np.diff(kind, prepend=-1) != 0
-    new[offsets[:-1][offsets[:-1] < len(data)]] = True
-    cuts = np.append(np.flatnonzero(new), len(data))
-    token = kind[cuts[:-1]] > 0
-    starts, ends = cuts[:-1][token], cuts[1:][token]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_EXACT_VALUES[data] * powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(data))[starts])
-    return Words(hashes, np.searchsorted(starts, offsets))
-
-
 def shingles(words: Words, size: int) -> Words:
     """Hashes of every ``size`` consecutive words of a text.
 

@@ -1,7 +1,6 @@
 """Language model of trusted text against one worked out in plain Python."""
 
 import math
-import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,15 +8,11 @@ import pytest
 from dockcast.llm import quality
 
 
-def words(text):
-    return re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+|[^0-9A-Za-z\x00-\x20\x80-\U0010ffff]+", text or "")
-
-
 def plain_model(texts, order):
     """A function of (context, word) with the interpolated probability."""
     counts = [Counter() for _ in range(order + 1)]
-    for found in filter(None, map(words, texts)):
-        row = ["<"] * order + found + [">"]
+    for text in filter(None, texts):
+        row = ["<"] * order + list(text.encode()) + [">"]
         for k in range(order, len(row)):
             counts[order][tuple(row[k - order + 1:k + 1])] += 1
     for k in range(order - 1, 0, -1):
@@ -41,7 +36,7 @@ def plain_model(texts, order):
     return chance
 
 
-@pytest.mark.parametrize("order, frequent", [(1, 1e-6), (2, 1e-6), (2, 0.01), (3, 2.0)])
+@pytest.mark.parametrize("order, frequent", [(1, 1e-6), (2, 1e-6), (2, 0.01), (3, 2.0), (5, 1e-4)])
 def test_perplexity_equals_the_plain_model(documents, order, frequent):
     rows = documents.selectExpr("doc_id", "text", "xxhash64(text) as _text").filter("text is not null")
     trusted = rows.filter("doc_id % 3 <> 0")
@@ -49,7 +44,7 @@ def test_perplexity_equals_the_plain_model(documents, order, frequent):
     found = {r["_text"]: r["perplexity"] for r in
              quality.perplexities(rows, quality.kneser_ney(trusted, order), order, frequent).collect()}
     for row in rows.collect():
-        symbols = words(row["text"])
+        symbols = list(row["text"].encode())
         if not symbols:
             assert row["_text"] not in found
             continue
@@ -64,4 +59,4 @@ def test_every_row_is_judged(documents, nothing):
     assert sorted(str(r["doc_id"]) for r in rows) == sorted(str(r["doc_id"]) for r in ids.collect())
     assert quality.judged(nothing, ids).count() == 0
     untrained = quality.judged(documents, nothing)
-    assert untrained.filter("kept").count() == sum(bool(words(r["text"])) for r in documents.collect())
+    assert untrained.filter("kept").count() == sum(bool(r["text"]) for r in documents.collect())
