@@ -13,7 +13,8 @@ is enough, and an n-gram that is missing adds nothing.
 
 N-grams that make up at least a share of ``FREQUENT`` of trusted text are also
 sent to all executors. There are at most ``1 / FREQUENT`` of each order, however
-large the corpus, and only the others have to be joined.
+large the corpus, and only the others have to be joined. A bit table of fixed
+size shows for most n-grams that the model lacks them; these are not sent.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ QUANTILE = 0.995
 START, END = np.uint64(1), np.uint64(2)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 SLOTS = 1 << 22
+FILTER_WORDS = 1 << 21
 
 
 class Model(NamedTuple):
@@ -140,6 +142,15 @@ def places(known: np.ndarray, slots: np.ndarray, keys: np.ndarray) -> np.ndarray
     return at
 
 
+def key_bits(grams: DataFrame) -> np.ndarray:
+    """A table of ``FILTER_WORDS`` numbers in which every key has its bit set."""
+    words = (grams.groupBy(F.expr(f"shiftright(key, 6) & {FILTER_WORDS - 1}L").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(key & 63L)))").alias("bits")).toArrow())
+    table = np.zeros(FILTER_WORDS, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table
+
+
 def perplexities(docs: DataFrame, model: Model, order: int = ORDER, frequent: float = FREQUENT) -> DataFrame:
     """Perplexity per byte of each different text: _text (its hash) and perplexity; empty texts are missing.
 
@@ -148,11 +159,11 @@ def perplexities(docs: DataFrame, model: Model, order: int = ORDER, frequent: fl
     those in other slices add to sum and count alike, which leaves the mean.
     """
     common = model.grams.filter(F.col("times") >= frequent * model.symbols).orderBy("key").select("key", "value").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("key", "value")))
+    shared = docs.sparkSession.sparkContext.broadcast((*(common[c].to_numpy() for c in ("key", "value")), key_bits(model.grams)))
     unknown = model.unknown
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values = shared.value
+        known, values, bits = shared.value
         slots = np.zeros(SLOTS, np.int32)
         slots[known & (SLOTS - 1)] = np.arange(len(known))
         for batch in slices(batches):
@@ -166,9 +177,10 @@ def perplexities(docs: DataFrame, model: Model, order: int = ORDER, frequent: fl
                 at = places(known, slots, grams) if len(known) else np.full(len(grams), -1)
                 found = at >= 0
                 sums += np.bincount(owner[found], values[at[found]], len(names))
-                rare = pa.array(names[owner[~found]])
+                rare = np.flatnonzero(~found)
+                rare = rare[bits[grams[rare] >> 6 & FILTER_WORDS - 1] >> (grams[rare] & 63) & 1 == 1]
                 empty = pa.nulls(len(rare), pa.int64())
-                yield pa.RecordBatch.from_arrays([rare, pa.array(grams[~found]), empty.cast(pa.float64()), empty], columns)
+                yield pa.RecordBatch.from_arrays([pa.array(names[owner[rare]]), pa.array(grams[rare]), empty.cast(pa.float64()), empty], columns)
             some = symbols > 0
             yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (names, names, sums, symbols)], columns)
 
