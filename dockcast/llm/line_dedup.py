@@ -76,18 +76,19 @@ def without_repeats(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     A null text stays null with no lines; a document of which nothing is left
     has the empty text. Repeated rows (same doc_id and text) share their places
-    and are treated alike.
+    and are treated alike. Columns named n_lines or n_removed are replaced.
     """
     runs = repeated_runs(docs, min_chars)
     removed = runs.groupBy(*DOC).agg(F.flatten(F.collect_list(F.expr("sequence(start, end - 1)"))).alias("_removed"))
     lines = F.split("text", "\n")
-    joined = _keyed(docs).join(removed, DOC, "left")
+    rows = docs.select("doc_id", "text", F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"))
+    joined = _keyed(rows).join(removed, DOC, "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return (joined.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)))
-            .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0)))
-            .withColumn("text", text).select(*docs.columns, *[c for c in ("n_lines", "n_removed") if c not in docs.columns]))
+    own = [F.col("_row")[c].alias(c) if c != "text" else text.alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")]
+    return joined.select(*own, F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+                         F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"))
 
 
 def documents_without_repeated_lines(spark, data_dir: str) -> DataFrame:
