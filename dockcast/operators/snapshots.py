@@ -34,10 +34,23 @@ def first_city_places(countries: Column) -> Column:
     return F.get(F.get(countries, 0).getField("cities"), 0).getField("places")
 
 
-def _zipped_places(df: DataFrame, extra: list[Column]) -> DataFrame:
-    places = first_city_places(F.col("countries"))
-    zipped = F.arrays_zip(*[places.getField(src).alias(dst) for src, dst in PLACE_FIELDS.items()])
-    return df.select(*extra, F.inline(zipped))
+def _zipped(countries: Column) -> Column:
+    places = first_city_places(countries)
+    return F.arrays_zip(*[places.getField(src).alias(dst) for src, dst in PLACE_FIELDS.items()])
+
+
+def document_places(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per document: ts from the file name (null if it has none) and the needed fields of its places."""
+    return bronze.select(filename_timestamp(F.col("filename")).alias("ts"), *(keep or []),
+                         _zipped(F.col("countries")).alias("places"))
+
+
+def station_rows(documents: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Places with spot true of the documents that have a time, one row each."""
+    keep = keep or []
+    rows = documents.select("ts", *keep, F.inline("places"))
+    return (rows.where(F.col("spot") & F.col("ts").isNotNull())
+            .select("ts", "station_id", "bikes", "maintenance", "station_name", "lat", "lng", *keep))
 
 
 def flatten_snapshots(bronze: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -46,11 +59,7 @@ def flatten_snapshots(bronze: DataFrame, keep: list[str] | None = None) -> DataF
     Documents whose name parses in neither form give no rows. Nothing is
     deduplicated; repeated documents repeat their rows.
     """
-    keep = keep or []
-    rows = _zipped_places(bronze.select("countries", "filename", *keep),
-                          [filename_timestamp(F.col("filename")).alias("ts"), *[F.col(c) for c in keep]])
-    return (rows.where(F.col("spot") & F.col("ts").isNotNull())
-            .select("ts", "station_id", "bikes", "maintenance", "station_name", "lat", "lng", *keep))
+    return station_rows(document_places(bronze, keep), keep)
 
 
 def flatten_docked_only(bronze: DataFrame, warmup_end: datetime) -> DataFrame:
@@ -60,7 +69,7 @@ def flatten_docked_only(bronze: DataFrame, warmup_end: datetime) -> DataFrame:
     the minute; rows before ``warmup_end`` are dropped.
     """
     ts = F.date_trunc("minute", dash_prefix_timestamp(F.col("filename")))
-    rows = _zipped_places(bronze.select("countries", "filename"), [ts.alias("ts")])
+    rows = bronze.select(ts.alias("ts"), F.inline(_zipped(F.col("countries"))))
     return (rows.where(F.col("spot") & ~F.col("bike") & (F.col("ts") >= F.lit(warmup_end)))
             .select("ts", "station_id", "bikes", "maintenance", "station_name", "lat", "lng"))
 

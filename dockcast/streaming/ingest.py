@@ -53,8 +53,14 @@ def slot_dedup(stream: DataFrame, lateness: str = settings.LATENESS) -> DataFram
 
 
 def refine_snapshots(bronze_stream: DataFrame, lateness: str = settings.LATENESS) -> DataFrame:
-    """Bronze documents to silver rows: flatten, floor to slots, watermark, deduplicate."""
-    rows = snapshots.flatten_snapshots(bronze_stream)
+    """Bronze documents to silver rows: flatten, floor to slots, watermark, deduplicate.
+
+    Documents are counted after the needed fields are chosen; counted before,
+    all fields of all places would be read.
+    """
+    documents = snapshots.document_places(bronze_stream).observe(
+        "documents", F.count(F.lit(1)).alias("rows"), F.count_if(F.col("ts").isNull()).alias("set_aside"))
+    rows = snapshots.station_rows(documents)
     rows = rows.withColumn("ts", floor_to_slot(F.col("ts"))).observe(
         "station_rows", F.count(F.lit(1)).alias("rows"))
     return slot_dedup(rows, lateness).select(*SILVER_COLUMNS)
@@ -157,9 +163,6 @@ def refine_bronze(spark: SparkSession, bronze_path: str, silver_path: str, check
     """
     _require(bronze=bronze_path, silver=silver_path, checkpoint=checkpoint)
     bronze = spark.readStream.schema(bronze_schema()).parquet(bronze_path)
-    unparsed = filename_timestamp(F.col("filename")).isNull()
-    bronze = bronze.observe("documents", F.count(F.lit(1)).alias("rows"),
-                            F.count_if(unparsed).alias("set_aside"))
     silver = refine_snapshots(bronze, lateness).observe("silver", F.count(F.lit(1)).alias("rows"))
     query = _start_stateful(spark, silver.writeStream.format("parquet").outputMode("append").queryName("silver")
                             .option("checkpointLocation", checkpoint).trigger(availableNow=True),

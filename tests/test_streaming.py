@@ -6,7 +6,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from dockcast.streaming.ingest import IngestionPaths, append_available, ingestion_run, stream_readings_silver
+from dockcast.streaming.ingest import (
+    IngestionPaths,
+    append_available,
+    bronze_schema,
+    ingestion_run,
+    refine_snapshots,
+    stream_readings_silver,
+)
 from dockcast.streaming import replay
 
 UTC = timezone.utc
@@ -115,3 +122,10 @@ def test_counts_cover_more_micro_batches_than_a_query_remembers(spark, scratch):
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
     assert files > 8
     assert report.input_rows == report.written_rows == 24
+
+
+def test_silver_reads_only_the_fields_it_needs(spark, tmp_path, capsys):
+    spark.createDataFrame([], bronze_schema()).write.parquet(f"{tmp_path}/bronze")
+    refine_snapshots(spark.read.parquet(f"{tmp_path}/bronze")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "maintenance:boolean" in plan and "address" not in plan
