@@ -12,6 +12,7 @@ as the watermark passes and stays bounded.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -220,16 +221,17 @@ class IngestionPaths:
 
 def ingestion_run(spark: SparkSession, paths: IngestionPaths, ingestion_time: datetime | None = None,
                   local_names: bool = True, state_partitions: int | None = None) -> dict[str, RunReport]:
-    """One daily run: bronze, then silver and set-aside names, then gold rebuilt from all silver."""
+    """One daily run: bronze, then silver and set-aside names side by side, then gold rebuilt from all silver."""
     paths.check()
     reports = {"bronze": ingest_bronze(spark, paths.landing, paths.bronze, f"{paths.checkpoints}/bronze",
                                        ingestion_time, local_names)}
     if not _has_files(spark, paths.bronze):
         return reports
-    reports["silver"] = refine_bronze(spark, paths.bronze, paths.silver, f"{paths.checkpoints}/silver",
-                                      state_partitions=state_partitions)
-    reports["set_aside"] = set_aside_names(spark, paths.bronze, paths.quarantine,
-                                           f"{paths.checkpoints}/set_aside")
+    with ThreadPoolExecutor(1) as beside:
+        set_aside = beside.submit(set_aside_names, spark, paths.bronze, paths.quarantine, f"{paths.checkpoints}/set_aside")
+        reports["silver"] = refine_bronze(spark, paths.bronze, paths.silver, f"{paths.checkpoints}/silver",
+                                          state_partitions=state_partitions)
+        reports["set_aside"] = set_aside.result()
     if _has_files(spark, paths.silver):
         # silver holds one row per key, so gold is its projection, rebuilt whole on every run
         spark.read.parquet(paths.silver).select("station_id", "ts", "bikes").write.mode("overwrite").parquet(
