@@ -10,11 +10,15 @@ and scored later.
 from __future__ import annotations
 
 import io
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 
+# Rows scored at once.
+BLOCK = 4096
+
+
 @dataclass
 class BoostParams:
     """Squared-error boosting. Defaults suit a few hundred to tens of thousands of rows."""
@@ -37,23 +41,29 @@ class Booster:
     value: np.ndarray  # (trees, nodes) float64 leaf values (learning rate applied)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
+        """Rows that no split tells apart are scored once."""
         x = np.asarray(x, dtype=np.float64)
-        out = np.full(len(x), self.base)
-        rows = np.arange(len(x))
-        depth = int(np.log2(self.feature.shape[1] + 1)) - 1
-        for t in range(self.feature.shape[0]):
-            node = np.zeros(len(x), dtype=np.int64)
-            f_t, th_t = self.feature[t], self.threshold[t]
-            for _ in range(depth):
-                f = f_t[node]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                go_right = np.zeros(len(x), dtype=bool)
-                go_right[inner] = x[rows[inner], f[inner]] > th_t[node[inner]]
-                node = np.where(inner, 2 * node + 1 + go_right, node)
-            out += self.value[t][node]
-        return out
+        if not len(self.feature) or not len(x):
+            return np.full(len(x), self.base)
+        bins = [np.searchsorted(e, x[:, j], side="left") + np.isnan(x[:, j]) for j, e in enumerate(self.edges)]
+        first, cell = _cells(bins, [len(e) + 2 for e in self.edges])
+        return np.concatenate([self._score(x[first[i:i + BLOCK]]) for i in range(0, len(first), BLOCK)])[cell]
+
+    def _score(self, x: np.ndarray) -> np.ndarray:
+        """All trees at once: ``node`` has a row per tree and a column per row of ``x``."""
+        trees, n_nodes = self.feature.shape
+        root = np.arange(trees)[:, None] * n_nodes
+        feature, threshold, rows = self.feature.ravel().astype(np.int64), self.threshold.ravel(), np.arange(len(x)) * x.shape[1]
+        node = np.zeros((trees, len(x)), np.int64)
+        for _ in range(int(np.log2(n_nodes + 1)) - 1):
+            f = feature[root + node]
+            go_right = x.ravel()[rows + np.maximum(f, 0)] > threshold[root + node]
+            node = np.where(f >= 0, 2 * node + 1 + go_right, node)
+        return np.concatenate((np.full((1, len(x)), self.base), self.value.ravel()[root + node])).sum(axis=0)
+
+    def first_trees(self, n_trees: int) -> "Booster":
+        """The ensemble as it was after its first ``n_trees`` trees."""
+        return replace(self, feature=self.feature[:n_trees], threshold=self.threshold[:n_trees], value=self.value[:n_trees])
 
     def to_bytes(self) -> bytes:
         buf = io.BytesIO()
@@ -82,66 +92,89 @@ def _bin_edges(col: np.ndarray, max_bins: int) -> np.ndarray:
     return values
 
 
+def _cells(bins: list[np.ndarray], n_bins: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows with equal bins form a cell: a row of each cell, and the cell of each row."""
+    code, size = np.zeros(len(bins[0]), np.int64), 1
+    for b, n in zip(bins, n_bins):
+        if size * n >= 2 ** 62:
+            code = np.unique(code, return_inverse=True)[1]
+            size = len(code)
+        code, size = code * n + b, size * n
+    _, first, cell = np.unique(code, return_index=True, return_inverse=True)
+    return first, cell
+
+
 def fit(x: np.ndarray, y: np.ndarray, params: BoostParams | None = None) -> Booster:
     """Fit boosted trees on features ``x`` (rows x features) and targets ``y``."""
+    return fit_each(x, y, np.ones((1, len(y)), bool), params)[0]
+
+
+def fit_each(x: np.ndarray, y: np.ndarray, chosen: np.ndarray, params: BoostParams | None = None) -> list[Booster]:
+    """One ensemble for each row of ``chosen``, fitted to the rows of ``x`` and ``y`` that it marks.
+
+    Rows with equal bins stay together in every tree, so the trees are grown
+    on cells of such rows, weighted by their number. All ensembles grow side
+    by side, each from its own rows alone.
+    """
     p = params or BoostParams()
     x = np.asarray(x, dtype=np.float64)
     y = np.asarray(y, dtype=np.float64)
-    n, n_feat = x.shape
-    edges = [_bin_edges(x[:, j], p.max_bins) for j in range(n_feat)]
-    bins = np.stack([np.searchsorted(edges[j], x[:, j], side="left") for j in range(n_feat)], axis=1)
-    n_bins = [len(e) for e in edges]
-    n_nodes = 2 ** (p.max_depth + 1) - 1
-    feature = np.full((p.n_trees, n_nodes), -1, dtype=np.int16)
-    threshold = np.zeros((p.n_trees, n_nodes))
-    value = np.zeros((p.n_trees, n_nodes))
-    base = float(y.mean()) if n else 0.0
-    pred = np.full(n, base)
+    own = [[_bin_edges(x[rows, j], p.max_bins) for j in range(x.shape[1])] for rows in chosen]
+    shared = [np.unique(np.concatenate(e)) for e in zip(*own)]
+    if len(own) > 1 and any(len(e) > p.max_bins for e in shared):
+        return [fit(x[rows], y[rows], p) for rows in chosen]
+    n_models, n_feat, n_bins = len(chosen), x.shape[1], [len(e) for e in shared]
+    first, cell = _cells([np.searchsorted(e, x[:, j], side="left") for j, e in enumerate(shared)], [n + 1 for n in n_bins])
+    cells, most = len(first), max(n_bins, default=0)
+    size, n_nodes = n_feat * most, 2 ** (p.max_depth + 1) - 1
+    edges = np.stack([np.pad(e, (0, most - len(e))) for e in shared])
+    bins = np.stack([np.minimum(np.searchsorted(e, x[first, j], side="left"), len(e) - 1) for j, e in enumerate(shared)])
+    slot = (bins + np.arange(n_feat)[:, None] * most)[:, None]  # where each bin counts in a node's histograms
+    closed = np.arange(most) >= np.array(n_bins)[:, None] - 1  # no split after a feature's last bin
+    weight = np.stack([np.bincount(cell[rows], minlength=cells) for rows in chosen]).astype(np.float64)
+    total = np.stack([np.bincount(cell[rows], weights=y[rows], minlength=cells) for rows in chosen])
+    base = np.array([y[rows].mean() if rows.any() else 0.0 for rows in chosen])
+    feature = np.full((n_models, p.n_trees, n_nodes), -1, dtype=np.int16)
+    threshold, value = np.zeros(feature.shape), np.zeros(feature.shape)
     lam, mcw = p.reg_lambda, p.min_child_weight
-    for t in range(p.n_trees):
-        grad = pred - y
-        node = np.zeros(n, dtype=np.int64)
-        active = np.arange(n)
+    model, each = np.arange(n_models)[:, None], np.arange(cells)
+
+    def sums(at: np.ndarray, weights: np.ndarray, *shape: int) -> np.ndarray:
+        return np.bincount(at.ravel(), weights=weights.ravel(), minlength=int(np.prod(shape))).reshape(shape)[:, :-1]
+
+    weights = np.tile(weight, (n_feat, 1))
+    pred = np.repeat(base[:, None], cells, axis=1)
+    for t in range(p.n_trees if cells else 0):
+        grad = pred * weight - total
+        grads = np.tile(grad, (n_feat, 1))
+        node = np.zeros((n_models, cells), np.int64)
         for level in range(p.max_depth + 1):
-            first, width = 2 ** level - 1, 2 ** level
-            local = node[active] - first
-            g_act = grad[active]
-            g_node = np.bincount(local, weights=g_act, minlength=width)
-            h_node = np.bincount(local, minlength=width).astype(np.float64)
-            value[t, first:first + width] = -g_node / (h_node + lam) * p.learning_rate
-            if level == p.max_depth or len(active) == 0:
+            start, width = 2 ** level - 1, 2 ** level
+            # Cells that stay at a leaf further up count in one more node, which is then dropped.
+            local = np.where(node >= start, node - start, width) + model * (width + 1)
+            g_node, h_node = (sums(local, w, n_models, width + 1) for w in (grad, weight))
+            value[:, t, start:start + width] = 0.0 - g_node / (h_node + lam) * p.learning_rate
+            if level == p.max_depth:
                 break
-            parent_score = g_node ** 2 / (h_node + lam)
-            best_gain = np.zeros(width)
-            best_feat = np.full(width, -1)
-            best_bin = np.zeros(width, dtype=np.int64)
-            b_act = bins[active]
-            for j in range(n_feat):
-                nb = n_bins[j]
-                if nb < 2:
-                    continue
-                idx = local * nb + b_act[:, j]
-                g = np.bincount(idx, weights=g_act, minlength=width * nb).reshape(width, nb)
-                h = np.bincount(idx, minlength=width * nb).reshape(width, nb).astype(np.float64)
-                gl, hl = np.cumsum(g, axis=1)[:, :-1], np.cumsum(h, axis=1)[:, :-1]
-                gr, hr = g_node[:, None] - gl, h_node[:, None] - hl
-                gain = gl ** 2 / (hl + lam) + gr ** 2 / (hr + lam) - parent_score[:, None]
-                gain[(hl < mcw) | (hr < mcw)] = 0.0
-                k = np.argmax(gain, axis=1)
-                gk = gain[np.arange(width), k]
-                better = gk > best_gain + 1e-12
-                best_gain[better], best_feat[better], best_bin[better] = gk[better], j, k[better]
-            split = best_feat >= 0
+            at = slot + local * size
+            gl, hl = (sums(at, w, n_models, width + 1, n_feat, most).cumsum(axis=3) for w in (grads, weights))
+            gr, hr = g_node[..., None, None] - gl, h_node[..., None, None] - hl
+            gain = gl * gl / (hl + lam) + gr * gr / (hr + lam) - (g_node ** 2 / (h_node + lam))[..., None, None]
+            gain[(hl < mcw) | (hr < mcw) | closed] = 0.0
+            best = gain.max(axis=3)
+            top = best.max(axis=2)
+            split = top > 1e-12
             if not split.any():
                 break
-            ids = first + np.nonzero(split)[0]
-            feature[t, ids] = best_feat[split]
-            threshold[t, ids] = [edges[f][b] for f, b in zip(best_feat[split], best_bin[split])]
-            moving = split[local]
-            rows_moving = active[moving]
-            loc_moving = local[moving]
-            right = bins[rows_moving, best_feat[loc_moving]] > best_bin[loc_moving]
-            node[rows_moving] = 2 * node[rows_moving] + 1 + right
-            active = rows_moving
-        pred = pred + value[t][node]
-    return Booster(base, edges, feature, threshold, value)
+            best_feat = (best >= top[..., None] - 1e-12).argmax(axis=2)
+            best_bin = np.take_along_axis(gain, best_feat[..., None, None], 2)[:, :, 0].argmax(axis=2)
+            feature[:, t, start:start + width] = np.where(split, best_feat, -1)
+            threshold[:, t, start:start + width] = np.where(split, edges[best_feat, best_bin], 0.0)
+            inner = np.zeros((n_models, width + 1), bool)
+            inner[:, :-1] = split
+            row, last = np.zeros(inner.shape, np.int64), np.full(inner.shape, most)
+            row[inner], last[inner] = best_feat[split] * cells, best_bin[split]
+            right = bins.ravel()[row.ravel()[local] + each] > last.ravel()[local]
+            node = np.where(inner.ravel()[local], 2 * node + 1 + right, node)
+        pred = pred + np.take_along_axis(value[:, t], node, 1)
+    return [Booster(float(base[k]), own[k], feature[k], threshold[k], value[k]) for k in range(n_models)]

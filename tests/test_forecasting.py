@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from dockcast.operators import forecast
-from dockcast.operators.boosting import Booster, fit
+from dockcast.operators.boosting import Booster, BoostParams, fit, fit_each
 from dockcast.operators.seasonal import fit_predict
 
 
@@ -127,3 +127,14 @@ def test_rescoring_puts_contenders_on_one_period(spark):
     assert out["Champion"]["train_end"] == datetime(2024, 2, 15)
     assert out["Challenger"]["test_mae"] < out["Baseline"]["test_mae"]
     assert out["Champion"]["test_mae"] < out["Baseline"]["test_mae"]
+
+
+def test_ensembles_fitted_side_by_side_equal_single_ones():
+    rng = np.random.default_rng(3)
+    x = np.stack([rng.integers(0, 24, 3000), rng.integers(0, 7, 3000)], axis=1).astype(float)
+    y = np.round(x[:, 0] + 3 * (x[:, 1] > 4) + rng.normal(0, 1, 3000))
+    chosen = np.arange(3000) < np.array([[40], [900], [3000]])
+    models = fit_each(x, y, chosen)
+    assert [m.to_bytes() for m in models] == [fit(x[rows], y[rows]).to_bytes() for rows in chosen]
+    short = fit(x, y, BoostParams(n_trees=30))
+    assert np.array_equal(models[2].first_trees(30).predict(x), short.predict(x))
