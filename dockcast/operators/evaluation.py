@@ -1,7 +1,7 @@
 """Evaluation of forecasters over time: walk-forward tests and choice of settings.
 
-Every fit is a group of its own, a station with a day or with a candidate, so
-the many fits of a busy network spread over all cores.
+A station's rows are sent to one task, which makes all its fits: one for each
+day or each group of candidates. The stations spread over all cores.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.operators.boosting import Booster, BoostParams, fit
+from dockcast.operators.boosting import Booster, BoostParams, fit, fit_each
 from dockcast.operators.features import FEATURES
 from dockcast.session import ship_package
 
@@ -42,21 +42,26 @@ def _error(model: Booster, x: np.ndarray, y: np.ndarray) -> float | None:
 def models_by_origin(featured: DataFrame, origins: Sequence[datetime], params: BoostParams | None = None) -> DataFrame:
     """One model per station and origin, fitted to the rows up to it: station_id, origin, n_train, mean, model.
 
-    Only rows up to an origin take part in its group, so later ones cannot
-    influence the model.
+    Only rows up to an origin take part in its fit, so later ones cannot
+    influence the model. All models of a station are fitted in one pass over
+    its rows.
     """
     ship_package(featured.sparkSession)
     params = params or BoostParams()
 
-    def per_origin(rows: pd.DataFrame) -> pd.DataFrame:
-        x, y = _xy(rows)
-        return pd.DataFrame({"station_id": [rows["station_id"].iloc[0]], "origin": [rows["origin"].iloc[0]], "n_train": [len(y)],
-                             "mean": [y.mean()], "model": [fit(x, y, params).to_bytes()]})
+    ends = pd.DatetimeIndex(sorted(set(origins))).tz_convert("UTC").tz_localize(None)
 
-    known = F.explode(F.filter(F.array(*map(F.lit, origins)), lambda origin: F.col("ts") <= origin))
-    rows = featured.select("station_id", "ts", "bikes", *FEATURES, known.alias("origin"))
-    return dealt(rows, "station_id", "origin").groupBy("station_id", "origin").applyInPandas(
-        per_origin, "station_id bigint, origin timestamp, n_train bigint, mean double, model binary")
+    def per_station(rows: pd.DataFrame) -> pd.DataFrame:
+        x, y = _xy(rows)
+        known = np.sort(rows["ts"].to_numpy()) <= ends.to_numpy()[:, None]
+        some = known.any(axis=1)
+        known = known[some]
+        return pd.DataFrame({"station_id": rows["station_id"].iloc[0], "origin": ends[some], "n_train": known.sum(axis=1),
+                             "mean": [y[k].mean() for k in known], "model": [m.to_bytes() for m in fit_each(x, y, known, params)]})
+
+    rows = featured.where(F.col("ts") <= F.lit(max(origins))).select("station_id", "ts", "bikes", *FEATURES)
+    return dealt(rows, "station_id").groupBy("station_id").applyInPandas(
+        per_station, "station_id bigint, origin timestamp, n_train bigint, mean double, model binary")
 
 
 def walk_forward(featured: DataFrame, origins: Sequence[datetime], horizon: timedelta = DAY,
