@@ -6,7 +6,9 @@ day or each group of candidates. The stations spread over all cores.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import astuple, replace
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -98,17 +100,25 @@ def candidate_errors(featured: DataFrame, candidates: Sequence[BoostParams]) ->
     """
     ship_package(featured.sparkSession)
 
-    def per_candidate(rows: pd.DataFrame) -> pd.DataFrame:
-        number = int(rows["candidate"].iloc[0])
+    def per_station(rows: pd.DataFrame) -> pd.DataFrame:
         valid = rows["part"] == "valid"
-        error = _error(fit(*_xy(rows[~valid]), candidates[number]), *_xy(rows[valid])) if valid.any() and not valid.all() else None
-        return pd.DataFrame({"station_id": [rows["station_id"].iloc[0]], "candidate": [number],
-                             "valid_mae": pd.Series([error], dtype="float64")})
-
-    every = F.explode(F.array(*[F.lit(k) for k in range(len(candidates))]))
-    rows = featured.where(F.col("part").isin("fit", "valid")).select("station_id", "ts", "bikes", "part", *FEATURES, every.alias("candidate"))
-    return dealt(rows, "station_id", "candidate").groupBy("station_id", "candidate").applyInPandas(
-        per_candidate, "station_id bigint, candidate int, valid_mae double")
+        errors: list[float | None] = [None] * len(candidates)
+        if valid.any() and not valid.all():
+            (x, y), measured = _xy(rows[~valid]), _xy(rows[valid])
+            for same in alike.values():
+                longest = fit(x, y, max((candidates[k] for k in same), key=lambda c: c.n_trees))
+                for k in same:
+                    errors[k] = _error(longest.first_trees(candidates[k].n_trees), *measured)
+        return pd.DataFrame({"station_id": rows["station_id"].iloc[0], "candidate": range(len(candidates)),
+                             "valid_mae": pd.Series(errors, dtype="float64")})
+
+    # Candidates that differ only in the number of trees share their first trees.
+    alike: dict[tuple, list[int]] = defaultdict(list)
+    for k, candidate in enumerate(candidates):
+        alike[astuple(replace(candidate, n_trees=0))].append(k)
+    rows = featured.where(F.col("part").isin("fit", "valid")).select("station_id", "ts", "bikes", "part", *FEATURES)
+    return dealt(rows, "station_id").groupBy("station_id").applyInPandas(
+        per_station, "station_id bigint, candidate int, valid_mae double")
 
 
 def refitted(featured: DataFrame, choice: DataFrame, candidates: Sequence[BoostParams]) -> DataFrame:
