@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.time import dash_prefix_timestamp, filename_timestamp, floor_to_slot
 
+SIGHTINGS_PER_TASK = 1_000_000
+
 PLACE_FIELDS = {
     "number": "station_id",
     "bikes": "bikes",
@@ -78,13 +80,18 @@ def bike_sightings(bronze: DataFrame) -> DataFrame:
     """Which bike stood at which station at each file time: bike, ts, station_id.
 
     A bike listed at several stations at one time counts at the smallest id.
+    The bikes are dealt over more tasks as sightings grow, which bounds what
+    one task sorts.
     """
     places = first_city_places(F.col("countries"))
     docked = F.arrays_zip(*[places.getField(c).alias(c) for c in ("number", "spot", "bike_numbers")])
     rows = bronze.select(filename_timestamp(F.col("filename")).alias("ts"), F.inline(docked))
-    return (rows.where(F.col("spot") & F.col("number").isNotNull() & F.col("ts").isNotNull())
-            .select("ts", "number", F.explode("bike_numbers").alias("bike")).where(F.col("bike").isNotNull())
-            .groupBy("bike", "ts").agg(F.min("number").alias("station_id")))
+    seen = (rows.where(F.col("spot") & F.col("number").isNotNull() & F.col("ts").isNotNull())
+            .select("ts", F.col("number").alias("station_id"), F.explode("bike_numbers").alias("bike")).where(F.col("bike").isNotNull()))
+    tasks = max(bronze.sparkSession.sparkContext.defaultParallelism, -(-seen.count() // SIGHTINGS_PER_TASK))
+    return (seen.repartition(tasks, "bike")
+            .withColumn("before", F.lag("ts").over(Window.partitionBy("bike").orderBy("ts", "station_id")))
+            .where(~F.col("before").eqNullSafe(F.col("ts"))).select("bike", "ts", "station_id"))
 
 
 def bike_movements(sightings: DataFrame) -> DataFrame:

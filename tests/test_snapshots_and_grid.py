@@ -106,3 +106,12 @@ def test_bikes_and_their_types_survive_landing(spark, scratch):
     assert landed["bike_types"] == {"9": 1, "undefined": 3}
     bike = landed["bike_list"][0]
     assert (bike["number"], bike["bike_type"], bike["lock_types"], bike["active"]) == ("70012", 9, ["frame"], True)
+
+
+def test_more_sightings_of_bikes_are_dealt_over_more_tasks(spark, monkeypatch):
+    places = "array(named_struct('number', 1L, 'spot', true, 'bike_numbers', array('a', 'b', 'c')))"
+    countries = f"array(named_struct('cities', array(named_struct('places', {places})))) AS countries"
+    bronze = spark.range(10).selectExpr(countries, "concat('2024-03-01T00-0', id, '-00Z.json') AS filename")
+    monkeypatch.setattr(snapshots, "SIGHTINGS_PER_TASK", 2)
+    sightings = snapshots.bike_sightings(bronze)
+    assert sightings.count() == 30 and sightings.rdd.getNumPartitions() == 15
