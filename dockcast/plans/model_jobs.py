@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 
 # Default time the grouped forecast predicts.
 FORECAST_TARGET = datetime(2024, 4, 1, 12, 0, tzinfo=settings.REPORT_NOW.tzinfo)
+# Rows of the pooled model's training table that one task reads.
+ROWS_PER_TASK = 500_000
 # Station the configured single-station training uses.
 DEFAULT_STATION = 7100
 
@@ -115,15 +117,16 @@ def train_pooled_boosted_model(spark: SparkSession, data_dir: str, now: datetime
             .withColumn("station_mean", F.coalesce("station_mean", F.lit(0.0)))
             .withColumn("station_key", F.col("station_id").cast("string"))
             .withColumn("label", F.col("bikes").cast("double")))
-    n_stations = data.select("station_id").distinct().count()
+    n_stations, n_rows = data.agg(F.count_distinct("station_id"), F.count("*")).first()
     indexer = StringIndexer(inputCol="station_key", outputCol="station_index", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["station_index", "station_mean", *FEATURES], outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                        maxBins=max(32, n_stations + 2), seed=7)
     ensure_checkpoint_dir(spark)
     # Every boosting iteration passes over the training rows; spread them over all cores
-    # (adaptive execution may have coalesced a small input into very few partitions).
-    parts = max(spark.sparkContext.defaultParallelism, 2)
+    # (adaptive execution may have coalesced a small input into very few partitions), and over
+    # more tasks as they grow, so that what one task reads stays bounded.
+    parts = max(spark.sparkContext.defaultParallelism, 2, -(-n_rows // ROWS_PER_TASK))
     train = data.where("is_train").repartition(parts).checkpoint(eager=True)
     model = Pipeline(stages=[indexer, assembler, gbt]).fit(train)
     scored = model.transform(data).withColumn("err", F.abs(F.col("prediction") - F.col("label")))
