@@ -32,7 +32,7 @@ CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 1_000_000
-TOKENIZER_BATCH_BYTES = 16_000_000
+TOKENIZER_BATCH_BYTES = 8_000_000
 
 # Letters of which each is one code point in either case, then any ASCII punctuation but the apostrophe.
 _PLAIN = re.compile(r"([a-zß-öø-ÿÀ-ÖØ-Þ]+)([!-&(-/:-@\[-`{-~]*)")
