@@ -12,7 +12,9 @@ as the watermark passes and stays bounded.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -118,27 +120,33 @@ def append_available(df: DataFrame, path: str, checkpoint: str, name: str,
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def _session_settings(spark: SparkSession, settings_by_key: dict[str, str]) -> Iterator[None]:
+    """Set these session settings for a while; a query started meanwhile copies them."""
+    previous = {k: spark.conf.get(k, None) for k in settings_by_key}
+    for k, v in settings_by_key.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def _start_stateful(spark: SparkSession, writer, path: str, state_partitions: int | None = None) -> StreamingQuery:
     """Start a stateful query with its state in RocksDB (off-heap, spills to disk, scales to many keys).
 
     Both settings only matter on a query's first run, after which the
-    checkpoint keeps them; the caller's session settings are restored
-    because the query copies them when it starts.
+    checkpoint keeps them.
     """
     keys = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
     if state_partitions:
         keys["spark.sql.shuffle.partitions"] = str(state_partitions)
-    previous = {k: spark.conf.get(k, None) for k in keys}
-    for k, v in keys.items():
-        spark.conf.set(k, v)
-    try:
+    with _session_settings(spark, keys):
         return writer.start(path)
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
 
 
 def _require(**locations: str) -> None:
@@ -221,8 +229,19 @@ class IngestionPaths:
 
 def ingestion_run(spark: SparkSession, paths: IngestionPaths, ingestion_time: datetime | None = None,
                   local_names: bool = True, state_partitions: int | None = None) -> dict[str, RunReport]:
-    """One daily run: bronze, then silver and set-aside names side by side, then gold rebuilt from all silver."""
+    """One daily run: bronze, then silver and set-aside names side by side, then gold rebuilt from all silver.
+
+    Spark looks up new files in a job of its own, by default with a task for
+    each file. A load has many small files, so each core gets one task instead.
+    """
     paths.check()
+    lookup = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with _session_settings(spark, lookup):
+        return _ingest(spark, paths, ingestion_time, local_names, state_partitions)
+
+
+def _ingest(spark: SparkSession, paths: IngestionPaths, ingestion_time: datetime | None, local_names: bool,
+            state_partitions: int | None) -> dict[str, RunReport]:
     reports = {"bronze": ingest_bronze(spark, paths.landing, paths.bronze, f"{paths.checkpoints}/bronze",
                                        ingestion_time, local_names)}
     if not _has_files(spark, paths.bronze):

@@ -14,7 +14,7 @@ from dockcast.streaming.ingest import (
     refine_snapshots,
     stream_readings_silver,
 )
-from dockcast.streaming import replay
+from dockcast.streaming import ingest, replay
 
 UTC = timezone.utc
 
@@ -73,6 +73,18 @@ def test_watermark_boundary_restart_and_duplicates(spark, scratch):
     assert bronze.where(F.col("filename") == "2024-03-13T11-25-00Z.json").count() == 1
 
 
+def test_many_small_files_do_not_take_a_task_each(spark, scratch, monkeypatch):
+    _land(f"{scratch}/landing", 0, [(f"2024-03-13T10-{i:02d}-00Z.json", _doc(1, i)) for i in range(40)])
+    groups, progress = [], ingest._progress
+    monkeypatch.setattr(ingest, "_progress", lambda query: groups.append(str(query.runId)) or progress(query))
+    reports = ingestion_run(spark, _paths(scratch), datetime(2024, 3, 14, tzinfo=UTC))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for group in groups for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert reports["bronze"].input_rows == 40 and reports["silver"].written_rows == 4
+    assert tasks and max(tasks) < 40
+
+
 def test_required_locations(spark, scratch):
     paths = _paths(scratch)
     paths.silver = ""
