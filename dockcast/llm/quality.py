@@ -11,9 +11,12 @@ adds what it gains over the next lower order, and the weight that the model
 gives to lower orders where the n-gram is a context. So one number per n-gram
 is enough, and an n-gram that is missing adds nothing.
 
+The key of an n-gram is made of its symbols, ``BITS`` bits each, the newest one
+last. Its ending and its context are read from the key, so only the key travels.
+
 N-grams that make up at least a share of ``FREQUENT`` of trusted text are also
 sent to all executors. There are at most ``1 / FREQUENT`` of each order, however
-large the corpus, and only the others have to be joined. A bit table of fixed
+large the corpus, and far fewer in natural text; only the others have to be joined. A bit table of fixed
 size shows for most n-grams that the model lacks them; these are not sent.
 """
 
@@ -33,12 +36,13 @@ from .tables import read_table, stored, with_workers
 from .words import mix, slices, text_bytes
 
 ORDER = 5
-FREQUENT = 1e-6
+BITS = 9
+FREQUENT = 1e-7
 QUANTILE = 0.995
 START, END = np.uint64(1), np.uint64(2)
-STEP = np.uint64(0x9E3779B97F4A7C15)
 SLOTS = 1 << 22
 FILTER_WORDS = 1 << 21
+IDS_AT_ONCE = 4_000_000
 
 
 class Model(NamedTuple):
@@ -67,28 +71,27 @@ def gram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray
     for _ in range(order - 1):
         before = np.roll(keys[-1], 1)
         before[starts] = keys[-1][starts]
-        keys.append(mix(before * STEP + symbols))
+        keys.append(before << np.uint64(BITS) | symbols)
     return keys, bounds
 
 
+def ending(size: int) -> Column:
+    """Key of the last ``size`` symbols of the n-gram in the column ``gram``."""
+    return F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1))
+
+
 def counted(texts: DataFrame, order: int) -> DataFrame:
-    """N-grams of the highest order: n, the keys g1, g2, ... of their endings, and c1, ... of their contexts' endings."""
-    names = [f"g{k}" for k in range(1, order + 1)] + [f"c{k}" for k in range(1, order)]
+    """N-grams of the highest order that end after a text's start: gram (key) and n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             keys, bounds = gram_keys(batch["text"], order)
             predicted = np.ones(len(keys[0]), bool)
             predicted[bounds[:-1][np.diff(bounds) > 0]] = False
-            places = np.flatnonzero(predicted)
-            _, first, n = np.unique(keys[-1][places], return_index=True, return_counts=True)
-            first = places[first]
-            columns = [k[first] for k in keys] + [k[first - 1] for k in keys[:-1]]
-            yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)], [*names, "n"])
+            grams, n = np.unique(keys[-1][predicted], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
 
-    found = texts.select("text").mapInArrow(count, ", ".join(f"{c} long" for c in [*names, "n"]))
-    top = f"g{order}"
-    return found.groupBy(top).agg(F.sum("n").alias("n"), *[F.first(c).alias(c) for c in names if c != top])
+    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def discount(table: DataFrame) -> Column:
@@ -108,33 +111,31 @@ def kneser_ney(texts: DataFrame, order: int = ORDER) -> Model:
     """
     tables = [stored(counted(texts, order).withColumn("times", F.col("n")), "grams")]
     for k in range(order - 1, 0, -1):
-        keys = [f"g{j}" for j in range(1, k)] + [f"c{j}" for j in range(1, k)]
-        tables.append(stored(tables[-1].groupBy(f"g{k}").agg(
-            F.count("*").alias("n"), F.sum("times").alias("times"), *[F.first(c).alias(c) for c in keys]), "grams"))
+        tables.append(stored(tables[-1].groupBy(ending(k).alias("gram")).agg(F.count("*").alias("n"), F.sum("times").alias("times")), "grams"))
     single = tables[-1].withColumn("off", discount(tables[-1]))
     sums = single.agg(F.sum("n").alias("n"), F.sum("off").alias("off"), F.count("*").alias("kinds"), F.sum("times").alias("times")).first()
     if not sums["n"]:
-        return Model(0.0, single.selectExpr("g1 as key", "off as value", "times"), 0)
+        return Model(0.0, single.selectExpr("gram as key", "off as value", "times"), 0)
     unknown = sums["off"] / sums["n"] / (sums["kinds"] + 1)
-    lower = single.select("g1", ((F.col("n") - F.col("off")) / sums["n"] + unknown).alias("chance"), "times")
-    parts = [lower.select(F.col("g1").alias("key"), F.log(F.col("chance") / unknown).alias("value"), "times")]
+    lower = single.select("gram", ((F.col("n") - F.col("off")) / sums["n"] + unknown).alias("chance"), "times")
+    parts = [lower.select(F.col("gram").alias("key"), F.log(F.col("chance") / unknown).alias("value"), "times")]
     for k, table in enumerate(reversed(tables[:-1]), 2):
-        table = table.withColumn("off", discount(table))
-        contexts = table.groupBy(f"c{k - 1}").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("weight"),
-                                                  F.sum("times").alias("context_times"))
+        table = table.withColumn("off", discount(table)).withColumn("context", F.shiftright("gram", BITS)).withColumn("ending", ending(k - 1))
+        contexts = table.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("weight"),
+                                                F.sum("times").alias("context_times"))
         below = F.col("weight") * F.col("below")
-        lower = stored(table.join(contexts, f"c{k - 1}").join(lower.select(f"g{k - 1}", F.col("chance").alias("below")), f"g{k - 1}")
-                       .select(f"g{k}", ((F.col("n") - F.col("off")) / F.col("total") + below).alias("chance"),
+        lower = stored(table.join(contexts, "context").join(lower.select(F.col("gram").alias("ending"), F.col("chance").alias("below")), "ending")
+                       .select("gram", ((F.col("n") - F.col("off")) / F.col("total") + below).alias("chance"),
                                below.alias("otherwise"), "times"), "chances")
-        parts += [lower.select(F.col(f"g{k}").alias("key"), F.log(F.col("chance") / F.col("otherwise")).alias("value"), "times"),
-                  contexts.select(F.col(f"c{k - 1}").alias("key"), F.log("weight").alias("value"), F.col("context_times").alias("times"))]
+        parts += [lower.select(F.col("gram").alias("key"), F.log(F.col("chance") / F.col("otherwise")).alias("value"), "times"),
+                  contexts.select(F.col("context").alias("key"), F.log("weight").alias("value"), F.col("context_times").alias("times"))]
     grams = reduce(DataFrame.unionByName, parts).groupBy("key").agg(F.sum("value").alias("value"), F.max("times").alias("times"))
     return Model(math.log(unknown), stored(grams, "model"), sums["times"])
 
 
-def places(known: np.ndarray, slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key stands in the sorted ``known``, or -1; ``slots`` has a place to try first for the last bits of a key."""
-    at = slots[keys & (SLOTS - 1)]
+def places(known: np.ndarray, slots: np.ndarray, keys: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Where each key stands in the sorted ``known``, or -1; ``slots`` has a place to try first for the last bits of its hash ``spread``."""
+    at = slots[spread & (SLOTS - 1)]
     missed = np.flatnonzero(known[at] != keys)
     at[missed] = np.minimum(np.searchsorted(known, keys[missed]), len(known) - 1)
     missed = missed[known[at[missed]] != keys[missed]]
@@ -142,10 +143,20 @@ def places(known: np.ndarray, slots: np.ndarray, keys: np.ndarray) -> np.ndarray
     return at
 
 
+def hashed(keys: np.ndarray) -> np.ndarray:
+    """Keys with their bits spread, as signed numbers."""
+    return mix(keys.view(np.uint64)).view(np.int64)
+
+
 def key_bits(grams: DataFrame) -> np.ndarray:
-    """A table of ``FILTER_WORDS`` numbers in which every key has its bit set."""
-    words = (grams.groupBy(F.expr(f"shiftright(key, 6) & {FILTER_WORDS - 1}L").alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, int(key & 63L)))").alias("bits")).toArrow())
+    """A table of ``FILTER_WORDS`` numbers in which the hash of every key has its bit set."""
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spread = hashed(batch["key"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(spread >> 6 & FILTER_WORDS - 1), pa.array(np.left_shift(1, spread & 63))], ["word", "bit"])
+
+    words = grams.select("key").mapInArrow(bits, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     table = np.zeros(FILTER_WORDS, np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table
@@ -165,7 +176,7 @@ def perplexities(docs: DataFrame, model: Model, order: int = ORDER, frequent: fl
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, values, bits = shared.value
         slots = np.zeros(SLOTS, np.int32)
-        slots[known & (SLOTS - 1)] = np.arange(len(known))
+        slots[hashed(known) & (SLOTS - 1)] = np.arange(len(known))
         for batch in slices(batches):
             names, first = np.unique(batch["_text"].to_numpy(), return_index=True)
             keys, bounds = gram_keys(batch["text"].take(pa.array(first)), order)
@@ -173,12 +184,12 @@ def perplexities(docs: DataFrame, model: Model, order: int = ORDER, frequent: fl
             symbols = np.maximum(np.diff(bounds) - 1, 0)
             sums = symbols * unknown
             for grams in keys:
-                grams = grams.view(np.int64)
-                at = places(known, slots, grams) if len(known) else np.full(len(grams), -1)
+                grams, spread = grams.view(np.int64), hashed(grams)
+                at = places(known, slots, grams, spread) if len(known) else np.full(len(grams), -1)
                 found = at >= 0
                 sums += np.bincount(owner[found], values[at[found]], len(names))
                 rare = np.flatnonzero(~found)
-                rare = rare[bits[grams[rare] >> 6 & FILTER_WORDS - 1] >> (grams[rare] & 63) & 1 == 1]
+                rare = rare[bits[spread[rare] >> 6 & FILTER_WORDS - 1] >> (spread[rare] & 63) & 1 == 1]
                 empty = pa.nulls(len(rare), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(names[owner[rare]]), pa.array(grams[rare]), empty.cast(pa.float64()), empty], columns)
             some = symbols > 0
@@ -191,6 +202,16 @@ def perplexities(docs: DataFrame, model: Model, order: int = ORDER, frequent: fl
             .agg(F.exp(-F.sum(value) / F.sum("symbols")).alias("perplexity")))
 
 
+def listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is among the distinct ``ids``.
+
+    The ids are sent to the texts, at most about ``IDS_AT_ONCE`` in one pass, so texts are not shuffled.
+    """
+    passes = ids.count() // IDS_AT_ONCE + 1
+    parts = [ids.filter(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == k) for k in range(passes)]
+    return reduce(DataFrame.unionByName, [docs.join(F.broadcast(part), "doc_id", "left_semi") for part in parts])
+
+
 def judged(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """One row per document: doc_id, lang, perplexity, threshold, kept.
 
@@ -207,7 +228,7 @@ def judged(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> D
                        F.xxhash64("text").alias("_text"))
     unseen = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     trusted = trusted.select("doc_id").distinct()
-    model = kneser_ney(docs.join(trusted.filter(~unseen), "doc_id", "left_semi"))
+    model = kneser_ney(listed(docs, trusted.filter(~unseen)))
     texts = perplexities(docs.filter("text is not null"), model)
     scored = stored(docs.drop("text").join(texts, "_text", "left").drop("_text"), "perplexities")
     known = scored.join(trusted.filter(unseen), "doc_id", "left_semi").filter("perplexity is not null")

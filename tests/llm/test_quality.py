@@ -60,3 +60,20 @@ def test_every_row_is_judged(documents, nothing):
     assert quality.judged(nothing, ids).count() == 0
     untrained = quality.judged(documents, nothing)
     assert untrained.filter("kept").count() == sum(bool(r["text"]) for r in documents.collect())
+
+
+def test_texts_are_not_shuffled_to_find_the_trusted_ones(documents, monkeypatch, capsys):
+    ids = documents.select("doc_id").filter("doc_id % 3 = 0").distinct()
+    expected = sorted(r["text"] or "" for r in documents.filter("doc_id % 3 = 0").collect())
+    seen = []
+    learn = quality.kneser_ney
+    monkeypatch.setattr(quality, "kneser_ney", lambda texts: seen.append(texts) or learn(texts))
+    quality.judged(documents, ids)
+    seen[0].explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    monkeypatch.setattr(quality, "IDS_AT_ONCE", 3)
+    assert sorted(r["text"] or "" for r in quality.listed(documents, ids).collect()) == expected
+
+
+def test_only_the_key_of_an_n_gram_travels(documents):
+    assert quality.counted(documents, 5).columns == ["gram", "n"]
