@@ -195,15 +195,18 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY, shingle: int =
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
                        text_digest("text").alias("digest"))
     nodes = signed(docs, shingle, bands, rows)
-    entries = nodes.select("id", "bits", F.explode("keys").alias("key"))
-    shared = (entries.groupBy("key").agg(F.min(F.struct("id", "bits")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-              .select("key", F.col("first.id").alias("leader"), F.col("first.bits").alias("lead_bits"), "n"))
+    entries = nodes.select("id", F.explode("keys").alias("key"))
+    shared = entries.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
     members = stored(entries.join(shared, "key"), "buckets")
     wanted = nodes.join(members.select("id").distinct(), "id").select("id", "digest", F.col("doc_id").alias("_first"))
     same = docs["digest"].eqNullSafe(wanted["digest"]) & docs["doc_id"].eqNullSafe(wanted["_first"])
     texts = stored(docs.join(wanted, same).select("id", "text").dropDuplicates(["id"]), "candidates")
 
-    pairs = members.filter("id <> leader").filter(may_be_near(bands * rows, similarity)).select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    # Most documents share no bucket, so signatures are fetched for pairs only and not sent along with every key.
+    met = members.filter("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    pairs = stored(met.join(nodes.select(F.col("id").alias("a"), "bits"), "a")
+                   .join(nodes.select(F.col("id").alias("b"), F.col("bits").alias("lead_bits")), "b")
+                   .filter(may_be_near(bands * rows, similarity)).select("a", "b"), "pairs")
     labels = components(compared(pairs, texts, similarity, shingle))
     tested = pairs
     turn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("n")

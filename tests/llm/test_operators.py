@@ -96,6 +96,13 @@ def test_near_classes_equal_connected_pairs(documents, nothing):
     assert near_dedup.near_classes(nothing).count() == 0
 
 
+def test_signatures_are_not_sent_along_with_every_key(documents, monkeypatch):
+    written, stored = {}, near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda frame, name: written.setdefault(name, frame) and stored(frame, name))
+    near_dedup.near_classes(documents)
+    assert set(written["buckets"].columns) == {"key", "id", "leader", "n"}
+
+
 def test_near_pairs_meet_in_a_bucket_of_many_classes(spark):
     common = [f"all{k}" for k in range(60)]
     texts = [" ".join([*common, *(f"own{pair}x{k}" for k in range(40)), f"last{pair}{side}"]) for side in "ab" for pair in range(20)]
