@@ -10,6 +10,7 @@ and scored later.
 from __future__ import annotations
 
 import io
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,6 +18,8 @@ import numpy as np
 
 # Rows scored at once.
 BLOCK = 4096
+# Leaves of a tree that fit in the bits of one number.
+MOST_LEAVES = 64
 
 
 @dataclass
@@ -45,12 +48,42 @@ class Booster:
         x = np.asarray(x, dtype=np.float64)
         if not len(self.feature) or not len(x):
             return np.full(len(x), self.base)
-        bins = [np.searchsorted(e, x[:, j], side="left") + np.isnan(x[:, j]) for j, e in enumerate(self.edges)]
+        bins = [np.where(np.isnan(x[:, j]), len(e) + 1, np.searchsorted(e, x[:, j], side="left")) for j, e in enumerate(self.edges)]
         first, cell = _cells(bins, [len(e) + 2 for e in self.edges])
-        return np.concatenate([self._score(x[first[i:i + BLOCK]]) for i in range(0, len(first), BLOCK)])[cell]
+        few = self.feature.shape[1] <= 2 * MOST_LEAVES
+        blocks = (first[i:i + BLOCK] for i in range(0, len(first), BLOCK))
+        return np.concatenate([self._score([b[rows] for b in bins]) if few else self._walk(x[rows]) for rows in blocks])[cell]
 
-    def _score(self, x: np.ndarray) -> np.ndarray:
-        """All trees at once: ``node`` has a row per tree and a column per row of ``x``."""
+    def _score(self, bins: list[np.ndarray]) -> np.ndarray:
+        """All trees at once, for the bins of some rows. A row starts with every leaf of a tree, one bit for each.
+
+        A split takes from it the leaves on the other side. It does so bin by
+        bin, whatever the number of rows. Values of leaves further up count for
+        all leaves below them.
+        """
+        trees, n_nodes = self.feature.shape
+        depth, value = int(np.log2(n_nodes + 1)) - 1, self.value[:, :1]
+        side = np.zeros((2, n_nodes), np.uint64)  # leaves below each node's left and right child
+        for level in range(depth):
+            start, width, half = 2 ** level - 1, 2 ** level, 2 ** (depth - level - 1)
+            side[:, start:start + width] = [[(2 ** half - 1) << (2 * k + right) * half for k in range(width)] for right in (0, 1)]
+            above = np.repeat(self.feature[:, start:start + width] < 0, 2, axis=1)
+            value = np.where(above, np.repeat(value, 2, axis=1), self.value[:, start + width:start + 3 * width])
+        left = np.full((len(bins[0]), trees), 2 ** 64 - 1, np.uint64)
+        for j, e in enumerate(self.edges):
+            tree, node = np.nonzero(self.feature == j)
+            if len(tree):
+                upper = np.concatenate((np.where(np.isnan(e), np.inf, e), (np.inf, -np.inf)))
+                lost = np.where(upper > self.threshold[tree, node, None], side[0, node, None], side[1, node, None])
+                start, kept = np.flatnonzero(np.diff(tree, prepend=-1)), np.full((len(upper), trees), 2 ** 64 - 1, np.uint64)
+                kept[:, tree[start]] = ~np.bitwise_or.reduceat(lost, start).T
+                left &= kept[bins[j]]
+        leaf = np.bitwise_count(~left & (left - np.uint64(1)))  # the lowest bit that is set
+        values = np.ascontiguousarray(value.ravel()[np.arange(trees) * value.shape[1] + leaf].T)
+        return np.concatenate((np.full((1, values.shape[1]), self.base), values)).sum(axis=0)
+
+    def _walk(self, x: np.ndarray) -> np.ndarray:
+        """The same for deeper trees: ``node`` has a row per tree and a column per row of ``x``."""
         trees, n_nodes = self.feature.shape
         root = np.arange(trees)[:, None] * n_nodes
         feature, threshold, rows = self.feature.ravel().astype(np.int64), self.threshold.ravel(), np.arange(len(x)) * x.shape[1]
@@ -129,7 +162,7 @@ def fit_each(x: np.ndarray, y: np.ndarray, chosen: np.ndarray, params: BoostPara
     size, n_nodes = n_feat * most, 2 ** (p.max_depth + 1) - 1
     edges = np.stack([np.pad(e, (0, most - len(e))) for e in shared])
     bins = np.stack([np.minimum(np.searchsorted(e, x[first, j], side="left"), len(e) - 1) for j, e in enumerate(shared)])
-    slot = (bins + np.arange(n_feat)[:, None] * most)[:, None]  # where each bin counts in a node's histograms
+    slot = bins + np.arange(n_feat)[:, None] * most  # where each bin counts in a node's histograms
     closed = np.arange(most) >= np.array(n_bins)[:, None] - 1  # no split after a feature's last bin
     weight = np.stack([np.bincount(cell[rows], minlength=cells) for rows in chosen]).astype(np.float64)
     total = np.stack([np.bincount(cell[rows], weights=y[rows], minlength=cells) for rows in chosen])
@@ -137,29 +170,37 @@ def fit_each(x: np.ndarray, y: np.ndarray, chosen: np.ndarray, params: BoostPara
     feature = np.full((n_models, p.n_trees, n_nodes), -1, dtype=np.int16)
     threshold, value = np.zeros(feature.shape), np.zeros(feature.shape)
     lam, mcw = p.reg_lambda, p.min_child_weight
-    model, each = np.arange(n_models)[:, None], np.arange(cells)
+    model, each, flat_bins = np.arange(n_models)[:, None], np.arange(cells), bins.ravel()
+    # Features alternate, so that neighbouring additions go to different sums.
+    at, weights = np.zeros((n_models, cells, n_feat), np.int64), np.repeat(weight, n_feat, axis=1)
 
     def sums(at: np.ndarray, weights: np.ndarray, *shape: int) -> np.ndarray:
-        return np.bincount(at.ravel(), weights=weights.ravel(), minlength=int(np.prod(shape))).reshape(shape)[:, :-1]
+        return np.bincount(at.ravel(), weights.ravel(), math.prod(shape)).reshape(shape)
 
-    weights = np.tile(weight, (n_feat, 1))
     pred = np.repeat(base[:, None], cells, axis=1)
     for t in range(p.n_trees if cells else 0):
         grad = pred * weight - total
-        grads = np.tile(grad, (n_feat, 1))
-        node = np.zeros((n_models, cells), np.int64)
+        grads = np.repeat(grad, n_feat, axis=1)
+        # Each cell's node in this level, the models one after another. Cells of a node that is not split go on to its
+        # left child, which has the same sums and so is not split either.
+        node = np.repeat(model, cells, axis=1)
         for level in range(p.max_depth + 1):
             start, width = 2 ** level - 1, 2 ** level
-            # Cells that stay at a leaf further up count in one more node, which is then dropped.
-            local = np.where(node >= start, node - start, width) + model * (width + 1)
-            g_node, h_node = (sums(local, w, n_models, width + 1) for w in (grad, weight))
-            value[:, t, start:start + width] = 0.0 - g_node / (h_node + lam) * p.learning_rate
+            g_node = sums(node, grad, n_models, width)
+            if level < p.max_depth:
+                shift = node * size
+                for j in range(n_feat):
+                    np.add(slot[j], shift, out=at[..., j])
+                gl, hl = (sums(at, w, n_models, width, n_feat, most).cumsum(axis=3) for w in (grads, weights))
+                h_node = hl[:, :, 0, -1]  # counts of rows, exact in any order
+            else:
+                h_node = sums(node, weight, n_models, width)
+            leaf = 0.0 - g_node / (h_node + lam) * p.learning_rate
+            value[:, t, start:start + width] = leaf
             if level == p.max_depth:
                 break
-            at = slot + local * size
-            gl, hl = (sums(at, w, n_models, width + 1, n_feat, most).cumsum(axis=3) for w in (grads, weights))
             gr, hr = g_node[..., None, None] - gl, h_node[..., None, None] - hl
-            gain = gl * gl / (hl + lam) + gr * gr / (hr + lam) - (g_node ** 2 / (h_node + lam))[..., None, None]
+            gain = gl * gl / (hl + lam) + gr * gr / (hr + lam) - (g_node * g_node / (h_node + lam))[..., None, None]
             gain[(hl < mcw) | (hr < mcw) | closed] = 0.0
             best = gain.max(axis=3)
             top = best.max(axis=2)
@@ -167,14 +208,13 @@ def fit_each(x: np.ndarray, y: np.ndarray, chosen: np.ndarray, params: BoostPara
             if not split.any():
                 break
             best_feat = (best >= top[..., None] - 1e-12).argmax(axis=2)
-            best_bin = np.take_along_axis(gain, best_feat[..., None, None], 2)[:, :, 0].argmax(axis=2)
+            best_bin = gain[model, np.arange(width), best_feat].argmax(axis=2)
             feature[:, t, start:start + width] = np.where(split, best_feat, -1)
             threshold[:, t, start:start + width] = np.where(split, edges[best_feat, best_bin], 0.0)
-            inner = np.zeros((n_models, width + 1), bool)
-            inner[:, :-1] = split
-            row, last = np.zeros(inner.shape, np.int64), np.full(inner.shape, most)
-            row[inner], last[inner] = best_feat[split] * cells, best_bin[split]
-            right = bins.ravel()[row.ravel()[local] + each] > last.ravel()[local]
-            node = np.where(inner.ravel()[local], 2 * node + 1 + right, node)
-        pred = pred + np.take_along_axis(value[:, t], node, 1)
+            right = flat_bins[(best_feat * cells).ravel()[node] + each] > np.where(split, best_bin, most).ravel()[node]
+            node = 2 * node + right
+        pred = pred + leaf.ravel()[node]
+    for level in range(p.max_depth):
+        start, width = 2 ** level - 1, 2 ** level
+        value[..., start + width:start + 3 * width][np.repeat(feature[..., start:start + width] < 0, 2, axis=2)] = 0.0  # not reached
     return [Booster(float(base[k]), own[k], feature[k], threshold[k], value[k]) for k in range(n_models)]

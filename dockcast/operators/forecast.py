@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.operators.boosting import Booster, BoostParams, constant, fit
@@ -59,9 +59,9 @@ def train_boosted(featured: DataFrame, params: BoostParams | None = None,
             return pd.DataFrame(columns=["station_id", "n_train", "n_test", "train_mae", "test_mae",
                                          "can_predict", "model"])
         model = fit(train[features].to_numpy(np.float64), train["bikes"].to_numpy(np.float64), params)
-        p_train = model.predict(train[features].to_numpy(np.float64))
-        p_test = model.predict(test[features].to_numpy(np.float64)) if len(test) else np.zeros(0)
-        finite = bool(np.isfinite(p_train).all() and np.isfinite(p_test).all())
+        pred, is_train = model.predict(pdf[features].to_numpy(np.float64)), pdf["is_train"].to_numpy(bool)
+        p_train, p_test = pred[is_train], pred[~is_train]
+        finite = bool(np.isfinite(pred).all())
         return pd.DataFrame({"station_id": [int(pdf["station_id"].iloc[0])], "n_train": [len(train)],
                              "n_test": [len(test)], "train_mae": [_mae(train["bikes"].to_numpy(np.float64), p_train)],
                              "test_mae": [_mae(test["bikes"].to_numpy(np.float64), p_test) if len(test) else None],
@@ -99,27 +99,34 @@ def constant_models(means: DataFrame) -> DataFrame:
     return means.select("run_id", "station_id", "train_mean").mapInPandas(build, "run_id string, station_id bigint, model binary")
 
 
-def stored_errors(featured: DataFrame, models: DataFrame) -> DataFrame:
-    """Mean absolute error of each stored model over its station's rows: run_id, station_id, test_mae.
+def stored_errors(featured: DataFrame, models: DataFrame, held_out: Column | None = None) -> DataFrame:
+    """Mean absolute error of each stored model over its station's rows: run_id, station_id, test_mae, can_predict.
 
-    ``models`` has run_id, station_id and model. A model that cannot be loaded
-    or gives no finite number for some row has a null error.
+    ``models`` has run_id, station_id and model. Every row is scored once, and
+    ``can_predict`` says whether each gave a finite number; the error is that
+    of the ``held_out`` rows, of all without it. A model that cannot be loaded
+    or gives no finite number for some of these has a null error.
     """
     ship_package(featured.sparkSession)
 
     def per_station(rows: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        errors = []
-        for data in stored["model"] if len(rows) else []:
+        errors, finite = [], []
+        x, y, measured = rows[FEATURES].to_numpy(np.float64), rows["bikes"].to_numpy(np.float64), rows["measured"].to_numpy(bool)
+        for data in stored["model"]:
             try:
-                error = np.abs(Booster.from_bytes(data).predict(rows[FEATURES].to_numpy(np.float64)) - rows["bikes"]).mean()
+                pred = Booster.from_bytes(data).predict(x)
             except Exception:
-                error = np.nan
-            errors.append(float(error) if np.isfinite(error) else None)
-        return stored[["run_id", "station_id"]].assign(test_mae=pd.Series(errors or None, stored.index, dtype="float64"))
-
-    r = by_station(featured.select("station_id", "bikes", *FEATURES)).groupBy("station_id")
+                pred = np.full(len(x), np.nan)
+            error = _mae(y[measured], pred[measured])
+            errors.append(error if error is not None and np.isfinite(error) else None)
+            finite.append(bool(len(x) and np.isfinite(pred).all()))
+        return stored[["run_id", "station_id"]].assign(test_mae=pd.Series(errors, stored.index, dtype="float64"),
+                                                       can_predict=pd.Series(finite, stored.index, dtype="bool"))
+
+    measured = (F.lit(True) if held_out is None else held_out).alias("measured")
+    r = by_station(featured.select("station_id", "bikes", measured, *FEATURES)).groupBy("station_id")
     m = by_station(models.select("run_id", "station_id", "model")).groupBy("station_id")
-    return r.cogroup(m).applyInPandas(per_station, "run_id string, station_id bigint, test_mae double")
+    return r.cogroup(m).applyInPandas(per_station, "run_id string, station_id bigint, test_mae double, can_predict boolean")
 
 
 def prediction_check(featured: DataFrame, models: DataFrame) -> DataFrame:

@@ -63,16 +63,17 @@ def ingest_readings(spark: SparkSession, readings: DataFrame, tables: JobTables,
 
 
 def contender_errors(featured: DataFrame, reg: Registry, models: DataFrame) -> DataFrame:
-    """Error of every alias holder's and every latest run's stored model on the held-out rows: run_id, test_mae.
+    """Error of every alias holder's and every latest run's stored model on the held-out rows: run_id, test_mae, can_predict.
 
     Recorded errors come from the test period of their own day. These are
-    comparable, because all models are measured on the same rows.
+    comparable, because all models are measured on the same rows. The same
+    pass checks that each model scores all of its station's rows.
     """
     runs, versions, aliases = reg.read(featured.sparkSession)
     held = (aliases.join(versions.dropDuplicates(["station_id", "version"]), ["station_id", "version"]).select("station_id", "run_id"))
     contenders = held.unionByName(registry.latest_run(runs).select("station_id", "run_id")).distinct()
-    stored = models.select("run_id", "model").dropDuplicates(["run_id"]).join(contenders, "run_id")
-    return forecast.stored_errors(featured.where(~F.col("is_train")), stored)
+    stored = models.select("run_id", "model").join(contenders, "run_id").dropDuplicates(["run_id", "station_id"])
+    return forecast.stored_errors(featured, stored, ~F.col("is_train"))
 
 
 def train(spark: SparkSession, calendar: DataFrame, tables: JobTables, now: datetime, cutoff_text: str = "",
@@ -90,8 +91,9 @@ def train(spark: SparkSession, calendar: DataFrame, tables: JobTables, now: date
     gold = tables.gold(spark)
     if stations is not None:
         gold = gold.where(F.col("station_id").isin(*stations))
-    trainable = gold.where(F.col("ts") <= F.lit(cutoff)).select("station_id").distinct()
-    gold = gold.join(trainable, "station_id", "left_semi").checkpoint(eager=True)
+    # Only the short list of stations is kept; the steps below read the stored gold table itself.
+    trainable = gold.where(F.col("ts") <= F.lit(cutoff)).select("station_id").distinct().checkpoint(eager=True)
+    gold = gold.join(F.broadcast(trainable), "station_id", "left_semi")
     reg, models_path = tables.registry(spark), tables.path("models")
     baselines = train_baselines(spark, gold, reg, cutoff, now, force_baseline)
     forecast.constant_models(baselines.select("run_id", "station_id", "train_mean")).write.mode("append").parquet(models_path)
@@ -103,8 +105,9 @@ def train(spark: SparkSession, calendar: DataFrame, tables: JobTables, now: date
     _, versions, aliases = reg.read(spark)
     challengers = (registry.alias_rows(aliases, settings.CHALLENGER).join(trainable, "station_id", "left_semi")
                    .join(versions.select("station_id", "version", "run_id"), ["station_id", "version"]))
-    stored = challengers.select("station_id", "run_id").join(models.dropDuplicates(["run_id"]).select("run_id", "model"), "run_id", "left")
-    checked = forecast.prediction_check(featured, stored).select("station_id", "can_predict")
+    # A Challenger is an earlier alias holder or a latest run, so its model has been checked above, if it is stored.
+    checked = (challengers.join(errors.select("run_id", "can_predict"), "run_id", "left")
+               .select("station_id", F.coalesce("can_predict", F.lit(False)).alias("can_predict")))
     return validate(spark, reg, checked, now, force_promotion, errors, trainable)
 
 

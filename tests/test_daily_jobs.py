@@ -104,3 +104,13 @@ def test_broken_models_cannot_predict(spark):
     models = forecast.constant_models(means).unionByName(broken)
     assert {r["station_id"]: r["can_predict"] for r in forecast.prediction_check(rows, models).collect()} == {1: True, 2: False, 3: False, 4: False}
     assert {r["run_id"]: r["test_mae"] for r in forecast.stored_errors(rows, models).collect()} == {"a": 1.0, "b": None, "c": None}
+
+
+def test_one_pass_measures_held_out_rows_and_checks_all(spark):
+    """The second model is loaded but gives no number; the third has no rows to be measured on."""
+    features = "hour int, minute int, day_of_week int, month int, is_holiday int"
+    rows = spark.createDataFrame([(s, b, t, 1, 0, 1, 3, 0) for s, b, t in ((1, 9.0, True), (1, 4.0, False), (2, 1.0, False), (3, 1.0, True))],
+                                 f"station_id bigint, bikes double, is_train boolean, {features}")
+    means = spark.createDataFrame([("a", 1, 2.0), ("b", 2, float("nan")), ("c", 3, 2.0)], "run_id string, station_id bigint, train_mean double")
+    found = forecast.stored_errors(rows, forecast.constant_models(means), ~F.col("is_train")).collect()
+    assert {r["run_id"]: (r["test_mae"], r["can_predict"]) for r in found} == {"a": (2.0, True), "b": (None, False), "c": (None, True)}

@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from dockcast.operators import forecast
@@ -138,3 +139,22 @@ def test_ensembles_fitted_side_by_side_equal_single_ones():
     assert [m.to_bytes() for m in models] == [fit(x[rows], y[rows]).to_bytes() for rows in chosen]
     short = fit(x, y, BoostParams(n_trees=30))
     assert np.array_equal(models[2].first_trees(30).predict(x), short.predict(x))
+
+
+@pytest.mark.parametrize("depth", [0, 1, 4, 6, 7])
+def test_rows_get_the_leaf_that_each_tree_leads_them_to(depth):
+    rng = np.random.default_rng(depth)
+    x = np.column_stack((rng.integers(0, 24, 600), rng.integers(0, 2, 600), rng.normal(size=600))).astype(float)
+    model = fit(x, 3 * x[:, 0] + rng.normal(size=600), BoostParams(n_trees=5, max_depth=depth))
+    asked = np.concatenate((x[:50], [[np.nan, 1, 0], [99, np.nan, np.inf], [-99, 5, -np.inf]]))
+
+    def walked(row):
+        total = model.base
+        for feature, threshold, value in zip(model.feature, model.threshold, model.value):
+            node = 0
+            while feature[node] >= 0:
+                node = 2 * node + (2 if row[feature[node]] > threshold[node] else 1)
+            total += value[node]
+        return total
+
+    assert np.array_equal(model.predict(asked), [walked(row) for row in asked])
